@@ -47,11 +47,9 @@ _YEAR_MONTH = r"^([0-9]{4}) " + _MONTH + "$"
 _MONTH_RANGE = "^" + _MONTH + " to " + _MONTH + r" ([0-9]{4})$"
 _YEAR = r"^([0-9]{4})$"
 
-_MONTH_MAP = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
-
-
 def _month_number(name: Column) -> Column:
-    return F.try_element_at(_MONTH_MAP, name)
+    month_map = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(month_map, name)
 
 
 def _year(text: Column) -> Column:

@@ -135,3 +135,14 @@ h AS (SELECT unnest([1, 2, 3]) AS step)
 SELECT member, CAST(last_period + step * INTERVAL 1 MONTH AS DATE) AS period, CAST(step AS INTEGER) AS step,
        intercept + slope * (n - 1 + step) AS forecast, slope, intercept, CAST(n AS INTEGER) AS periods
 FROM fit CROSS JOIN h"""
+
+BU_MONTHLY_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM gl_postings)
+SELECT bu, CAST(date_trunc('month', month) AS DATE) AS month, CAST(SUM(amount_usd) AS DECIMAL(28,2)) AS amount,
+       COUNT(*) AS postings
+FROM d WHERE month IS NOT NULL AND bu IS NOT NULL GROUP BY ALL"""
+
+BU_MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
+WITH {CLEAN_LEDGER_SQL}
+SELECT bu, CAST(date_trunc('month', month) AS DATE) AS month, COUNT(DISTINCT customer) AS customers, COUNT(*) AS postings
+FROM L WHERE bu IS NOT NULL GROUP BY ALL"""

@@ -157,7 +157,7 @@ def extract_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     the file's modification time. Extract files are bounded in size by the
     system that writes them; each is one task.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
         F.col("value"),

@@ -29,7 +29,8 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
 
     Reports are small aggregates, so by default they are written as one file;
     `single_file=False` keeps the DataFrame's own partitioning for large ones.
-    Fields holding commas or quotes are quoted, with "" for a quote.
+    Fields holding commas or quotes are quoted, with "" for a quote, and
+    leading or trailing spaces are kept (names differ by them).
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -38,5 +39,7 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
