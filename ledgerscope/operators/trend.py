@@ -8,10 +8,10 @@ A series is the sum of amount_usd per member and period. Two definitions:
 * observed: only periods with rows, previous value from the member's previous
   observed period.
 
-Plans aggregate first (partial aggregation, then one shuffle on member and
-period), so windows and spines work on one row per member and period, never
-on postings. Quarter and year series are rolled up from the monthly
-aggregate, which is computed once and shared.
+Plans aggregate first (partial aggregation, then one shuffle on grain,
+member and period), so windows work on one row per member and period, never
+on postings. All grains come from one aggregate over postings tagged with
+their month, quarter and year, so a plan reads the ledger once.
 """
 
 from __future__ import annotations
@@ -37,14 +37,33 @@ def member_column(dimension: str) -> Column:
     return F.col(DIMENSION_COLUMNS[d])
 
 
-def monthly_amounts(
-    ledger: DataFrame, dimension: str = "all", member: str | None = None, revenue_only: bool = False
+def _step_months(grain: Column | str) -> Column:
+    g = F.col(grain) if isinstance(grain, str) else grain
+    return F.when(g == "month", 1).when(g == "quarter", 3).when(g == "year", 12).cast("int")
+
+
+def _check_grains(grains: list[str]) -> None:
+    for g in grains:
+        if g not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, got {g!r}")
+
+
+def period_amounts(
+    ledger: DataFrame,
+    grains: list[str],
+    dimension: str = "all",
+    member: str | None = None,
+    revenue_only: bool = False,
 ) -> DataFrame:
-    """Sum of non-null amount_usd and row count per member and month start.
+    """Sum of non-null amount_usd per grain, member and period start.
 
-    `revenue_only` keeps the revenue account classes; by default every row
-    counts, revenue and cost alike.
+    Each posting is tagged with its period at every requested grain and one
+    aggregate (partial, then a shuffle on grain, member and period) sums all
+    grains at once, so the ledger is read and deduplicated once whatever the
+    number of grains. `revenue_only` keeps the revenue account classes; by
+    default every row counts, revenue and cost alike.
     """
+    _check_grains(grains)
     rows = ledger.filter(F.col("amount_usd").isNotNull())
     if revenue_only:
         rows = rows.filter(F.col("account_group").isin(REVENUE_GROUPS))
@@ -52,52 +71,65 @@ def monthly_amounts(
     rows = rows.filter(m.isNotNull())
     if member is not None:
         rows = rows.filter(m == F.lit(member))
-    return rows.groupBy(m.alias("member"), F.trunc("month", "month").alias("period")).agg(
-        F.sum("amount_usd").cast(SUM_MONEY).alias("amount"), F.count(F.lit(1)).alias("postings")
-    )
+    tags = F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("month", g).alias("period")) for g in grains])
+    tagged = rows.select(m.alias("member"), "amount_usd", F.inline(tags))
+    return tagged.groupBy("grain", "member", "period").agg(F.sum("amount_usd").cast(SUM_MONEY).alias("amount"))
 
 
-def roll_up(monthly: DataFrame, grain: str) -> DataFrame:
-    """Re-bucket a (member, period, amount) series to a coarser grain."""
-    if grain not in GRAINS:
-        raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-    if grain == "month":
-        return monthly.select("member", "period", "amount")
-    return monthly.groupBy("member", F.trunc("period", grain).alias("period")).agg(
-        F.sum("amount").cast(SUM_MONEY).alias("amount")
-    )
-
+def change_series(series: DataFrame, fill: bool = True, min_periods: int = 1, keys: list[str] | None = None) -> DataFrame:
+    """Previous amount and percent change for each (grain, member) series.
 
-def fill_gaps(series: DataFrame, grain: str) -> DataFrame:
-    """Add zero-amount periods between each member's own first and last period.
+    fill=True: periods missing between a member's first and last period are
+    added with amount 0, and `prev_amount` is the previous calendar period's
+    amount. fill=False: only observed periods, against the previous observed
+    one. change_pct is 0 when prev_amount is null or 0. Series with fewer than
+    `min_periods` periods (after filling) are dropped.
 
-    The spine per member is generated from that member's bounds with
-    `sequence`, so the output is bounded by members x periods in range.
+    One window pass over the observed rows does it all: each row looks back at
+    the previous observed period and emits the missing periods before it as
+    zero rows, so there is no spine, no bounds aggregate and no join.
     """
-    step = F.expr(f"INTERVAL {_STEP_MONTHS[grain]} MONTHS")
-    spine = series.groupBy("member").agg(F.min("period").alias("lo"), F.max("period").alias("hi")).select(
-        "member", F.explode(F.sequence("lo", "hi", step)).alias("period")
-    )
-    return spine.join(series, ["member", "period"], "left").select(
-        "member", "period", F.coalesce("amount", F.lit(0)).cast(SUM_MONEY).alias("amount")
+    keys = keys or ["grain", "member"]
+    ordered = Window.partitionBy(*keys).orderBy("period")
+    whole = Window.partitionBy(*keys)
+    step = _step_months("grain")
+    s = series.select(
+        *keys,
+        "period",
+        "amount",
+        F.lag("period").over(ordered).alias("_pp"),
+        F.lag("amount").over(ordered).alias("_pa"),
+        F.min("period").over(whole).alias("_first"),
+        F.max("period").over(whole).alias("_last"),
+        F.count(F.lit(1)).over(whole).alias("_nobs"),
     )
-
-
-def with_change(series: DataFrame, min_periods: int = 1) -> DataFrame:
-    """Previous amount within each member and percent change against it.
-
-    change_pct is 0 for a member's first period or when the previous amount
-    is 0. Members with fewer than `min_periods` periods are dropped.
-    """
-    ordered = Window.partitionBy("member").orderBy("period")
-    out = series.withColumn("prev_amount", F.lag("amount").over(ordered)).withColumn(
-        "change_pct", change_pct("amount", "prev_amount")
-    )
-    if min_periods > 1:
-        out = out.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("member"))).filter(
-            F.col("_n") >= min_periods
+    zero = F.lit(0).cast(SUM_MONEY)
+    if fill:
+        has_gap = F.col("_pp").isNotNull() & (F.add_months("_pp", step) < F.col("period"))
+        gaps = F.when(
+            has_gap,
+            F.sequence(
+                F.add_months("_pp", step), F.add_months("period", -step), F.make_ym_interval(F.lit(0), step)
+            ),
+        ).otherwise(F.array().cast("array<date>"))
+        gap_rows = F.transform(
+            gaps,
+            lambda g, i: F.struct(
+                g.alias("period"), zero.alias("amount"), F.when(i == 0, F.col("_pa")).otherwise(zero).alias("prev_amount")
+            ),
         )
-    return out.select(*SERIES_COLUMNS)
+        own = F.struct(
+            F.col("period").alias("period"),
+            F.col("amount").alias("amount"),
+            F.when(has_gap, zero).otherwise(F.col("_pa")).alias("prev_amount"),
+        )
+        periods = (F.months_between("_last", "_first") / step).cast("int") + 1
+        rows = s.filter(periods >= min_periods).select(*keys, F.inline(F.concat(gap_rows, F.array(own))))
+    else:
+        rows = s.filter(F.col("_nobs") >= min_periods).select(
+            *keys, "period", "amount", F.col("_pa").alias("prev_amount")
+        )
+    return rows.withColumn("change_pct", change_pct("amount", "prev_amount"))
 
 
 def amount_trend(
@@ -110,10 +142,8 @@ def amount_trend(
     revenue_only: bool = False,
 ) -> DataFrame:
     """Trend of one grain: member, period, amount, prev_amount, change_pct."""
-    series = roll_up(monthly_amounts(ledger, dimension, member, revenue_only), grain)
-    if fill:
-        series = fill_gaps(series, grain)
-    return with_change(series, min_periods)
+    series = period_amounts(ledger, [grain], dimension, member, revenue_only)
+    return change_series(series, fill, min_periods).select(*SERIES_COLUMNS)
 
 
 def trend_all_grains(
@@ -124,22 +154,10 @@ def trend_all_grains(
     min_periods: int = 2,
     revenue_only: bool = False,
 ) -> DataFrame:
-    """Month, quarter and year trends stacked under a `grain` column.
-
-    The monthly aggregate is one DataFrame feeding all three grains, so the
-    ledger is scanned and shuffled once.
-    """
-    monthly = monthly_amounts(ledger, dimension, member, revenue_only)
-    parts = []
-    for grain in GRAINS:
-        series = roll_up(monthly, grain)
-        if fill:
-            series = fill_gaps(series, grain)
-        parts.append(with_change(series, min_periods).select(F.lit(grain).alias("grain"), *SERIES_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Month, quarter and year trends stacked under a `grain` column, from
+    one read of the ledger, one aggregate and one window pass."""
+    series = period_amounts(ledger, list(GRAINS), dimension, member, revenue_only)
+    return change_series(series, fill, min_periods).select("grain", *SERIES_COLUMNS)
 
 
 def trend_slices(ledger: DataFrame) -> DataFrame:
@@ -222,7 +240,7 @@ def revenue_forecast(
     Columns: member, period, step (1..horizon), forecast, slope, intercept,
     periods (length of the fitted series).
     """
-    series = fill_gaps(roll_up(monthly_amounts(ledger, dimension, None, revenue_only), grain), grain)
+    series = change_series(period_amounts(ledger, [grain], dimension, None, revenue_only), fill=True)
     step_m = _STEP_MONTHS[grain]
     first = F.min("period").over(Window.partitionBy("member"))
     indexed = series.withColumn(

@@ -8,7 +8,7 @@ sums to 0 (or to null where a report says "no data").
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.dates import fiscal_quarter, fiscal_year
@@ -176,28 +176,34 @@ def cb_quarterly_variation(ledger: DataFrame) -> DataFrame:
     """Quarter-on-quarter C&B cost change for every fiscal quarter of the ledger.
 
     One aggregate per quarter over all ledger rows gives both the quarter's
-    C&B cost (null without C&B rows) and which quarters the ledger spans; the
-    quarter spine between the first and last quarter and the previous-quarter
-    lookup then work on that small table only.
+    C&B cost (null without C&B rows) and which quarters the ledger spans. A
+    window over those quarter rows (one row per quarter, a size set by the
+    calendar) looks back at the previous quarter with rows and emits the
+    quarters between as rows without cost, so the ledger is read once and no
+    spine join is needed. The first quarter has no predecessor and no row.
     """
     q = F.trunc("month", "quarter")
     per_q = ledger.groupBy(q.alias("q")).agg(
         F.sum(F.when(is_cb(), F.col("amount_usd"))).alias("_s"), F.count_if(is_cb()).alias("_n")
     )
     costs = per_q.select("q", F.when(F.col("_n") > 0, F.coalesce("_s", F.lit(0))).cast(SUM_MONEY).alias("cost"))
-    spine = per_q.agg(F.min("q").alias("lo"), F.max("q").alias("hi")).select(
-        F.explode(
-            F.when(
-                F.add_months("lo", 3) <= F.col("hi"),
-                F.sequence(F.add_months("lo", 3), "hi", F.expr("INTERVAL 3 MONTHS")),
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("q")
+    in_order = Window.orderBy("q")
+    s = costs.select("q", "cost", F.lag("q").over(in_order).alias("_pq"), F.lag("cost").over(in_order).alias("_pc"))
+    none = F.lit(None).cast(SUM_MONEY)
+    has_gap = F.add_months("_pq", 3) < F.col("q")
+    gaps = F.when(
+        has_gap, F.sequence(F.add_months("_pq", 3), F.add_months("q", -3), F.expr("INTERVAL 3 MONTHS"))
+    ).otherwise(F.array().cast("array<date>"))
+    gap_rows = F.transform(
+        gaps,
+        lambda g, i: F.struct(
+            g.alias("q"), F.when(i == 0, F.col("_pc")).otherwise(none).alias("p1"), none.alias("p2")
+        ),
     )
-    prev = costs.select(F.add_months("q", 3).alias("q"), F.col("cost").alias("period1_cost"))
-    cur = costs.select("q", F.col("cost").alias("period2_cost"))
-    joined = spine.join(prev, "q", "left").join(cur, "q", "left")
-    cols = _variation_columns(F.col("period1_cost"), F.col("period2_cost"))
-    return joined.select(
+    own = F.struct(F.col("q"), F.when(has_gap, none).otherwise(F.col("_pc")).alias("p1"), F.col("cost").alias("p2"))
+    rows = s.filter(F.col("_pq").isNotNull()).select(F.inline(F.concat(gap_rows, F.array(own))))
+    cols = _variation_columns(F.col("p1"), F.col("p2"))
+    return rows.select(
         fiscal_year("q").alias("fiscal_year"), fiscal_quarter("q").alias("fiscal_quarter"), *cols
     ).withColumn("direction", change_direction(F.col("variation_pct")))
 

@@ -128,26 +128,25 @@ def ledger_rejects(lines: DataFrame) -> DataFrame:
 
     Duplicates are found with an aggregate of the earliest origin per group
     (map-side partial aggregation, so a very large group is not gathered into
-    one task) joined back on the group key.
+    one task) joined back on the group key; the lines are parsed once for
+    all three reasons.
     """
-    scanned = scan_extract_lines(lines)
-    malformed = scanned.filter(~F.col("well_formed")).select(
-        *ORIGIN_COLUMNS, F.lit("malformed").alias("reason"), "raw_month"
+    scanned = scan_extract_lines(lines).select(
+        *ORIGIN_COLUMNS,
+        "raw_month",
+        F.col("well_formed").alias("_ok"),
+        (F.col("well_formed") & F.col("month").isNotNull()).alias("_valid"),
+        F.struct(*LEDGER_COLUMNS).alias("_row"),
+        F.struct("loaded_at", "file_name", "line_no").alias("_origin"),
     )
-    bad_month = scanned.filter(F.col("well_formed") & F.col("month").isNull()).select(
-        *ORIGIN_COLUMNS, F.lit("bad_month").alias("reason"), "raw_month"
+    first = scanned.filter("_valid").groupBy("_row").agg(F.min("_origin").alias("_first"))
+    joined = scanned.join(first, "_row", "left")
+    reason = (
+        F.when(~F.col("_ok"), "malformed")
+        .when(~F.col("_valid"), "bad_month")
+        .when(F.col("_origin") != F.col("_first"), "duplicate")
     )
-    origin = F.struct("loaded_at", "file_name", "line_no")
-    candidates = scanned.filter(F.col("well_formed") & F.col("month").isNotNull()).select(
-        F.struct(*LEDGER_COLUMNS).alias("_row"), origin.alias("_origin"), *ORIGIN_COLUMNS, "raw_month"
-    )
-    first = candidates.groupBy("_row").agg(F.min("_origin").alias("_first"))
-    duplicate = (
-        candidates.join(first, "_row")
-        .filter(F.col("_origin") != F.col("_first"))
-        .select(*ORIGIN_COLUMNS, F.lit("duplicate").alias("reason"), "raw_month")
-    )
-    return malformed.unionByName(bad_month).unionByName(duplicate)
+    return joined.select(*ORIGIN_COLUMNS, reason.alias("reason"), "raw_month").filter(F.col("reason").isNotNull())
 
 
 def extract_lines_from_files(spark: SparkSession, path: str) -> DataFrame:

@@ -10,10 +10,16 @@ Exactly-once: the streaming checkpoint records which files belong to which
 batch id, and a batch writes only to its own folder `batch_id=<id>` of the
 table, replacing what an interrupted attempt of the same batch left there.
 Deduplication looks only at smaller batch ids, so a replayed batch gives the
-same rows. The table is partitioned by batch and month; the anti-join is on
-(month, row), so only the months present in a batch are read from the table.
-The exact (unrounded) amounts are stored beside the rounded ones because rows
-are compared before rounding.
+same rows.
+
+Deduplication against history does not shuffle the history. The table is
+partitioned by batch and month and stores a 64-bit hash of each row. A batch
+reads only the month partitions it touches (a list bounded by the calendar),
+and only their (month, row_hash) columns; a semi-join with the batch's keys
+(broadcast when the batch holds at most `broadcast_limit` rows, a shuffle
+join beyond) leaves the few history rows that may be equal, and only those
+are compared column by column. The exact (unrounded) amounts are stored
+beside the rounded ones because rows are compared before rounding.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 TABLE_SCHEMA = T.StructType(
     [T.StructField(name, dtype) for _, name, dtype in EXTRACT_COLUMNS if name != "month"]
     + [T.StructField(_EXACT[c], EXACT_MONEY) for c in AMOUNT_COLUMNS]
+    + [T.StructField("row_hash", T.LongType())]
     + [T.StructField("batch_id", T.LongType()), T.StructField("month", T.DateType())]
 )
 
@@ -60,26 +67,43 @@ def read_clean_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     return loaded.select(*LEDGER_COLUMNS)
 
 
-def load_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def load_batch(batch: DataFrame, batch_id: int, table_dir: str, broadcast_limit: int = 2_000_000) -> None:
     """Parse, deduplicate and append one micro-batch of whole extract files."""
     spark = batch.sparkSession
-    rows = (
+    parsed = (
         scan_extract_lines(files_to_lines(batch))
         .filter(F.col("well_formed") & F.col("month").isNotNull())
         .select(*LEDGER_COLUMNS)
         .dropDuplicates()
+        .withColumn("row_hash", F.xxhash64(*LEDGER_COLUMNS))
+        .persist()
     )
-    loaded = read_loaded(spark, table_dir)
-    if loaded is not None:
-        earlier = loaded.filter(F.col("batch_id") < batch_id).select(
-            "month",
-            F.struct(*[F.col(_EXACT.get(c, c)).alias(c) for c in LEDGER_COLUMNS]).alias("_row"),
-        )
-        rows = rows.withColumn("_row", F.struct(*LEDGER_COLUMNS)).join(earlier, ["month", "_row"], "left_anti").drop("_row")
-    out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
-    out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]).write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    try:
+        rows = parsed
+        n = parsed.count()
+        loaded = read_loaded(spark, table_dir)
+        if loaded is not None and n > 0:
+            # The distinct months of one batch: bounded by the calendar.
+            months = [r.month for r in parsed.select("month").distinct().collect()]
+            earlier = loaded.filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+            keys = parsed.select("month", "row_hash").distinct()
+            keys = F.broadcast(keys) if n <= broadcast_limit else keys
+            candidates = earlier.join(keys, ["month", "row_hash"], "left_semi").select(
+                "month",
+                "row_hash",
+                F.struct(*[F.col(_EXACT.get(c, c)).alias(c) for c in LEDGER_COLUMNS]).alias("_row"),
+            )
+            rows = (
+                parsed.withColumn("_row", F.struct(*LEDGER_COLUMNS))
+                .join(candidates, ["month", "row_hash", "_row"], "left_anti")
+                .drop("_row")
+            )
+        out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
+        out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]).write.mode("overwrite").partitionBy(
+            "month"
+        ).parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    finally:
+        parsed.unpersist()
 
 
 def start_ledger_stream(

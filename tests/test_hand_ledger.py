@@ -131,3 +131,18 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
     assert [r.s_no for r in out] == list(range(1, 5001))
     keys = [(-r.k, r.u) for r in out]
     assert keys == sorted(keys)
+
+
+def test_cb_quarterly_variation_spans_empty_quarters(spark):
+    rows = [
+        row(1, "2024-05-01", "A", "OWN OVERHEADS", "10.00", line="C&B Cost Onsite", etype="Cost"),
+        row(2, "2024-11-01", "A", "OWN OVERHEADS", "30.00", line="C&B Cost Offshore", etype="Cost"),
+        row(3, "2025-01-01", "A", "ONSITE", "5.00"),
+        row(4, "2025-04-01", "A", "OWN OVERHEADS", "0.00", line="C&B Cost Offshore", etype="Cost"),
+    ]
+    out = {(r.fiscal_year, r.fiscal_quarter): r for r in V.cb_quarterly_variation(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(out) == [(2025, 2), (2025, 3), (2025, 4), (2026, 1)]
+    assert (out[(2025, 2)].period1_cost, out[(2025, 2)].period2_cost, out[(2025, 2)].direction) == (D("10.00"), None, "unavailable")
+    assert (out[(2025, 3)].period1_cost, out[(2025, 3)].period2_cost) == (None, D("30.00"))
+    assert (out[(2025, 4)].period1_cost, out[(2025, 4)].period2_cost) == (D("30.00"), None)
+    assert (out[(2026, 1)].period1_cost, out[(2026, 1)].period2_cost) == (None, D("0.00"))
