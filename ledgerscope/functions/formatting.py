@@ -25,12 +25,19 @@ def format_currency(c: Column | str) -> Column:
     return F.concat(F.lit("$"), _grouped_2dp(_col(c)))
 
 
-def format_percent(c: Column | str, missing: str = "N/A") -> Column:
-    """'1,234.50%'; null as 'N/A'."""
+def format_percent(c: Column | str, missing: str = "N/A", signed: bool = False, grouped: bool = True) -> Column:
+    """'1,234.50%'; null as `missing`.
+
+    signed=True puts '+' before positive values ('+5.00%'); grouped=False
+    drops the thousands separators ('1234.50%').
+    """
     c = _col(c)
-    return F.when(c.isNull(), F.lit(missing)).otherwise(
-        F.concat(F.format_number(c.cast("double"), 2), F.lit("%"))
-    )
+    text = F.format_number(c.cast("double"), 2)
+    if not grouped:
+        text = F.replace(text, F.lit(","), F.lit(""))
+    if signed:
+        text = F.when(c > 0, F.concat(F.lit("+"), text)).otherwise(text)
+    return F.when(c.isNull(), F.lit(missing)).otherwise(F.concat(text, F.lit("%")))
 
 
 def format_compact(c: Column | str) -> Column:

@@ -70,3 +70,14 @@ def share_pct(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(
         F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0), F.lit(0.0)
     )
+
+
+def scrub_nonfinite(c: Column | str, fill_zero: bool = False) -> Column:
+    """NaN and infinities to null; with fill_zero, those and null to 0.
+
+    Money is decimal and divisions use try_divide, so reports produce no
+    non-finite values; this cleans double columns from other sources.
+    """
+    c = _col(c)
+    finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    return F.coalesce(finite, F.lit(0.0)) if fill_zero else finite

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.dates import fiscal_year_bounds
-from ledgerscope.functions.formatting import format_currency, format_percent, parse_display_number
+from ledgerscope.functions.formatting import parse_display_number
 from ledgerscope.operators import margin as M
+from ledgerscope.operators.present import margin_display
 from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger
 from ledgerscope.sources.tables import read_table, write_csv_report
 
@@ -86,15 +87,7 @@ def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_margin_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The FY2025 above-30% report in its display layout: S.No,
     FinalCustomerName, Revenue, Cost and CM (%) as text, plus CM_Value."""
-    report = customer_margin_report(spark, base_dir)
-    return report.select(
-        F.col("s_no").alias("S.No"),
-        F.col("customer").alias("FinalCustomerName"),
-        format_currency("revenue").alias("Revenue"),
-        format_currency("cost").alias("Cost"),
-        format_percent("cm_pct").alias("CM (%)"),
-        F.col("cm_pct").alias("CM_Value"),
-    )
+    return margin_display(customer_margin_report(spark, base_dir))
 
 
 def display_number_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,3 +70,26 @@ def test_fiscal_calendar(spark, day, fy, fq):
     d = dt.date.fromisoformat(day)
     assert one(spark, fiscal_year, d, "date") == fy
     assert one(spark, fiscal_quarter, d, "date") == fq
+
+
+def test_percent_variants_and_scrub(spark):
+    from ledgerscope.functions.numbers import scrub_nonfinite
+
+    assert one(spark, lambda c: format_percent(c, signed=True), 5.0, "double") == "+5.00%"
+    assert one(spark, lambda c: format_percent(c, signed=True), -5.0, "double") == "-5.00%"
+    assert one(spark, lambda c: format_percent(c, grouped=False), 1234.5, "double") == "1234.50%"
+    assert one(spark, scrub_nonfinite, float("inf"), "double") is None
+    assert one(spark, lambda c: scrub_nonfinite(c, fill_zero=True), float("nan"), "double") == 0.0
+    assert one(spark, scrub_nonfinite, 2.5, "double") == 2.5
+
+
+def test_display_layouts(spark, sf_small):
+    from ledgerscope.operators.present import cb_ratio_display, cb_ratio_long, cost_drivers_display
+    from ledgerscope.plans import variance_reports as VR
+
+    shown = cost_drivers_display(VR.cost_drivers_report(spark, sf_small), "July 2025", "June 2025")
+    assert shown.columns == ["S.No", "Group Description", "Cost in July 2025", "Cost in June 2025",
+                             "Cost Change (July 2025 vs June 2025)"]
+    ratio = VR.cb_revenue_ratio_report(spark, sf_small)
+    assert cb_ratio_display(ratio).columns == ["S.No", "Month", "Total Revenue", "Total C&B Cost", "C&B % of Revenue"]
+    assert cb_ratio_long(ratio).count() == 2 * ratio.count()
