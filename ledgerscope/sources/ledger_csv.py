@@ -36,8 +36,26 @@ def _unquote(f: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line as an array of strings, quotes removed."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    """Fields of one CSV line as an array of strings, quotes removed.
+
+    Lines without a double quote, the common case, take a plain split.
+    """
+    quoted = F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
+
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when they arrive in fewer splits.
+
+    Parsing is CPU work per line; a small table or a single extract file comes
+    as one split and would be parsed by one task. Inputs that already have at
+    least as many splits as the default parallelism are left as they are, so
+    large tables pay no extra shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def _pos(name: str) -> str:
@@ -65,7 +83,7 @@ def scan_extract_lines(lines: DataFrame) -> DataFrame:
     ledger columns, amounts as exact decimal(28,10). Missing-value tokens are
     null in every column; other text keeps its exact spelling.
     """
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
+    data = spread_for_parsing(lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))).select(
         "file_name", "line_no", "loaded_at", split_csv_line(F.col("line")).alias("_fields")
     )
     joined = data.join(_header_positions(lines), "file_name", "left")
