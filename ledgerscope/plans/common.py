@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators.cleaning import clean_postings
+from ledgerscope.schema import POSTINGS_COLUMNS
 from ledgerscope.sources.tables import read_table
 
+# Session setting naming a catalog table holding the clean ledger, as written
+# by `ledger_jobs.write_clean_postings`; when set, reports read it instead of
+# deduplicating the posting table again.
+CLEAN_LEDGER_TABLE_CONF = "spark.ledgerscope.cleanLedgerTable"
+
 
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed posting table as delivered (with its repeated rows)."""
@@ -14,12 +20,18 @@ def postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean ledger L derived from the posting table.
-
-    For repeated reporting at scale, write it once with
-    `ledger_jobs.write_clean_postings` (partitioned by month) and pass the
-    written table to the operators instead.
+    """The clean ledger L: distinct posting rows with a month.
+
+    By default it is derived from the posting table, a shuffle on every
+    column. For repeated reporting at scale, write it once with
+    `ledger_jobs.write_clean_postings` as a catalog table partitioned by
+    month and set `spark.ledgerscope.cleanLedgerTable` to its name: reports
+    then skip the deduplication, and their period filters prune partitions
+    through the catalog without listing every month folder.
     """
+    table = spark.conf.get(CLEAN_LEDGER_TABLE_CONF, None)
+    if table:
+        return spark.table(table).select(*POSTINGS_COLUMNS)
     return clean_postings(postings(spark, base_dir))
 
 

@@ -43,14 +43,21 @@ def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger(spark, base_dir)
 
 
-def write_clean_postings(spark: SparkSession, base_dir: str, output_path: str) -> DataFrame:
-    """Write L as a Parquet table partitioned by month and return the table.
-
-    Reports that read the written table prune month directories for their
-    period filters and skip the deduplication shuffle.
+def write_clean_postings(spark: SparkSession, base_dir: str, table: str, path: str | None = None) -> DataFrame:
+    """Write L from the posting table as a catalog table partitioned by month
+    (stored at `path` when given) and return it.
+
+    Reports read it when `common.CLEAN_LEDGER_TABLE_CONF` names it: they skip
+    the deduplication shuffle, and the catalog prunes month partitions for
+    their period filters. Rows are clustered by month before the write so
+    each month folder gets few files.
     """
-    write_table(ledger(spark, base_dir), output_path, ["month"])
-    return spark.read.parquet(output_path)
+    clean = C.clean_postings(postings(spark, base_dir))
+    writer = clean.repartition("month").write.mode("overwrite").format("parquet").partitionBy("month")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return spark.table(table)
 
 
 def duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -97,8 +97,22 @@ def _norm(t):
     return tuple(float(x) if isinstance(x, Decimal) else x for x in t)
 
 
-def test_load_matches_brute_force(spark, sf_small):
-    lines = _lines(spark, sf_small)
+def _extract_dirs(root):
+    out = [os.path.join(root, "sf0.001")]
+    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    for candidate in (os.path.join(root, "odd"), odd):
+        if os.path.isdir(candidate):
+            out.append(candidate)
+            break
+    return out
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_load_matches_brute_force(spark, data_root, which):
+    dirs = _extract_dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no table with odd rows beside the test data")
+    lines = _lines(spark, dirs[which])
     kept, rejects = brute_force(lines.toPandas())
     got = [tuple(r) for r in ledger_csv.load_ledger(lines).collect()]
     assert Counter(map(_norm, got)) == Counter(map(_norm, kept))

@@ -4,6 +4,7 @@ not depend on the partition count, and laws of the derived reports."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,10 +72,24 @@ def test_csv_export_round_trip(spark, sf_small, scratch):
 
 
 def test_clean_ledger_written_by_month(spark, sf_small, scratch):
+    from ledgerscope.plans.common import CLEAN_LEDGER_TABLE_CONF
+
     path = os.path.join(scratch, "clean-ledger")
-    table = LJ.write_clean_postings(spark, sf_small, path)
+    table = LJ.write_clean_postings(spark, sf_small, "clean_ledger_small", path)
     assert table.count() == LJ.clean_postings(spark, sf_small).count()
     assert any(name.startswith("month=") for name in os.listdir(path))
+    derived = sorted(map(tuple, MR.customer_margin_report(spark, sf_small).collect()))
+    trend = sorted(map(tuple, TR.account_trend(spark, sf_small).collect()))
+    spark.conf.set(CLEAN_LEDGER_TABLE_CONF, "clean_ledger_small")
+    try:
+        report = MR.customer_margin_report(spark, sf_small)
+        assert sorted(map(tuple, report.collect())) == derived
+        assert sorted(map(tuple, TR.account_trend(spark, sf_small).collect())) == trend
+        text = formatted_plan(MR.customer_margin_report(spark, sf_small))
+        part = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+        assert part and all(re.search(r"month#\d+ >= 2024-04-01", p) for p in part)
+    finally:
+        spark.conf.unset(CLEAN_LEDGER_TABLE_CONF)
 
 
 def test_approx_active_customers_close_to_exact(spark, sf_medium):
