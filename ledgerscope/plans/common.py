@@ -35,7 +35,7 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_postings(postings(spark, base_dir))
 
 
-# SQL prelude shared by the reference SQL of the reports: the clean ledger.
+# SQL prelude shared by the DuckDB check SQL of the reports: the clean ledger.
 CLEAN_LEDGER_SQL = "L AS (SELECT DISTINCT * FROM gl_postings WHERE month IS NOT NULL)"
 REVENUE_SQL = "('ONSITE', 'OFFSHORE', 'INDIRECT REVENUE')"
 MARGIN_COST_SQL = (

@@ -1,4 +1,4 @@
-"""Every report with reference SQL against DuckDB over the same tables.
+"""Every report with check SQL against DuckDB over the same tables.
 
 Runs on the sf0.001 tables and, when present, the small tables with nulls,
 repeated rows and repeated keys that sit beside them.
@@ -74,6 +74,6 @@ def _dirs(root: str) -> list[str]:
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, job, sql):
+def test_matches_duckdb_sql(spark, data_root, job, sql):
     for d in _dirs(data_root):
         assert_same(job(spark, d), sql, d)
