@@ -27,15 +27,17 @@ def filter_period(df: DataFrame, start: str | None, end: str | None, col: str =
     return df.filter(F.col(col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def _sum_money(cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col("amount_usd"))), F.lit(0)).cast(SUM_MONEY)
+def _sum_money(cond: Column, amount: str = "amount_usd") -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col(amount))), F.lit(0)).cast(SUM_MONEY)
 
 
-def margin_totals(ledger: DataFrame, keys: list[Column | str]) -> DataFrame:
+def margin_totals(ledger: DataFrame, keys: list[Column | str], amount: str = "amount_usd") -> DataFrame:
     """Revenue, cost, ratio and cm_pct per key, members with revenue 0 dropped.
 
-    Rows of neither account class cannot change a kept member's figures, so
-    they are filtered out before the aggregate, at the scan.
+    `amount` is the money column summed: amount_usd, or amount_inr for the
+    local-currency view. Rows of neither account class cannot change a kept
+    member's figures, so they are filtered out before the aggregate, at the
+    scan.
     """
     group = F.col("account_group")
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
@@ -43,8 +45,8 @@ def margin_totals(ledger: DataFrame, keys: list[Column | str]) -> DataFrame:
     for k in key_cols:
         rows = rows.filter(k.isNotNull())
     totals = rows.groupBy(*key_cols).agg(
-        _sum_money(group.isin(REVENUE_GROUPS)).alias("revenue"),
-        _sum_money(group.isin(MARGIN_COST_GROUPS)).alias("cost"),
+        _sum_money(group.isin(REVENUE_GROUPS), amount).alias("revenue"),
+        _sum_money(group.isin(MARGIN_COST_GROUPS), amount).alias("cost"),
     )
     ratio = margin_ratio("revenue", "cost")
     return (
@@ -63,6 +65,7 @@ def customer_margin(
     upper_pct: float | None = None,
     tolerance: float = 1e-4,
     numbered: bool = True,
+    amount: str = "amount_usd",
 ) -> DataFrame:
     """Customers by contribution margin over an optional period, thresholded.
 
@@ -77,7 +80,7 @@ def customer_margin(
     """
     if op not in MARGIN_OPS:
         raise ValueError(f"op must be one of {MARGIN_OPS}, got {op!r}")
-    df = margin_totals(filter_period(ledger, start, end), ["customer"])
+    df = margin_totals(filter_period(ledger, start, end), ["customer"], amount)
     pct, ratio = F.col("cm_pct"), F.col("ratio")
     if op == "greater_than" and lower_pct is not None:
         df = df.filter(pct > F.lit(float(lower_pct)))

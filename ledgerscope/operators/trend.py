@@ -54,8 +54,10 @@ def period_amounts(
     dimension: str = "all",
     member: str | None = None,
     revenue_only: bool = False,
+    amount: str = "amount_usd",
 ) -> DataFrame:
-    """Sum of non-null amount_usd per grain, member and period start.
+    """Sum of a non-null money column (amount_usd by default, or amount_inr)
+    per grain, member and period start.
 
     Each posting is tagged with its period at every requested grain and one
     aggregate (partial, then a shuffle on grain, member and period) sums all
@@ -64,7 +66,7 @@ def period_amounts(
     default every row counts, revenue and cost alike.
     """
     _check_grains(grains)
-    rows = ledger.filter(F.col("amount_usd").isNotNull())
+    rows = ledger.filter(F.col(amount).isNotNull())
     if revenue_only:
         rows = rows.filter(F.col("account_group").isin(REVENUE_GROUPS))
     m = member_column(dimension)
@@ -72,8 +74,8 @@ def period_amounts(
     if member is not None:
         rows = rows.filter(m == F.lit(member))
     tags = F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("month", g).alias("period")) for g in grains])
-    tagged = rows.select(m.alias("member"), "amount_usd", F.inline(tags))
-    return tagged.groupBy("grain", "member", "period").agg(F.sum("amount_usd").cast(SUM_MONEY).alias("amount"))
+    tagged = rows.select(m.alias("member"), F.col(amount).alias("_amount"), F.inline(tags))
+    return tagged.groupBy("grain", "member", "period").agg(F.sum("_amount").cast(SUM_MONEY).alias("amount"))
 
 
 def change_series(series: DataFrame, fill: bool = True, min_periods: int = 1, keys: list[str] | None = None) -> DataFrame:
@@ -153,10 +155,11 @@ def trend_all_grains(
     fill: bool = True,
     min_periods: int = 2,
     revenue_only: bool = False,
+    amount: str = "amount_usd",
 ) -> DataFrame:
     """Month, quarter and year trends stacked under a `grain` column, from
     one read of the ledger, one aggregate and one window pass."""
-    series = period_amounts(ledger, list(GRAINS), dimension, member, revenue_only)
+    series = period_amounts(ledger, list(GRAINS), dimension, member, revenue_only, amount)
     return change_series(series, fill, min_periods).select("grain", *SERIES_COLUMNS)
 
 

@@ -64,22 +64,26 @@ def cost_drivers(ledger: DataFrame, current: Period, base: Period, segment: str
     return number_rows(rises, order).select("s_no", "line_item", "current_cost", "base_cost", "cost_change")
 
 
-def cost_drivers_all_months(ledger: DataFrame) -> DataFrame:
-    """For every normalised segment, month M and cost line: cost in M against
-    M's previous month, where it rose.
-
-    Each posting feeds two groups: its own month (as current cost) and the
-    next month (as base cost). One aggregate over those two rows per posting
-    compares every month with the one before without a self-join, and
+def cost_drivers_all_months(ledger: DataFrame, grain: str = "month") -> DataFrame:
+    """For every normalised segment, period P and cost line: cost in P against
+    the period before, where it rose. `grain` is 'month' or 'quarter'
+    (calendar quarters, which are also the fiscal quarters).
+
+    Each posting feeds two groups: its own period (as current cost) and the
+    next period (as base cost). One aggregate over those two rows per posting
+    compares every period with the one before without a self-join, and
     partial aggregation keeps the shuffle at the number of distinct groups.
     """
+    step = {"month": 1, "quarter": 3}.get(grain)
+    if step is None:
+        raise ValueError(f"grain must be 'month' or 'quarter', got {grain!r}")
     rows = ledger.filter(
         (F.col("entry_type") == COST_ENTRY_TYPE) & F.col("segment").isNotNull() & F.col("line_item").isNotNull()
     )
-    m = F.trunc("month", "month")
+    m = F.trunc("month", grain)
     sides = F.array(
         F.struct(m.alias("m"), F.col("amount_usd").alias("cur"), F.lit(None).cast("decimal(18,2)").alias("base")),
-        F.struct(F.add_months(m, 1).alias("m"), F.lit(None).cast("decimal(18,2)").alias("cur"), F.col("amount_usd").alias("base")),
+        F.struct(F.add_months(m, step).alias("m"), F.lit(None).cast("decimal(18,2)").alias("cur"), F.col("amount_usd").alias("base")),
     )
     exploded = rows.select(
         normalize_segment("segment").alias("segment"), "line_item", F.inline(sides)

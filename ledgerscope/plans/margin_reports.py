@@ -84,6 +84,13 @@ def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.approx_margin_quantiles(ledger(spark, base_dir))
 
 
+def margin_report_inr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with FY2025 CM above 30% in the local currency (INR)."""
+    return M.customer_margin(
+        ledger(spark, base_dir), *FY2025, op="greater_than", lower_pct=TARGET_PCT, amount="amount_inr"
+    )
+
+
 def formatted_margin_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The FY2025 above-30% report in its display layout: S.No,
     FinalCustomerName, Revenue, Cost and CM (%) as text, plus CM_Value."""
@@ -100,13 +107,13 @@ def display_number_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _margin_sql(where_period: str, keys: str = "customer") -> str:
+def _margin_sql(where_period: str, keys: str = "customer", amount: str = "amount_usd") -> str:
     return f"""
 WITH {CLEAN_LEDGER_SQL},
 t AS (
   SELECT {keys},
-    CAST(COALESCE(SUM(CASE WHEN account_group IN {REVENUE_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS revenue,
-    CAST(COALESCE(SUM(CASE WHEN account_group IN {MARGIN_COST_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS cost
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {REVENUE_SQL} THEN {amount} END), 0) AS DECIMAL(28,2)) AS revenue,
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {MARGIN_COST_SQL} THEN {amount} END), 0) AS DECIMAL(28,2)) AS cost
   FROM L WHERE customer IS NOT NULL {where_period}
   GROUP BY ALL),
 m AS (
@@ -121,6 +128,10 @@ CUSTOMER_MARGIN_ABOVE_30_SQL = _margin_sql(_FY2025_SQL) + """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY cm_pct DESC, customer) AS INTEGER) AS s_no, customer, revenue, cost, cm_pct
 FROM m WHERE cm_pct > 30"""
 
+CUSTOMER_MARGIN_ABOVE_30_INR_SQL = _margin_sql(_FY2025_SQL, amount="amount_inr") + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY cm_pct DESC, customer) AS INTEGER) AS s_no, customer, revenue, cost, cm_pct
+FROM m WHERE cm_pct > 30"""
+
 CUSTOMER_MARGIN_BELOW_30_SQL = _margin_sql(_FY2025_SQL) + """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY cm_pct ASC, customer) AS INTEGER) AS s_no, customer, revenue, cost, cm_pct
 FROM m WHERE cm_pct < 30"""

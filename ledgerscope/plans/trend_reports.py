@@ -31,6 +31,11 @@ def member_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.amount_trend(ledger(spark, base_dir), "month", "account", member=LARGEST_ACCOUNT, fill=True, min_periods=2)
 
 
+def revenue_trend_inr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap-filled month, quarter and year trend of the ledger total in INR."""
+    return T.trend_all_grains(ledger(spark, base_dir), "all", fill=True, min_periods=2, amount="amount_inr")
+
+
 def trend_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals of all twelve trend slices (3 grains x all, du, bu, account)."""
     return T.trend_slices(ledger(spark, base_dir))
@@ -60,7 +65,7 @@ def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 _STEP = "CASE grain WHEN 'month' THEN INTERVAL 1 MONTH WHEN 'quarter' THEN INTERVAL 3 MONTH ELSE INTERVAL 12 MONTH END"
 
 
-def _trend_sql(member: str, where: str, fill: bool, min_periods: int, grains: list[str]) -> str:
+def _trend_sql(member: str, where: str, fill: bool, min_periods: int, grains: list[str], amount: str = "amount_usd") -> str:
     grain_rows = " UNION ALL ".join(f"SELECT '{g}' AS grain" for g in grains)
     filled = (
         f"""b AS (SELECT grain, member, min(period) AS lo, max(period) AS hi FROM s GROUP BY ALL),
@@ -72,7 +77,7 @@ f AS (SELECT sp.grain, sp.member, sp.period, CAST(COALESCE(s.amount, 0) AS DECIM
     )
     return f"""
 WITH {CLEAN_LEDGER_SQL},
-r AS (SELECT {member} AS member, month, amount_usd FROM L WHERE amount_usd IS NOT NULL AND {member} IS NOT NULL {where}),
+r AS (SELECT {member} AS member, month, {amount} AS amount_usd FROM L WHERE {amount} IS NOT NULL AND {member} IS NOT NULL {where}),
 g AS ({grain_rows}),
 s AS (SELECT g.grain, member, CAST(date_trunc(g.grain, month) AS DATE) AS period,
              CAST(SUM(amount_usd) AS DECIMAL(28,2)) AS amount FROM r CROSS JOIN g GROUP BY ALL),
@@ -88,6 +93,7 @@ FROM w WHERE n >= {min_periods}"""
 _ALL_GRAINS = ["month", "quarter", "year"]
 
 REVENUE_TREND_SQL = _trend_sql("'Total Revenue'", "", True, 2, _ALL_GRAINS)
+REVENUE_TREND_INR_SQL = _trend_sql("'Total Revenue'", "", True, 2, _ALL_GRAINS, "amount_inr")
 ACCOUNT_TREND_SQL = _trend_sql("customer", "", True, 2, _ALL_GRAINS)
 DU_OBSERVED_TREND_SQL = _trend_sql("du", "", False, 1, _ALL_GRAINS)
 LARGEST_ACCOUNT_MONTHLY_TREND_SQL = (

@@ -42,6 +42,12 @@ def cost_drivers_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.cost_drivers_all_months(ledger(spark, base_dir))
 
 
+def cost_drivers_all_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising cost lines for every segment and quarter against the quarter before."""
+    out = V.cost_drivers_all_months(ledger(spark, base_dir), grain="quarter")
+    return out.withColumnRenamed("month", "quarter")
+
+
 def line_item_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly cost per cost line over the whole ledger."""
     return V.line_item_monthly(ledger(spark, base_dir))
@@ -105,22 +111,27 @@ COST_DRIVERS_MEDIA_JUL_2025_SQL = _cost_drivers_sql(
 
 COST_DRIVERS_JUN_VS_MAY_2026_SQL = _cost_drivers_sql(("2026-06-01", "2026-06-30"), ("2026-05-01", "2026-05-31"), "")
 
-COST_DRIVERS_ALL_MONTHS_SQL = f"""
+def _cost_drivers_all_periods_sql(grain: str, step: int, period_name: str) -> str:
+    return f"""
 WITH {CLEAN_LEDGER_SQL},
 c AS (
-  SELECT {_NORM.format(x="segment")} AS segment, line_item, CAST(date_trunc('month', month) AS DATE) AS m, amount_usd
+  SELECT {_NORM.format(x="segment")} AS segment, line_item, CAST(date_trunc('{grain}', month) AS DATE) AS m, amount_usd
   FROM L WHERE entry_type = 'Cost' AND segment IS NOT NULL AND line_item IS NOT NULL),
 k AS (SELECT DISTINCT segment, line_item, m FROM c
-      UNION SELECT DISTINCT segment, line_item, CAST(m + INTERVAL 1 MONTH AS DATE) FROM c),
+      UNION SELECT DISTINCT segment, line_item, CAST(m + INTERVAL {step} MONTH AS DATE) FROM c),
 t AS (
-  SELECT k.segment, k.m AS month, k.line_item,
+  SELECT k.segment, k.m AS {period_name}, k.line_item,
     CAST(COALESCE((SELECT SUM(amount_usd) FROM c WHERE c.segment = k.segment AND c.line_item = k.line_item AND c.m = k.m), 0) AS DECIMAL(28,2)) AS current_cost,
     CAST(COALESCE((SELECT SUM(amount_usd) FROM c WHERE c.segment = k.segment AND c.line_item = k.line_item
-                   AND c.m = CAST(k.m - INTERVAL 1 MONTH AS DATE)), 0) AS DECIMAL(28,2)) AS base_cost
+                   AND c.m = CAST(k.m - INTERVAL {step} MONTH AS DATE)), 0) AS DECIMAL(28,2)) AS base_cost
   FROM k)
-SELECT segment, month, line_item, current_cost, base_cost, CAST(current_cost - base_cost AS DECIMAL(28,2)) AS cost_change
+SELECT segment, {period_name}, line_item, current_cost, base_cost, CAST(current_cost - base_cost AS DECIMAL(28,2)) AS cost_change
 FROM t WHERE current_cost - base_cost > 0"""
 
+
+COST_DRIVERS_ALL_MONTHS_SQL = _cost_drivers_all_periods_sql("month", 1, "month")
+COST_DRIVERS_ALL_QUARTERS_SQL = _cost_drivers_all_periods_sql("quarter", 3, "quarter")
+
 LINE_ITEM_MONTHLY_SQL = f"""
 WITH {CLEAN_LEDGER_SQL}
 SELECT line_item, CAST(date_trunc('month', month) AS DATE) AS month,

@@ -37,6 +37,9 @@ CASES = [
     (MR.customer_margin_quarterly, MR.CUSTOMER_MARGIN_QUARTERLY_SQL),
     (MR.customers_below_target, MR.CUSTOMERS_BELOW_TARGET_SQL),
     (MR.unit_margin, MR.UNIT_MARGIN_SQL),
+    (MR.margin_report_inr, MR.CUSTOMER_MARGIN_ABOVE_30_INR_SQL),
+    (TR.revenue_trend_inr, TR.REVENUE_TREND_INR_SQL),
+    (VR.cost_drivers_all_quarters, VR.COST_DRIVERS_ALL_QUARTERS_SQL),
     (PR.resolve_periods, PR.RESOLVE_PERIODS_SQL),
     (PR.comparison_periods, PR.COMPARISON_PERIODS_SQL),
     (PR.period_label_text, PR.PERIOD_LABEL_TEXT_SQL),
