@@ -7,4 +7,4 @@ year grain on calendar or April-to-March fiscal calendars, period resolution
 and streaming ingestion.
 """
 
-__all__ = ["schema"]
+__all__ = ["functions", "operators", "plans", "schema", "sources", "streaming"]
