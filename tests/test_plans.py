@@ -142,3 +142,12 @@ def test_forecast_follows_a_straight_line(spark):
     out = sorted(revenue_forecast(df, "bu", "month", 2).collect(), key=lambda r: r.step)
     assert [r.period for r in out] == [dt.date(2024, 7, 1), dt.date(2024, 8, 1)]
     assert [round(r.forecast, 6) for r in out] == [170.0, 180.0]
+
+
+def test_command_line_runs_a_job(spark, sf_small, scratch):
+    from ledgerscope import cli
+
+    assert {"customer_margin_report", "account_trend", "period_totals", "ledger_load"} <= set(cli.jobs())
+    out = os.path.join(scratch, "cli-margin")
+    cli.main(["margin_kpis", sf_small, out])
+    assert spark.read.parquet(out).count() == 1
