@@ -245,12 +245,15 @@ def revenue_forecast(
     """
     series = change_series(period_amounts(ledger, [grain], dimension, None, revenue_only), fill=True)
     step_m = _STEP_MONTHS[grain]
-    first = F.min("period").over(Window.partitionBy("member"))
+    # Periods are indexed from a fixed origin so that one aggregate, with no
+    # window for each member's first period, gives the sums of the fit.
+    origin = F.lit("2000-01-01").cast("date")
     indexed = series.withColumn(
-        "t", (F.months_between("period", first) / F.lit(step_m)).cast("double")
+        "t", (F.months_between("period", origin) / F.lit(step_m)).cast("double")
     ).withColumn("y", F.col("amount").cast("double"))
     sums = indexed.groupBy("member").agg(
         F.count(F.lit(1)).alias("n"),
+        F.min("t").alias("t0"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("y")).alias("sty"),
@@ -259,8 +262,9 @@ def revenue_forecast(
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.coalesce(F.try_divide(F.col("n") * F.col("sty") - F.col("st") * F.col("sy"), denom), F.lit(0.0))
+    # Intercept at the member's first period (t0).
     fit = sums.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
+        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n") + F.col("slope") * F.col("t0")
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
     out = fit.select("*", F.explode(steps).alias("step"))

@@ -144,10 +144,11 @@ def ledger_rejects(lines: DataFrame) -> DataFrame:
     line_no) has all fourteen parsed columns equal. The earliest line of each
     group is kept and not listed.
 
-    Duplicates are found with an aggregate of the earliest origin per group
-    (map-side partial aggregation, so a very large group is not gathered into
-    one task) joined back on the group key; the lines are parsed once for
-    all three reasons.
+    Duplicates are found with an aggregate of the earliest origin and the
+    size of each group (map-side partial aggregation, so a very large group
+    is not gathered into one task). Only groups with more than one line are
+    joined back, usually a small table that adaptive execution broadcasts, so
+    the lines themselves are not shuffled for the join.
     """
     scanned = scan_extract_lines(lines).select(
         *ORIGIN_COLUMNS,
@@ -157,12 +158,18 @@ def ledger_rejects(lines: DataFrame) -> DataFrame:
         F.struct(*LEDGER_COLUMNS).alias("_row"),
         F.struct("loaded_at", "file_name", "line_no").alias("_origin"),
     )
-    first = scanned.filter("_valid").groupBy("_row").agg(F.min("_origin").alias("_first"))
+    first = (
+        scanned.filter("_valid")
+        .groupBy("_row")
+        .agg(F.min("_origin").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .drop("_copies")
+    )
     joined = scanned.join(first, "_row", "left")
     reason = (
         F.when(~F.col("_ok"), "malformed")
         .when(~F.col("_valid"), "bad_month")
-        .when(F.col("_origin") != F.col("_first"), "duplicate")
+        .when(F.col("_first").isNotNull() & (F.col("_origin") != F.col("_first")), "duplicate")
     )
     return joined.select(*ORIGIN_COLUMNS, reason.alias("reason"), "raw_month").filter(F.col("reason").isNotNull())
 
