@@ -45,8 +45,9 @@ def py_amount(s):
     return Decimal(s) if s is not None and PLAIN.match(s) else None
 
 
-def brute_force(lines: pd.DataFrame):
-    """(kept rows, rejects) computed in plain Python."""
+def brute_force(lines: pd.DataFrame, scanned: list | None = None):
+    """(kept rows, rejects) computed in plain Python; every parsed data line
+    is appended to `scanned` as (file_name, line_no, 14 values)."""
     parsed = []
     for name, grp in lines.groupby("file_name"):
         grp = grp.sort_values("line_no")
@@ -69,6 +70,8 @@ def brute_force(lines: pd.DataFrame):
             row["amount_usd"] = py_amount(val["amount_usd"])
             row["amount_inr"] = py_amount(val["amount_inr"])
             parsed.append((r.loaded_at, name, r.line_no, len(fields) == len(header), raw["month"], row))
+            if scanned is not None:
+                scanned.append((name, r.line_no) + tuple(row[c] for _, c, _ in EXTRACT_COLUMNS))
     parsed.sort(key=lambda p: (p[0], p[1], p[2]))
     seen, kept, rejects = set(), [], {}
     for loaded_at, name, line_no, ok, raw_month, row in parsed:
@@ -120,6 +123,14 @@ def test_load_matches_brute_force(spark, data_root, which):
     assert got_rejects == rejects
 
 
+def test_scan_values_match_brute_force(spark, sf_small):
+    lines = _lines(spark, sf_small)
+    scanned = []
+    brute_force(lines.toPandas(), scanned)
+    got = [tuple(r) for r in ledger_csv.csv_scan(lines).collect()]
+    assert Counter(map(_norm, got)) == Counter(map(_norm, scanned))
+
+
 def test_scan_keeps_every_data_line(spark, sf_small):
     lines = _lines(spark, sf_small)
     pdf = lines.toPandas()
