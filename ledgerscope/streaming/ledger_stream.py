@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS, MONEY
+from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
 from ledgerscope.sources.ledger_csv import round_amounts, scan_extract_lines
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}

@@ -14,7 +14,6 @@ from ledgerscope.operators import trend as T
 from ledgerscope.operators import variance as V
 from ledgerscope.operators.cleaning import clean_postings
 from ledgerscope.operators.numbering import number_rows
-from ledgerscope.schema import POSTINGS_COLUMNS
 
 SCHEMA = (
     "posting_id bigint, month date, customer string, du string, bu string, segment string, entry_type string, "
