@@ -4,6 +4,7 @@ from ledgerscope.sources.ledger_csv import (
     extract_lines_from_files,
     ledger_rejects,
     load_ledger,
+    load_ledger_files,
     scan_extract_lines,
 )
 from ledgerscope.sources.tables import read_table, write_csv_report, write_table
@@ -12,6 +13,7 @@ __all__ = [
     "extract_lines_from_files",
     "ledger_rejects",
     "load_ledger",
+    "load_ledger_files",
     "read_table",
     "scan_extract_lines",
     "write_csv_report",

@@ -194,3 +194,10 @@ def extract_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(
         "file_name", "loaded_at", F.posexplode(lines).alias("_idx", "line")
     ).select("file_name", (F.col("_idx") + 1).cast("bigint").alias("line_no"), "line", "loaded_at")
+
+
+def load_ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """The clean ledger straight from CSV extract files under `path` (any
+    Hadoop-compatible URI): each file is read whole, bound by its own header,
+    typed, deduplicated and rounded as `load_ledger` does."""
+    return load_ledger(extract_lines_from_files(spark, path))

@@ -183,3 +183,6 @@ def test_files_round_trip(spark, scratch, sf_small):
     back = ledger_csv.extract_lines_from_files(spark, folder).orderBy("line_no").collect()
     assert [r.line for r in back] == list(pdf.line)
     assert [r.line_no for r in back] == list(pdf.line_no)
+    from_files = sorted(map(tuple, ledger_csv.load_ledger_files(spark, folder).collect()))
+    from_table = sorted(map(tuple, ledger_csv.load_ledger(lines.filter(lines.file_name == one)).collect()))
+    assert from_files == from_table
