@@ -118,7 +118,8 @@ UNION ALL SELECT 'account', customer, COUNT(*) FROM L WHERE customer IS NOT NULL
 
 SEGMENT_NORMALIZATION_SQL = """
 SELECT segment,
-  replace(replace(replace(trim(regexp_replace(lower(segment), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), 'enggr', 'engineering') AS normalized,
+  replace(trim(regexp_replace(replace(replace(trim(regexp_replace(lower(segment), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), ' +', ' ', 'g')),
+          'enggr', 'engineering') AS normalized,
   COUNT(*) AS postings
 FROM gl_postings WHERE segment IS NOT NULL GROUP BY segment"""
 

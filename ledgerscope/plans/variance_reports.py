@@ -84,8 +84,8 @@ def cb_ratio_by_bu(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _NORM = (
-    "replace(replace(replace(trim(regexp_replace(lower({x}), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), "
-    "'enggr', 'engineering')"
+    "replace(trim(regexp_replace(replace(replace(trim(regexp_replace(lower({x}), '\\s+', ' ', 'g')), ' and ', ' & '), "
+    "'.', ''), ' +', ' ', 'g')), 'enggr', 'engineering')"
 )
 
 
