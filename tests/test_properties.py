@@ -109,3 +109,64 @@ def test_change_series_matches_brute_force(spark, members, fill, min_periods):
     for k, (a, p, c) in want.items():
         ga, gp, gc = got[k]
         assert (ga, gp) == (a, p) and abs(gc - c) <= 1e-9 * max(1.0, abs(c))
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december"]
+
+
+def _add_months(d, n):
+    m = d.year * 12 + d.month - 1 + n
+    return dt.date(m // 12, m % 12 + 1, 1)
+
+
+def _span(start, months):
+    return start, _add_months(start, months) - dt.timedelta(days=1)
+
+
+@st.composite
+def labelled_period(draw):
+    """(label text, as_of, expected start and end or None)."""
+    year = draw(st.integers(min_value=2001, max_value=2098))
+    q = draw(st.integers(min_value=1, max_value=4))
+    mi = draw(st.integers(min_value=0, max_value=11))
+    as_of = draw(st.dates(min_value=dt.date(2001, 1, 1), max_value=dt.date(2098, 12, 31)))
+    name = draw(st.sampled_from([MONTHS[mi], MONTHS[mi][:3]]))
+    fy_start = dt.date(year - 1, 4, 1)
+    this_m, this_q = as_of.replace(day=1), dt.date(as_of.year, 3 * ((as_of.month - 1) // 3) + 1, 1)
+    mj = draw(st.integers(min_value=mi, max_value=11))
+    kind = draw(st.sampled_from(range(16)))
+    cases = [
+        (f"FY{year % 100:02d} Q{q}", _span(_add_months(fy_start, 3 * (q - 1)), 3)),
+        (f"fy {year} q{q}", _span(_add_months(fy_start, 3 * (q - 1)), 3)),
+        (f"financial year {year} qtr {q}", _span(_add_months(fy_start, 3 * (q - 1)), 3)),
+        (f"{year} Q{q}", _span(dt.date(year, 3 * q - 2, 1), 3)),
+        (f"Q{q} {year}", _span(dt.date(year, 3 * q - 2, 1), 3)),
+        (f"{name} {year}", _span(dt.date(year, mi + 1, 1), 1)),
+        (f"{year} {name}", _span(dt.date(year, mi + 1, 1), 1)),
+        (f"{name} {year % 100:02d}", _span(dt.date(2000 + year % 100, mi + 1, 1), 1)),
+        (f"{MONTHS[mi]} to {MONTHS[mj]} {year}", _span(dt.date(year, mi + 1, 1), mj - mi + 1)),
+        (f"{year}", _span(dt.date(year, 1, 1), 12)),
+        ("last month", _span(_add_months(this_m, -1), 1)),
+        ("next month", _span(_add_months(this_m, 1), 1)),
+        ("quarter before last", _span(_add_months(this_q, -6), 3)),
+        ("last quarter", _span(_add_months(this_q, -3), 3)),
+        ("last year", _span(dt.date(as_of.year - 1, 1, 1), 12)),
+        ("last 12 months", _span(_add_months(this_m, -12), 12)),
+    ]
+    text, span = cases[kind]
+    text = draw(st.sampled_from([text, text.upper(), text.title()]))
+    pad = draw(st.sampled_from(["", " ", "  "]))
+    text = pad + text.replace(" ", draw(st.sampled_from([" ", "  "]))) + pad
+    return text, as_of, span
+
+
+@SETTINGS
+@given(st.lists(labelled_period(), min_size=1, max_size=40))
+def test_resolve_periods_matches_calendar_rules(spark, cases):
+    from ledgerscope.operators.periods import resolve_periods
+
+    df = spark.createDataFrame([(i, t, a) for i, (t, a, _) in enumerate(cases)], "request_id bigint, label string, as_of date")
+    got = {r.request_id: (r.start, r.end) for r in resolve_periods(df).collect()}
+    for i, (text, _, span) in enumerate(cases):
+        assert got[i] == span, text
