@@ -114,6 +114,7 @@ def start_ledger_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_file_age: str = "3650d",
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start ingesting extract files from `landing_dir` into `table_dir`.
 
@@ -121,12 +122,15 @@ def start_ledger_stream(
     otherwise it polls every `processing_time` (default 1 minute). Restarting
     with the same `checkpoint_dir` resumes after the last committed file.
     Sub-folders are searched; files older than `max_file_age` relative to
-    the newest file seen are ignored.
+    the newest file seen are ignored. `max_files_per_trigger` whole files
+    make one micro-batch (1 by default); more files per batch raise
+    throughput without changing the loaded rows, since equal rows count once
+    whichever copy is kept.
     """
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", max_file_age)

@@ -111,3 +111,11 @@ def test_totals_stream_counts_late_postings_once(spark):
         MT.start_monthly_totals(spark, landing, spark.createDataFrame([], SCHEMA).schema, totals, ckpt).awaitTermination()
     got = {(r.bu, r.month): (r.amount, r.postings) for r in MT.read_totals(spark, totals).collect()}
     assert got == {("BU1", dt.date(2024, 1, 1)): (Decimal("16.00"), 3), ("BU1", dt.date(2024, 2, 1)): (None, 1)}
+
+
+def test_extract_stream_many_files_per_batch(spark):
+    run = tempfile.mkdtemp(prefix="ledger-stream-test-")
+    landing, table, ckpt = (os.path.join(run, x) for x in ("landing", "table", "ckpt"))
+    _land(landing, FILES)
+    LS.start_ledger_stream(spark, landing, table, ckpt, max_files_per_trigger=2).awaitTermination()
+    assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
