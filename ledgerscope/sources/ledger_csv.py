@@ -78,7 +78,8 @@ def scan_extract_lines(lines: DataFrame) -> DataFrame:
     """Parse every non-empty data line into typed ledger columns.
 
     One row per line other than line 1 of its file. Columns: the origin
-    (file_name, line_no, loaded_at), `raw_month` (the month field as written),
+    (file_name, line_no, loaded_at), `raw_month` (the month field's text, null
+    when absent or a missing-value token),
     `well_formed` (the field count equals the header's), and the fourteen
     ledger columns, amounts as exact decimal(28,10). Missing-value tokens are
     null in every column; other text keeps its exact spelling.
@@ -109,7 +110,7 @@ def scan_extract_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "loaded_at",
-        field("month").alias("raw_month"),
+        value("month").alias("raw_month"),
         well_formed.alias("well_formed"),
         *typed,
     )

@@ -69,7 +69,7 @@ def brute_force(lines: pd.DataFrame, scanned: list | None = None):
             row["month"] = py_date(val["month"])
             row["amount_usd"] = py_amount(val["amount_usd"])
             row["amount_inr"] = py_amount(val["amount_inr"])
-            parsed.append((r.loaded_at, name, r.line_no, len(fields) == len(header), raw["month"], row))
+            parsed.append((r.loaded_at, name, r.line_no, len(fields) == len(header), val["month"], row))
             if scanned is not None:
                 scanned.append((name, r.line_no) + tuple(row[c] for _, c, _ in EXTRACT_COLUMNS))
     parsed.sort(key=lambda p: (p[0], p[1], p[2]))
@@ -77,11 +77,11 @@ def brute_force(lines: pd.DataFrame, scanned: list | None = None):
     for loaded_at, name, line_no, ok, raw_month, row in parsed:
         key = tuple(row[c] for _, c, _ in EXTRACT_COLUMNS)
         if not ok:
-            rejects[(name, line_no)] = "malformed"
+            rejects[(name, line_no)] = ("malformed", raw_month)
         elif row["month"] is None:
-            rejects[(name, line_no)] = "bad_month"
+            rejects[(name, line_no)] = ("bad_month", raw_month)
         elif key in seen:
-            rejects[(name, line_no)] = "duplicate"
+            rejects[(name, line_no)] = ("duplicate", raw_month)
         else:
             seen.add(key)
             out = dict(row)
@@ -119,7 +119,7 @@ def test_load_matches_brute_force(spark, data_root, which):
     kept, rejects = brute_force(lines.toPandas())
     got = [tuple(r) for r in ledger_csv.load_ledger(lines).collect()]
     assert Counter(map(_norm, got)) == Counter(map(_norm, kept))
-    got_rejects = {(r.file_name, r.line_no): r.reason for r in ledger_csv.ledger_rejects(lines).collect()}
+    got_rejects = {(r.file_name, r.line_no): (r.reason, r.raw_month) for r in ledger_csv.ledger_rejects(lines).collect()}
     assert got_rejects == rejects
 
 
