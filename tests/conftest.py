@@ -54,9 +54,8 @@ def spark(scratch):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    if not session.sparkContext.getCheckpointDir():
+        # Only where the cluster names no shared checkpoint folder.
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
