@@ -50,9 +50,10 @@ def write_clean_postings(spark: SparkSession, base_dir: str, table: str, path: s
     Reports read it when `common.CLEAN_LEDGER_TABLE_CONF` names it: they skip
     the deduplication shuffle, and the catalog prunes month partitions for
     their period filters. Rows are clustered by month before the write so
-    each month folder gets few files.
+    each month folder gets few files. Only rows whose posting_id repeats take
+    the whole-row deduplication shuffle (`clean_postings_by_key`).
     """
-    clean = C.clean_postings(postings(spark, base_dir))
+    clean = C.clean_postings_by_key(postings(spark, base_dir))
     writer = clean.repartition("month").write.mode("overwrite").format("parquet").partitionBy("month")
     if path is not None:
         writer = writer.option("path", path)
