@@ -239,3 +239,28 @@ def approx_margin_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
             F.col("_q")[2].alias("p90"),
         )
     )
+
+
+def unit_margin_trend(ledger: DataFrame, dimension: str = "du") -> DataFrame:
+    """Contribution margin of every unit per fiscal quarter, with the change
+    in percentage points against the unit's previous quarter with revenue.
+
+    One aggregate per (unit, quarter), then a window per unit over its
+    quarters (one row per quarter, so a unit never gathers postings).
+    Columns: member, fiscal_year, fiscal_quarter, revenue, cost, cm_pct,
+    prev_cm_pct (null for the unit's first quarter), change_pts.
+    """
+    if dimension not in ("du", "bu"):
+        raise ValueError(f"dimension must be 'du' or 'bu', got {dimension!r}")
+    keyed = ledger.withColumn("_q", F.trunc("month", "quarter"))
+    totals = margin_totals(keyed, [F.col(dimension).alias("member"), "_q"])
+    previous = F.lag("cm_pct").over(Window.partitionBy("member").orderBy("_q"))
+    return totals.select(
+        "member",
+        fiscal_year("_q").alias("fiscal_year"),
+        fiscal_quarter("_q").alias("fiscal_quarter"),
+        "revenue",
+        "cost",
+        "cm_pct",
+        previous.alias("prev_cm_pct"),
+    ).withColumn("change_pts", F.col("cm_pct") - F.col("prev_cm_pct"))

@@ -91,6 +91,12 @@ def margin_report_inr(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def du_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contribution margin of every delivery unit per fiscal quarter, with the
+    change in points against its previous quarter."""
+    return M.unit_margin_trend(ledger(spark, base_dir), "du")
+
+
 def formatted_margin_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The FY2025 above-30% report in its display layout: S.No,
     FinalCustomerName, Revenue, Cost and CM (%) as text, plus CM_Value."""
@@ -203,3 +209,17 @@ t AS (
 SELECT dimension, member, revenue, cost,
        CAST(revenue - cost AS DOUBLE) / ABS(CAST(revenue AS DOUBLE)) * 100 AS cm_pct
 FROM t WHERE revenue <> 0"""
+
+DU_MARGIN_TREND_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+t AS (
+  SELECT du AS member, CAST(date_trunc('quarter', month) AS DATE) AS q,
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {REVENUE_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS revenue,
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {MARGIN_COST_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS cost
+  FROM L WHERE du IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, CAST(revenue - cost AS DOUBLE) / ABS(CAST(revenue AS DOUBLE)) * 100 AS cm_pct FROM t WHERE revenue <> 0),
+w AS (SELECT *, LAG(cm_pct) OVER (PARTITION BY member ORDER BY q) AS prev_cm_pct FROM m)
+SELECT member, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year,
+       CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
+       revenue, cost, cm_pct, prev_cm_pct, cm_pct - prev_cm_pct AS change_pts
+FROM w"""

@@ -38,6 +38,7 @@ CASES = [
     (MR.customers_below_target, MR.CUSTOMERS_BELOW_TARGET_SQL),
     (MR.unit_margin, MR.UNIT_MARGIN_SQL),
     (MR.margin_report_inr, MR.CUSTOMER_MARGIN_ABOVE_30_INR_SQL),
+    (MR.du_margin_trend, MR.DU_MARGIN_TREND_SQL),
     (TR.revenue_trend_inr, TR.REVENUE_TREND_INR_SQL),
     (VR.cost_drivers_all_quarters, VR.COST_DRIVERS_ALL_QUARTERS_SQL),
     (PR.resolve_periods, PR.RESOLVE_PERIODS_SQL),
