@@ -235,3 +235,27 @@ def cb_ratio_by_bu(ledger: DataFrame) -> DataFrame:
     rows = _ratio_rows(ledger).filter(F.col("bu").isNotNull())
     totals = rows.groupBy("bu", F.trunc("month", "month").alias("month")).agg(*_ratio_aggs())
     return totals.withColumn("cb_pct", share_pct("cb_cost", "revenue"))
+
+
+def cb_share_trend(ledger: DataFrame) -> DataFrame:
+    """C&B cost as a percent of revenue per business unit and fiscal quarter,
+    with the change in percentage points against the unit's previous quarter
+    with revenue or C&B rows.
+
+    One aggregate per (bu, quarter), then a window per business unit over its
+    quarters. Columns: bu, fiscal_year, fiscal_quarter, revenue, cb_cost,
+    cb_pct, prev_cb_pct (null for the first quarter), change_pts.
+    """
+    rows = _ratio_rows(ledger).filter(F.col("bu").isNotNull())
+    totals = rows.groupBy("bu", F.trunc("month", "quarter").alias("_q")).agg(*_ratio_aggs())
+    shares = totals.withColumn("cb_pct", share_pct("cb_cost", "revenue"))
+    previous = F.lag("cb_pct").over(Window.partitionBy("bu").orderBy("_q"))
+    return shares.select(
+        "bu",
+        fiscal_year("_q").alias("fiscal_year"),
+        fiscal_quarter("_q").alias("fiscal_quarter"),
+        "revenue",
+        "cb_cost",
+        "cb_pct",
+        previous.alias("prev_cb_pct"),
+    ).withColumn("change_pts", F.col("cb_pct") - F.col("prev_cb_pct"))

@@ -78,6 +78,11 @@ def cb_revenue_ratio_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.cb_revenue_ratio(ledger(spark, base_dir))
 
 
+def cb_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-on-quarter change of the C&B share of revenue per business unit."""
+    return V.cb_share_trend(ledger(spark, base_dir))
+
+
 def cb_ratio_by_bu(spark: SparkSession, base_dir: str) -> DataFrame:
     """C&B share of revenue per business unit and month."""
     return V.cb_ratio_by_bu(ledger(spark, base_dir))
@@ -216,3 +221,17 @@ t AS (
 SELECT bu, month, revenue, cb_cost,
        CASE WHEN revenue = 0 THEN 0.0 ELSE CAST(cb_cost AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS cb_pct
 FROM t"""
+
+CB_SHARE_TREND_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+t AS (
+  SELECT bu, CAST(date_trunc('quarter', month) AS DATE) AS q,
+    CAST(COALESCE(SUM(amount_usd) FILTER (WHERE account_group IN {REVENUE_SQL}), 0) AS DECIMAL(28,2)) AS revenue,
+    CAST(COALESCE(SUM(amount_usd) FILTER (WHERE line_item IN {CB_SQL}), 0) AS DECIMAL(28,2)) AS cb_cost
+  FROM L WHERE amount_usd IS NOT NULL AND bu IS NOT NULL AND (account_group IN {REVENUE_SQL} OR line_item IN {CB_SQL})
+  GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN revenue = 0 THEN 0.0 ELSE CAST(cb_cost AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS cb_pct FROM t),
+w AS (SELECT *, LAG(cb_pct) OVER (PARTITION BY bu ORDER BY q) AS prev_cb_pct FROM s)
+SELECT bu, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
+       revenue, cb_cost, cb_pct, prev_cb_pct, cb_pct - prev_cb_pct AS change_pts
+FROM w"""
