@@ -14,7 +14,7 @@ split by the skew-join handling otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.dates import parse_day_first_date
@@ -179,22 +179,44 @@ def ledger_rejects(lines: DataFrame, broadcast_limit: int = 5_000_000) -> DataFr
     return joined.select(*ORIGIN_COLUMNS, reason.alias("reason"), "raw_month").filter(F.col("reason").isNotNull())
 
 
-def extract_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV extract files into the line table.
+def number_file_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of each file from a split text scan.
 
-    Each file is read whole so that its lines keep their numbers; loaded_at is
-    the file's modification time. Extract files are bounded in size by the
-    system that writes them; each is one task.
+    `raw` holds one row per line with `line`, `file_name`, `loaded_at` and
+    `_block` (the start offset of the file split the line was read from), in
+    read order. A split's lines are contiguous in its task, so a line's
+    number is the count of lines in earlier splits of its file plus its
+    position in its own split. Only one row per split (file size over split
+    size) is aggregated and joined back, so files are read in parallel and no
+    file is held whole by one task or one row.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    ided = raw.withColumn("_mid", F.monotonically_increasing_id())
+    blocks = ided.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", "_m0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = ided.join(offsets, ["file_name", "_block"])
+    line_no = (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "line", "loaded_at")
+
+
+def text_lines(df: DataFrame) -> DataFrame:
+    """Lines of a text scan with their file, split start and file time."""
+    return df.select(
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        F.col("value"),
     )
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select(
-        "file_name", "loaded_at", F.posexplode(lines).alias("_idx", "line")
-    ).select("file_name", (F.col("_idx") + 1).cast("bigint").alias("line_no"), "line", "loaded_at")
+
+
+def extract_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV extract files into the line table.
+
+    Files are read as split text, so a large extract is read by many tasks;
+    lines are numbered per file by `number_file_lines`. loaded_at is the
+    file's modification time.
+    """
+    return number_file_lines(text_lines(spark.read.text(path)))
 
 
 def load_ledger_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Continuous ingestion of CSV ledger extracts into the clean ledger table.
 
-Extract files land in a folder. The stream reads them whole, oldest
-modification time first, one file per micro-batch (so a file is processed
-only as a whole, in arrival order). Each batch is parsed and typed exactly as
-the batch load, deduplicated within itself, then anti-joined against every
-row loaded by earlier batches, and appended.
+Extract files land in a folder. The stream takes them oldest modification
+time first, one file per micro-batch by default (so a file is processed only
+as a whole, in arrival order). A batch's files are read as split text and
+their lines numbered per file, so a large file is read by many tasks. Each
+batch is parsed and typed exactly as the batch load, deduplicated within
+itself, then anti-joined against every row loaded by earlier batches, and
+appended.
 
 Exactly-once: the streaming checkpoint records which files belong to which
 batch id, and a batch writes only to its own folder `batch_id=<id>` of the
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
-from ledgerscope.sources.ledger_csv import round_amounts, scan_extract_lines
+from ledgerscope.sources.ledger_csv import number_file_lines, round_amounts, scan_extract_lines, text_lines
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 
@@ -43,14 +45,6 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def files_to_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows (value, file_path, modification time) to the line table."""
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select(
-        "file_name", "loaded_at", F.posexplode(lines).alias("_idx", "line")
-    ).select("file_name", (F.col("_idx") + 1).cast("bigint").alias("line_no"), "line", "loaded_at")
-
-
 def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """All rows loaded so far, with batch_id and exact amounts; None if empty."""
     try:
@@ -68,10 +62,13 @@ def read_clean_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_batch(batch: DataFrame, batch_id: int, table_dir: str, broadcast_limit: int = 2_000_000) -> None:
-    """Parse, deduplicate and append one micro-batch of whole extract files."""
+    """Parse, deduplicate and append one micro-batch of extract files.
+
+    `batch` holds the text lines of whole files as given by `text_lines`.
+    """
     spark = batch.sparkSession
     parsed = (
-        scan_extract_lines(files_to_lines(batch))
+        scan_extract_lines(number_file_lines(batch))
         .filter(F.col("well_formed") & F.col("month").isNotNull())
         .select(*LEDGER_COLUMNS)
         .dropDuplicates()
@@ -127,19 +124,13 @@ def start_ledger_stream(
     throughput without changing the loaded rows, since equal rows count once
     whichever copy is kept.
     """
-    files = (
+    files = text_lines(
         spark.readStream.format("text")
-        .option("wholetext", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", max_file_age)
         .load(landing_dir)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        )
     )
     writer = files.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, table_dir)).option(
         "checkpointLocation", checkpoint_dir

@@ -186,3 +186,26 @@ def test_files_round_trip(spark, scratch, sf_small):
     from_files = sorted(map(tuple, ledger_csv.load_ledger_files(spark, folder).collect()))
     from_table = sorted(map(tuple, ledger_csv.load_ledger(lines.filter(lines.file_name == one)).collect()))
     assert from_files == from_table
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    # Made-up extract with enough lines to span many small file splits.
+    folder = os.path.join(scratch, "split-files")
+    os.makedirs(folder, exist_ok=True)
+    header = "Month,FinalCustomerName,PVDU,Exec DG,Segment,Type,Group1,Group Description,Amount in USD,Amount in INR,wbs id,Pulse Project ID,Contract ID,sales Region"
+    body = [f"01-0{1 + i % 9}-2024,Cust {i},DU1,BU1,Retail,Cost,OWN OVERHEADS,Travel,{i}.25,{i},0{i},1,C1,EMEA" for i in range(400)]
+    lines = [header] + body + [""]
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        read = ledger_csv.extract_lines_from_files(spark, folder)
+        rows = read.collect()
+        assert read.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in ("a.csv", "b.csv"):
+        got = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith(name))
+        assert got == list(enumerate(lines, start=1))

@@ -8,9 +8,8 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
-from ledgerscope.sources.ledger_csv import load_ledger
+from ledgerscope.sources.ledger_csv import load_ledger, text_lines
 from ledgerscope.streaming import ledger_stream as LS
 from ledgerscope.streaming import monthly_totals as MT
 
@@ -69,11 +68,7 @@ def test_extract_stream_with_restart_and_replay(spark):
     assert batches == [0, 2]  # the re-delivery (batch 1) added nothing
     # Replaying the last batch (as after a failure before its commit) rewrites
     # its own folder and adds nothing twice.
-    third = spark.read.text(os.path.join(landing, "c.csv"), wholetext=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-    )
+    third = text_lines(spark.read.text(os.path.join(landing, "c.csv")))
     LS.load_batch(third, 2, table)
     assert _rows(LS.read_clean_ledger(spark, table)) == expected
 
