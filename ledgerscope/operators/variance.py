@@ -259,3 +259,31 @@ def cb_share_trend(ledger: DataFrame) -> DataFrame:
         "cb_pct",
         previous.alias("prev_cb_pct"),
     ).withColumn("change_pts", F.col("cb_pct") - F.col("prev_cb_pct"))
+
+
+def segment_cost_share(ledger: DataFrame) -> DataFrame:
+    """Each normalised segment's share of total cost per fiscal quarter.
+
+    Cost rows are those typed 'Cost' with an amount; the quarter's total
+    includes rows without a segment. One aggregate per (quarter, segment),
+    then a window per quarter over its few segment rows gives the total.
+    Columns: segment, fiscal_year, fiscal_quarter, cost, total_cost,
+    share_pct (null when the quarter's total is 0).
+    """
+    rows = ledger.filter((F.col("entry_type") == COST_ENTRY_TYPE) & F.col("amount_usd").isNotNull())
+    per = rows.groupBy(F.trunc("month", "quarter").alias("_q"), normalize_segment("segment").alias("segment")).agg(
+        F.sum("amount_usd").cast(SUM_MONEY).alias("cost")
+    )
+    total = F.sum("cost").over(Window.partitionBy("_q")).cast(SUM_MONEY)
+    return (
+        per.withColumn("total_cost", total)
+        .filter(F.col("segment").isNotNull())
+        .select(
+            "segment",
+            fiscal_year("_q").alias("fiscal_year"),
+            fiscal_quarter("_q").alias("fiscal_quarter"),
+            "cost",
+            "total_cost",
+            variation_pct("cost", "total_cost").alias("share_pct"),
+        )
+    )

@@ -83,6 +83,11 @@ def cb_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.cb_share_trend(ledger(spark, base_dir))
 
 
+def segment_cost_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each normalised segment's share of total cost per fiscal quarter."""
+    return V.segment_cost_share(ledger(spark, base_dir))
+
+
 def cb_ratio_by_bu(spark: SparkSession, base_dir: str) -> DataFrame:
     """C&B share of revenue per business unit and month."""
     return V.cb_ratio_by_bu(ledger(spark, base_dir))
@@ -235,3 +240,13 @@ w AS (SELECT *, LAG(cb_pct) OVER (PARTITION BY bu ORDER BY q) AS prev_cb_pct FRO
 SELECT bu, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
        revenue, cb_cost, cb_pct, prev_cb_pct, cb_pct - prev_cb_pct AS change_pts
 FROM w"""
+
+SEGMENT_COST_SHARE_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+c AS (SELECT CAST(date_trunc('quarter', month) AS DATE) AS q, {_NORM.format(x="segment")} AS segment, amount_usd
+      FROM L WHERE entry_type = 'Cost' AND amount_usd IS NOT NULL),
+p AS (SELECT q, segment, CAST(SUM(amount_usd) AS DECIMAL(28,2)) AS cost FROM c GROUP BY 1, 2),
+t AS (SELECT *, CAST(SUM(cost) OVER (PARTITION BY q) AS DECIMAL(28,2)) AS total_cost FROM p)
+SELECT segment, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
+       cost, total_cost, CASE WHEN total_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(total_cost AS DOUBLE) * 100 END AS share_pct
+FROM t WHERE segment IS NOT NULL"""

@@ -42,6 +42,7 @@ CASES = [
     (TR.revenue_trend_inr, TR.REVENUE_TREND_INR_SQL),
     (VR.cost_drivers_all_quarters, VR.COST_DRIVERS_ALL_QUARTERS_SQL),
     (VR.cb_share_trend, VR.CB_SHARE_TREND_SQL),
+    (VR.segment_cost_share, VR.SEGMENT_COST_SHARE_SQL),
     (PR.resolve_periods, PR.RESOLVE_PERIODS_SQL),
     (PR.comparison_periods, PR.COMPARISON_PERIODS_SQL),
     (PR.period_label_text, PR.PERIOD_LABEL_TEXT_SQL),
