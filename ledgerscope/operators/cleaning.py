@@ -21,13 +21,14 @@ def clean_postings(postings: DataFrame) -> DataFrame:
     return postings.dropDuplicates().filter(F.col("month").isNotNull())
 
 
-def clean_postings_by_key(postings: DataFrame, key: str = "posting_id", broadcast_limit: int = 20_000_000) -> DataFrame:
+def clean_postings_by_key(postings: DataFrame, key: str = "posting_id", broadcast_limit: int = 10_000_000) -> DataFrame:
     """The clean ledger L, deduplicating only rows whose `key` repeats.
 
     Rows equal in every column share their key, so a row whose key occurs
     once is already distinct. The key column alone is counted first (a narrow
     scan and a shuffle of keys with counts, with map-side partial counts). If
-    at most `broadcast_limit` keys repeat, that key set is broadcast: rows of
+    at most `broadcast_limit` keys repeat (8 bytes each for a bigint key, about
+    80 MB at the default), that key set is broadcast: rows of
     repeated keys, usually a small share, take the whole-row deduplication
     shuffle and all other rows pass through unshuffled. With more repeated
     keys the plain whole-row deduplication is used. Rows with a null key

@@ -137,7 +137,7 @@ def load_ledger(lines: DataFrame) -> DataFrame:
     return round_amounts(rows.dropDuplicates().filter(F.col("month").isNotNull()))
 
 
-def ledger_rejects(lines: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+def ledger_rejects(lines: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
     """Extract lines the ledger load does not keep, with the reason.
 
     'malformed': field count differs from the header's; 'bad_month': no
@@ -149,8 +149,9 @@ def ledger_rejects(lines: DataFrame, broadcast_limit: int = 5_000_000) -> DataFr
     size of each group (map-side partial aggregation, so a very large group
     is not gathered into one task). Only groups with more than one line are
     joined back. That table is persisted and counted when the job is built:
-    up to `broadcast_limit` groups it is broadcast, so the lines are not
-    shuffled for the join; beyond, a shuffle join is used.
+    up to `broadcast_limit` groups (each a parsed row, a few hundred bytes;
+    the default keeps the broadcast near 150 MB) it is broadcast, so the
+    lines are not shuffled for the join; beyond, a shuffle join is used.
     """
     scanned = scan_extract_lines(lines).select(
         *ORIGIN_COLUMNS,

@@ -18,8 +18,8 @@ Deduplication against history does not shuffle the history. The table is
 partitioned by batch and month and stores a 64-bit hash of each row. A batch
 reads only the month partitions it touches (a list bounded by the calendar),
 and only their (month, row_hash) columns; a semi-join with the batch's keys
-(broadcast when the batch holds at most `broadcast_limit` rows, a shuffle
-join beyond) leaves the few history rows that may be equal, and only those
+(broadcast when the batch holds at most `broadcast_limit` rows, about 16
+bytes of key each, a shuffle join beyond) leaves the few history rows that may be equal, and only those
 are compared column by column. The exact (unrounded) amounts are stored
 beside the rounded ones because rows are compared before rounding.
 """
