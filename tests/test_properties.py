@@ -170,3 +170,24 @@ def test_resolve_periods_matches_calendar_rules(spark, cases):
     got = {r.request_id: (r.start, r.end) for r in resolve_periods(df).collect()}
     for i, (text, _, span) in enumerate(cases):
         assert got[i] == span, text
+
+
+edge_values = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False),
+    st.sampled_from([-100.0 + 15 * k for k in range(21)] + [-100.0000001, 199.9999999, 200.0000001]),
+)
+
+
+@SETTINGS
+@given(st.lists(edge_values, min_size=1, max_size=60))
+def test_histogram_bins_match_edges(spark, values):
+    from ledgerscope.operators.margin import margin_histogram
+
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "customer string, cm_pct double")
+    got = {r.bin: r.customers for r in margin_histogram(df).collect()}
+    want = {k: 0 for k in range(1, 21)}
+    for v in values:
+        c = min(max(v, -100.0), 200.0)
+        k = 20 if c == 200.0 else next(k for k in range(1, 21) if -100.0 + 15 * (k - 1) <= c < -100.0 + 15 * k)
+        want[k] += 1
+    assert got == want
