@@ -16,6 +16,7 @@ from ledgerscope.sources.tables import read_table, write_table
 
 
 def extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw extract lines as delivered: file, line number, text, arrival time."""
     return read_table(spark, base_dir, "ledger_files")
 
 
