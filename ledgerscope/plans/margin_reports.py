@@ -223,3 +223,22 @@ SELECT member, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year,
        CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
        revenue, cost, cm_pct, prev_cm_pct, cm_pct - prev_cm_pct AS change_pts
 FROM w"""
+
+# Exact-rank quantiles: the value of rank ceil(q * n) among a fiscal year's
+# customer margins. The approximate job equals it while n is well below its
+# accuracy (10,000); beyond, it stays within a rank error of n / 10,000.
+MARGIN_QUANTILES_EXACT_RANK_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+t AS (
+  SELECT CAST(year(month + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, customer,
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {REVENUE_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS revenue,
+    CAST(COALESCE(SUM(CASE WHEN account_group IN {MARGIN_COST_SQL} THEN amount_usd END), 0) AS DECIMAL(28,2)) AS cost
+  FROM L WHERE customer IS NOT NULL GROUP BY ALL),
+m AS (SELECT fiscal_year, CAST(revenue - cost AS DOUBLE) / ABS(CAST(revenue AS DOUBLE)) * 100 AS cm_pct FROM t WHERE revenue <> 0),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY fiscal_year ORDER BY cm_pct) AS k,
+             COUNT(*) OVER (PARTITION BY fiscal_year) AS n FROM m)
+SELECT fiscal_year, CAST(max(n) AS BIGINT) AS customers,
+       max(CASE WHEN k = greatest(ceil(0.1 * n), 1) THEN cm_pct END) AS p10,
+       max(CASE WHEN k = greatest(ceil(0.5 * n), 1) THEN cm_pct END) AS p50,
+       max(CASE WHEN k = greatest(ceil(0.9 * n), 1) THEN cm_pct END) AS p90
+FROM r GROUP BY fiscal_year"""

@@ -37,6 +37,7 @@ CASES = [
     (MR.customer_margin_quarterly, MR.CUSTOMER_MARGIN_QUARTERLY_SQL),
     (MR.customers_below_target, MR.CUSTOMERS_BELOW_TARGET_SQL),
     (MR.unit_margin, MR.UNIT_MARGIN_SQL),
+    (MR.approx_margin_quantiles, MR.MARGIN_QUANTILES_EXACT_RANK_SQL),
     (MR.margin_report_inr, MR.CUSTOMER_MARGIN_ABOVE_30_INR_SQL),
     (MR.du_margin_trend, MR.DU_MARGIN_TREND_SQL),
     (TR.revenue_trend_inr, TR.REVENUE_TREND_INR_SQL),
