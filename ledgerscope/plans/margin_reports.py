@@ -242,3 +242,8 @@ SELECT fiscal_year, CAST(max(n) AS BIGINT) AS customers,
        max(CASE WHEN k = greatest(ceil(0.5 * n), 1) THEN cm_pct END) AS p50,
        max(CASE WHEN k = greatest(ceil(0.9 * n), 1) THEN cm_pct END) AS p90
 FROM r GROUP BY fiscal_year"""
+
+# The display report read back: revenue exactly, CM as shown (2 places, half to even).
+DISPLAY_NUMBERS_READ_BACK_SQL = _margin_sql(_FY2025_SQL) + """
+SELECT customer, CAST(revenue AS DECIMAL(28,2)) AS revenue, round_even(cm_pct, 2) AS cm_pct
+FROM m WHERE cm_pct > 30"""
