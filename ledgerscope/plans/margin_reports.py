@@ -247,3 +247,13 @@ FROM r GROUP BY fiscal_year"""
 DISPLAY_NUMBERS_READ_BACK_SQL = _margin_sql(_FY2025_SQL) + """
 SELECT customer, CAST(revenue AS DECIMAL(28,2)) AS revenue, round_even(cm_pct, 2) AS cm_pct
 FROM m WHERE cm_pct > 30"""
+
+# The FY2025 above-30% report in display layout.
+MARGIN_REPORT_DISPLAY_SQL = _margin_sql(_FY2025_SQL) + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY cm_pct DESC, customer) AS INTEGER) AS "S.No",
+       customer AS "FinalCustomerName",
+       '$' || format('{:,.2f}', revenue) AS "Revenue",
+       '$' || format('{:,.2f}', cost) AS "Cost",
+       format('{:,.2f}', cm_pct) || '%' AS "CM (%)",
+       cm_pct AS "CM_Value"
+FROM m WHERE cm_pct > 30"""

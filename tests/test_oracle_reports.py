@@ -39,6 +39,7 @@ CASES = [
     (MR.unit_margin, MR.UNIT_MARGIN_SQL),
     (MR.approx_margin_quantiles, MR.MARGIN_QUANTILES_EXACT_RANK_SQL),
     (MR.display_number_parse, MR.DISPLAY_NUMBERS_READ_BACK_SQL),
+    (MR.formatted_margin_report, MR.MARGIN_REPORT_DISPLAY_SQL),
     (MR.margin_report_inr, MR.CUSTOMER_MARGIN_ABOVE_30_INR_SQL),
     (MR.du_margin_trend, MR.DU_MARGIN_TREND_SQL),
     (TR.revenue_trend_inr, TR.REVENUE_TREND_INR_SQL),
