@@ -150,3 +150,97 @@ SELECT bu, revenue,
        WHEN abs(revenue) >= 1000 THEN '$' || format('{{:,.2f}}', round_even(CAST(revenue AS DECIMAL(38,10)) / 1000, 2)) || 'K'
        ELSE '$' || format('{{:,.2f}}', revenue) END AS revenue_text
 FROM t"""
+
+
+# Extract parsing in SQL: fields by a comma-led pattern, quotes removed,
+# bound to columns by header name, tokens to null, plain decimals, the three
+# day-first date spellings with an optional time of day.
+_EXTRACT_HEADERS = [
+    ("Month", "month"), ("FinalCustomerName", "customer"), ("PVDU", "du"), ("Exec DG", "bu"),
+    ("Segment", "segment"), ("Type", "entry_type"), ("Group1", "account_group"),
+    ("Group Description", "line_item"), ("Amount in USD", "amount_usd"), ("Amount in INR", "amount_inr"),
+    ("wbs id", "wbs_id"), ("Pulse Project ID", "project_id"), ("Contract ID", "contract_id"),
+    ("sales Region", "sales_region"),
+]
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'NaN', 'nan', 'None')"
+_FIELDS = (
+    "list_transform(regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "lambda f: CASE WHEN regexp_matches(f, '^\".*\"$') THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)"
+)
+_TIME = "( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?)?$"
+
+
+def _date_sql(v: str) -> str:
+    dash = "^([0-9]{{1,2}})-([0-9]{{1,2}})-([0-9]{{4}})" + _TIME
+    slash = "^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})" + _TIME
+    iso = "^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})" + _TIME
+
+    def ymd(rx: str, y: int, m: int, d: int) -> str:
+        part = lambda i: f"lpad(regexp_extract({v}, '{rx}', {i}), 2, '0')"
+        return f"TRY_CAST(regexp_extract({v}, '{rx}', {y}) || '-' || {part(m)} || '-' || {part(d)} AS DATE)"
+
+    return (
+        f"CASE WHEN regexp_matches({v}, '{dash}') THEN {ymd(dash, 3, 2, 1)} "
+        f"WHEN regexp_matches({v}, '{slash}') THEN {ymd(slash, 3, 2, 1)} "
+        f"WHEN regexp_matches({v}, '{iso}') THEN {ymd(iso, 1, 2, 3)} END"
+    ).replace("{{", "{").replace("}}", "}")
+
+
+def _amount_sql(v: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({v}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+        f"THEN TRY_CAST({v} AS DECIMAL(28,10)) END"
+    )
+
+
+def _half_even_cents(x: str) -> str:
+    s = f"({x} * 100)"
+    return (
+        f"CAST(CASE WHEN {s} - floor({s}) > 0.5 THEN floor({s}) + 1 WHEN {s} - floor({s}) < 0.5 THEN floor({s}) "
+        f"WHEN floor({s}) % 2 = 0 THEN floor({s}) ELSE floor({s}) + 1 END / 100 AS DECIMAL(18,2))"
+    )
+
+
+def _scan_sql() -> str:
+    cols = []
+    for header, col in _EXTRACT_HEADERS:
+        raw = f"CASE WHEN h.names IS NOT NULL AND list_position(h.names, '{header}') > 0 THEN d.fields[list_position(h.names, '{header}')] END"
+        val = f"CASE WHEN ({raw}) IN {_TOKENS} THEN NULL ELSE ({raw}) END"
+        if col == "month":
+            cols.append(f"{_date_sql('(' + val + ')')} AS month")
+            cols.append(f"({val}) AS raw_month")
+        elif col.startswith("amount"):
+            cols.append(f"{_amount_sql('(' + val + ')')} AS {col}")
+        else:
+            cols.append(f"({val}) AS {col}")
+    return f"""
+h AS (SELECT file_name, list_transform({_FIELDS.format(x="line")}, lambda x: trim(x)) AS names
+      FROM ledger_files WHERE line_no = 1),
+d AS (SELECT file_name, line_no, loaded_at, {_FIELDS.format(x="line")} AS fields
+      FROM ledger_files WHERE line_no > 1 AND line <> ''),
+s AS (SELECT d.file_name, d.line_no, d.loaded_at, coalesce(len(d.fields) = len(h.names), false) AS well_formed,
+             {", ".join(cols)}
+      FROM d LEFT JOIN h USING (file_name))"""
+
+
+_LEDGER_COLS = ", ".join(c for _, c in _EXTRACT_HEADERS)
+
+CSV_SCAN_SQL = f"""
+WITH {_scan_sql()}
+SELECT file_name, line_no, {_LEDGER_COLS} FROM s"""
+
+LEDGER_LOAD_SQL = f"""
+WITH {_scan_sql()},
+k AS (SELECT DISTINCT {_LEDGER_COLS} FROM s WHERE well_formed AND month IS NOT NULL)
+SELECT month, customer, du, bu, segment, entry_type, account_group, line_item,
+       {_half_even_cents("amount_usd")} AS amount_usd, {_half_even_cents("amount_inr")} AS amount_inr,
+       wbs_id, project_id, contract_id, sales_region
+FROM k"""
+
+LEDGER_REJECTS_SQL = f"""
+WITH {_scan_sql()},
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {_LEDGER_COLS} ORDER BY loaded_at, file_name, line_no) AS k
+      FROM s WHERE well_formed AND month IS NOT NULL)
+SELECT file_name, line_no, 'malformed' AS reason, raw_month FROM s WHERE NOT well_formed
+UNION ALL SELECT file_name, line_no, 'bad_month', raw_month FROM s WHERE well_formed AND month IS NULL
+UNION ALL SELECT file_name, line_no, 'duplicate', raw_month FROM r WHERE k > 1"""

@@ -18,6 +18,9 @@ from ledgerscope.plans import variance_reports as VR
 from oracle import assert_same
 
 CASES = [
+    (LJ.ledger_load, LJ.LEDGER_LOAD_SQL),
+    (LJ.csv_scan, LJ.CSV_SCAN_SQL),
+    (LJ.ledger_rejects, LJ.LEDGER_REJECTS_SQL),
     (LJ.clean_postings, LJ.CLEAN_POSTINGS_SQL),
     (LJ.duplicate_postings, LJ.DUPLICATE_POSTINGS_SQL),
     (LJ.date_extent, LJ.DATE_EXTENT_SQL),
