@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--mode", choices=["errorifexists", "overwrite", "append"], default="errorifexists")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,9 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"ledgerscope-{args.job}").getOrCreate()
     result = available[args.job](spark, args.base_dir)
     if args.format == "csv":
-        write_csv_report(result, args.output)
+        write_csv_report(result, args.output, mode=args.mode)
     else:
-        write_table(result, args.output)
+        write_table(result, args.output, mode=args.mode)
 
 
 if __name__ == "__main__":

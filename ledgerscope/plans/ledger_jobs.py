@@ -44,7 +44,9 @@ def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger(spark, base_dir)
 
 
-def write_clean_postings(spark: SparkSession, base_dir: str, table: str, path: str | None = None) -> DataFrame:
+def write_clean_postings(
+    spark: SparkSession, base_dir: str, table: str, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Write L from the posting table as a catalog table partitioned by month
     (stored at `path` when given) and return it.
 
@@ -52,10 +54,11 @@ def write_clean_postings(spark: SparkSession, base_dir: str, table: str, path: s
     the deduplication shuffle, and the catalog prunes month partitions for
     their period filters. Rows are clustered by month before the write so
     each month folder gets few files. Only rows whose posting_id repeats take
-    the whole-row deduplication shuffle (`clean_postings_by_key`).
+    the whole-row deduplication shuffle (`clean_postings_by_key`). By default
+    the write fails if the table exists; mode="overwrite" replaces it.
     """
     clean = C.clean_postings_by_key(postings(spark, base_dir))
-    writer = clean.repartition("month").write.mode("overwrite").format("parquet").partitionBy("month")
+    writer = clean.repartition("month").write.mode(mode).format("parquet").partitionBy("month")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

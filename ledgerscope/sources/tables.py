@@ -11,10 +11,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
 ) -> None:
     """Write a DataFrame as a Parquet table, optionally partitioned.
 
+    By default the write fails if `path` exists; pass mode="overwrite" to
+    replace it or "append" to add to it.
+
     Partitioning the clean ledger by month lets every period filter of the
     reports prune whole directories at the scan.
     """
@@ -24,17 +27,18 @@ def write_table(
     writer.parquet(path)
 
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv_report(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
     """Write a report as UTF-8 CSV with a header row and no index column.
 
     Reports are small aggregates, so by default they are written as one file;
     `single_file=False` keeps the DataFrame's own partitioning for large ones.
     Fields holding commas or quotes are quoted, with "" for a quote, and
-    leading or trailing spaces are kept (names differ by them).
+    leading or trailing spaces are kept (names differ by them). By default
+    the write fails if `path` exists.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
@@ -43,3 +47,37 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def _hadoop_fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a DataFrame to `path` exactly once across retries, deleting nothing.
+
+    A folder that holds a `_SUCCESS` marker was committed by an earlier
+    attempt and is left as it is. A folder left by an attempt that failed
+    before committing holds no data files and is appended to. A folder with
+    data files but no marker (a commit cut short) stops the write with an
+    error, for an operator to inspect.
+    """
+    spark = df.sparkSession
+    fs, hpath, jvm = _hadoop_fs(spark, path)
+    mode = "errorifexists"
+    if fs.exists(hpath):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")):
+            return
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next().getPath()
+            parts = f.toString()[len(hpath.toString()):].strip("/").split("/")
+            if not any(p.startswith(("_", ".")) for p in parts):
+                raise RuntimeError(f"{path} holds data from an interrupted write; inspect it before rerunning")
+        mode = "append"
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

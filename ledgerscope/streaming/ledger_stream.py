@@ -10,9 +10,9 @@ appended.
 
 Exactly-once: the streaming checkpoint records which files belong to which
 batch id, and a batch writes only to its own folder `batch_id=<id>` of the
-table, replacing what an interrupted attempt of the same batch left there.
-Deduplication looks only at smaller batch ids, so a replayed batch gives the
-same rows.
+table, once (`write_once`): a replayed batch whose folder was committed is
+skipped. Deduplication looks only at smaller batch ids, so a replayed batch
+gives the same rows.
 
 Deduplication against history does not shuffle the history. The table is
 partitioned by batch and month and stores a 64-bit hash of each row. A batch
@@ -34,6 +34,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
 from ledgerscope.sources.ledger_csv import number_file_lines, round_amounts, scan_extract_lines, text_lines
+from ledgerscope.sources.tables import write_once
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 
@@ -96,9 +97,11 @@ def load_batch(batch: DataFrame, batch_id: int, table_dir: str, broadcast_limit:
                 .drop("_row")
             )
         out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
-        out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]).write.mode("overwrite").partitionBy(
-            "month"
-        ).parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        write_once(
+            out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]),
+            f"{table_dir.rstrip('/')}/batch_id={batch_id}",
+            ["month"],
+        )
     finally:
         parsed.unpersist()
 

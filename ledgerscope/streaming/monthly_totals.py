@@ -13,8 +13,8 @@ watermark on posted_at: a key is remembered until the stream has moved
 of a short window.
 
 Each micro-batch emits the totals of the keys it changed (update mode). The
-sink appends them under `batch_id=<id>` (an interrupted batch is rewritten in
-place), and readers take each key's row from its latest batch.
+sink writes them once under `batch_id=<id>` (a replayed, already committed
+batch is skipped), and readers take each key's row from its latest batch.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import SUM_MONEY
+from ledgerscope.sources.tables import write_once
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -51,7 +52,7 @@ def monthly_totals(postings: DataFrame, dedup_delay: str = "2 days") -> DataFram
 
 
 def _write_changes(batch: DataFrame, batch_id: int, totals_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{totals_dir.rstrip('/')}/batch_id={batch_id}")
+    write_once(batch, f"{totals_dir.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:

@@ -114,3 +114,26 @@ def test_extract_stream_many_files_per_batch(spark):
     _land(landing, FILES)
     LS.start_ledger_stream(spark, landing, table, ckpt, max_files_per_trigger=2).awaitTermination()
     assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
+
+
+def test_write_once_never_deletes(spark):
+    import pytest
+
+    from ledgerscope.sources.tables import write_once
+
+    run = tempfile.mkdtemp(prefix="write-once-test-")
+    df = spark.range(5)
+    committed = os.path.join(run, "committed")
+    write_once(df, committed)
+    write_once(spark.range(100), committed)  # a replay of a committed write is skipped
+    assert spark.read.parquet(committed).count() == 5
+    unfinished = os.path.join(run, "unfinished")
+    os.makedirs(os.path.join(unfinished, "_temporary", "0"))  # an attempt that failed before committing
+    write_once(df, unfinished)
+    assert spark.read.parquet(unfinished).count() == 5
+    partial = os.path.join(run, "partial")
+    spark.range(3).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))  # a commit cut short
+    with pytest.raises(RuntimeError):
+        write_once(df, partial)
+    assert spark.read.parquet(partial).count() == 3
