@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import mixing, sharding
+from ledgerscope.llm import mixing, quality, sharding, toxicity
+from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
 
@@ -31,3 +32,25 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights 1, 2, 3 takes."""
     mixed = mixing.mix(read_table(spark, base_dir, "documents"))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four folds of the labels out of five."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    model = toxicity.fit_toxicity(toxicity_sample(docs, labels))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, into="score")
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    learnt = labels.filter(fold("doc_id", 5) != 0).select("doc_id", "toxic")
+    return labelled_sample(docs, learnt, toxicity.SAMPLE_ROWS)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learnt from three folds of the labels out of four."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    learnt = labels.filter(fold("doc_id", 4) != 2).select("doc_id", "quality")
+    model = quality.fit_quality(labelled_sample(docs, learnt, quality.SAMPLE_ROWS))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model, into="score")
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

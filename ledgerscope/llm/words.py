@@ -90,6 +90,7 @@ class Words:
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stems: np.ndarray
 
     def shingles(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of k words within a text, and first shingle of each text.
@@ -123,11 +124,14 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
-    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, stem_bytes: int = 0) -> Words:
+    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z.
+
+    With stem_bytes, each word is also hashed by its first so many bytes.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, np.zeros(0, np.uint64))
     inside = rule.is_word[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -141,7 +145,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(rule.values[data] * up[: len(data)], out=sums[1:])
     hashes = _mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    stems = hashes
+    if stem_bytes:
+        stems = _mixed((sums[np.minimum(ends, starts + stem_bytes)] - sums[starts]) * down[starts] + np.uint64(stem_bytes))
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, stems)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
