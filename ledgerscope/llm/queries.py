@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import mixing, quality, sharding, toxicity
+from ledgerscope.llm import decontamination, mixing, quality, sharding, toxicity
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -54,3 +54,16 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality.fit_quality(labelled_sample(docs, learnt, quality.SAMPLE_ROWS))
     scored = quality.score_quality(docs.select("doc_id", "text"), model, into="score")
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie inside passages of benchmark items."""
+    found = decontamination.contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -171,3 +171,14 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.nda
 def _place(j: int) -> np.uint64:
     """The odd factor of the word at place j of a shingle."""
     return np.uint64((0xD6E8FEB86659FD93 * (2 * j + 1) ^ (j << 17)) & 0xFFFFFFFFFFFFFFFF | 1)
+
+
+def run_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of exactly k words within a text, and the place of each run's first word."""
+    counts = np.maximum(np.diff(first) - k + 1, 0)
+    shift = first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]])
+    at = np.repeat(shift, counts) + np.arange(counts.sum())
+    runs = np.full(len(at), k, np.uint64)
+    for j in range(k):
+        runs += words[at + j] * _place(j)
+    return _mixed(runs), at
