@@ -6,10 +6,12 @@ returns one row per document (or vector, or page).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, mixing, quality, sharding, toxicity
+from ledgerscope.llm import decontamination, mixing, quality, sharding, tokens, toxicity
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -67,3 +69,10 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def token_files(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Places and checksums of the token ids of every document, read back from the written files."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = tokens.tokenized(read_table(spark, base_dir, "documents"), path, end_id=2)
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -32,10 +32,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values(is_word: np.ndarray) -> np.ndarray:
-    """A random-looking 64-bit value for each byte, one for both cases of A-Z, 0 outside words."""
+def _byte_values(is_word: np.ndarray, fold_case: bool) -> np.ndarray:
+    """A random-looking 64-bit value for each byte, with fold_case one for both cases of A-Z, 0 outside words."""
     codes = np.arange(256)
-    folded = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
+    folded = np.where(fold_case & (codes >= 65) & (codes <= 90), codes + 32, codes)
     return np.where(is_word, _mixed(folded.astype(np.uint64) + np.uint64(0x51A9)), np.uint64(0))
 
 
@@ -54,13 +54,15 @@ class WordRule:
     values: np.ndarray
 
     @staticmethod
-    def split_at(*separators: tuple[int, int]) -> WordRule:
+    def split_at(*separators: tuple[int, int], fold_case: bool = True) -> WordRule:
         is_word = _word_bytes(list(separators))
-        return WordRule(is_word, _byte_values(is_word))
+        return WordRule(is_word, _byte_values(is_word, fold_case))
 
 
 #: Runs of anything but ASCII white space.
 SPACED = WordRule.split_at((0x20, 0x20), (0x09, 0x0D))
+#: The same, telling upper from lower case.
+SPACED_EXACT = WordRule.split_at((0x20, 0x20), (0x09, 0x0D), fold_case=False)
 #: Runs of ASCII letters and digits and of all non-ASCII characters.
 ALPHANUMERIC = WordRule.split_at((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -125,7 +127,7 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, stem_bytes: int = 0) -> Words:
-    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z.
+    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z unless the rule tells them apart.
 
     With stem_bytes, each word is also hashed by its first so many bytes.
     """
