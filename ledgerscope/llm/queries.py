@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, mixing, quality, sharding, tokens, toxicity
+from ledgerscope.llm import decontamination, mixing, quality, secrets, sharding, tokens, toxicity
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -76,3 +76,18 @@ def token_files(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = tokens.tokenized(read_table(spark, base_dir, "documents"), path, end_id=2)
     return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document; n_live counts those that only one source has."""
+    found = secrets.secrets(read_table(spark, base_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    count = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda k: count(lambda s: s["kind"] == k).alias(f"n_{secrets.KINDS[k]}")
+    return found.select(
+        "doc_id",
+        *[of_kind(k) for k in range(3)],
+        F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_list(F.col("spans")).alias("spans"),
+        count(lambda s: s["owners"] == 1).alias("n_live"),
+    )
