@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, mixing, quality, secrets, sharding, tokens, toxicity
+from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, tokens, toxicity
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         secrets.span_list(F.col("spans")).alias("spans"),
         count(lambda s: s["owners"] == 1).alias("n_live"),
     )
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every web page, with word statistics from the documents' languages."""
+    model = language.fit_languages(read_table(spark, base_dir, "documents"))
+    return language.identify(read_table(spark, base_dir, "pages"), model)
