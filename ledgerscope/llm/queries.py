@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, tokens, toxicity
+from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, similarity, tokens, toxicity
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every web page, with word statistics from the documents' languages."""
     model = language.fit_languages(read_table(spark, base_dir, "documents"))
     return language.identify(read_table(spark, base_dir, "pages"), model)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their runs of four words."""
+    return similarity.similar_texts(read_table(spark, base_dir, "documents"), shingle_words=4, percent=85)
