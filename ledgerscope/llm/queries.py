@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, similarity, tokens, toxicity
+from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, similarity, tokens, toxicity, vectors
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their runs of four words."""
     return similarity.similar_texts(read_table(spark, base_dir, "documents"), shingle_words=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.similar_vectors(read_table(spark, base_dir, "embeddings"))
