@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.storage import written
+from ledgerscope.llm.storage import discard, written
+
+
+def joined(a: np.ndarray, b: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Labels after links between places a and b: for each place the smallest that it reaches.
+
+    label holds what earlier links gave; at first, every place is its own.
+    """
+    while True:
+        before = label.copy()
+        np.minimum.at(label, label[a], before[b])
+        np.minimum.at(label, label[b], before[a])
+        np.minimum.at(label, a, before[b])
+        np.minimum.at(label, b, before[a])
+        label = label[label]
+        if (label == before).all():
+            return label
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,7 +40,8 @@ def components(links: DataFrame) -> DataFrame:
         upper = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = upper.groupBy("a").agg(F.min("b").alias("m"))
         lower = upper.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = written(lower.union(least).distinct(), "links")
+        old, stars = stars, written(lower.union(least).distinct(), "links")
+        discard(old)
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select(F.col("b"), F.col("b")).distinct())

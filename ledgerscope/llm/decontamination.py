@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.bitmap import bitmap, maybe_in
-from ledgerscope.llm.storage import written
+from ledgerscope.llm.storage import discard, written
 from ledgerscope.llm.words import ALPHANUMERIC, blocks, find_words, run_hashes, text_buffers
 
 #: Words of a window, and words of the shingles that find candidates.
@@ -152,6 +152,7 @@ def contamination(
     anchors = written(rarest.join(index, "words").select("anchor.shingle", "anchor.offset", "words", "n", "item_ids"), "benchmark-anchors")
 
     found = written(_candidates(docs, doc_id, text, bitmap(anchors, "shingle"), sizes, window_words), "document-anchors")
+    discard(index, shingles)
     first = found.filter(F.size("places") > 0).dropDuplicates(["text_key"])
     places = first.select("text_key", "n_words", F.explode("places").alias("p")).select("text_key", "n_words", "p.*")
     start, length = F.col("at") - F.col("offset"), F.col("n")

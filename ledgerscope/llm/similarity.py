@@ -8,9 +8,10 @@ group. Groups that share a shingle are compared by size and by the place of
 the shingle; what is left is expanded to the groups' members, whose whole
 sets are compared.
 
-Large crowds of similar texts are linked without comparing all their pairs.
-First some pairs of each crowd are compared, then only pairs that these links
-have not yet put into one component. No component changes by that.
+A shingle that many sets share makes a crowd, such as a page copied with small
+changes. The sets of a crowd travel to one place, or in parts to several, and
+are compared there by matrix products; only enough links to hold each component
+together come back, never all pairs.
 
 Shingles are compared by hashes of 64 bits, and of 40 bits within two sets.
 """
@@ -20,19 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.bitmap import bitmap, maybe_in
-from ledgerscope.llm.components import components
-from ledgerscope.llm.storage import written
+from ledgerscope.llm.components import components, joined
+from ledgerscope.llm.storage import discard, written
 from ledgerscope.llm.words import SPACED, _mixed, blocks, find_words, text_buffers
 
 #: Cells of the table of shingle frequencies that every task holds.
-CELL_BITS, SLICE_BITS = 21, 17
-#: Times that some pairs of each crowd are compared before all that is left.
-ROUNDS = 2
+CELL_BITS, SLICE_BITS = 23, 19
+#: A shingle with more sets makes a crowd; a crowd is compared in parts of about so many sets.
+CROWD, PART = 32, 2048
 
 
 def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -58,7 +60,7 @@ def frequencies(docs: DataFrame, text: str, k: int) -> np.ndarray:
     """How frequent the shingles of each cell are: 0 for ordinary cells, then by powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
+        total = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
             for own in _sets(batch.column(0), k):
                 np.add.at(total, _cells(own), 1)
@@ -74,11 +76,12 @@ def frequencies(docs: DataFrame, text: str, k: int) -> np.ndarray:
 
     schema = "slice long, counts binary"
     slices = docs.select(text).mapInArrow(count, schema).repartition(1 << (CELL_BITS - SLICE_BITS), "slice").mapInArrow(add, schema)
-    total = np.zeros((1 << (CELL_BITS - SLICE_BITS), 1 << SLICE_BITS), np.int64)
+    total = np.zeros((1 << (CELL_BITS - SLICE_BITS), 1 << SLICE_BITS), np.float32)
     for row in slices.toLocalIterator():
         total[row["slice"]] = np.frombuffer(bytes(row["counts"]), "<i8")
-    ordinary = 2 * total.mean() + 8
-    return np.maximum(np.floor(np.log2(np.maximum(total.ravel(), 1) / ordinary)) + 1, 0).astype(np.uint8)
+    mean = float(total.mean(dtype=np.float64))
+    ordinary = mean + 4 * mean**0.5 + 8
+    return np.maximum(np.floor(np.log2(np.maximum(total.ravel(), 1) / np.float32(ordinary))) + 1, 0).astype(np.uint8)
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, k: int, percent: int) -> DataFrame:
@@ -125,50 +128,79 @@ def _shared_shingles(groups: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("shingle").mapInArrow(run, "shingle long, group_key long, n long, at long")
 
 
-def _pairs(lists: DataFrame, labels: DataFrame | None, percent: int, seed: int | None) -> DataFrame:
-    """Pairs (a, b) of sets that share a shingle but no component.
-
-    With a seed, each set is paired with its neighbours in a random order of
-    the list of a shingle; without, with all sets that size and place allow.
-    """
-    rows = lists.select("shingle", "set_key", "n", "at")
-    if labels is None:
-        rows = rows.withColumn("component", F.col("set_key"))
-    else:
-        rows = rows.join(labels, F.col("set_key") == F.col("node"), "left").select("shingle", "set_key", "n", "at", F.coalesce("component", "set_key").alias("component"))
+def _pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a shingle and that size and place allow to be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns(batches)
         if not columns:
             return
-        shingle, key, n, at, component = columns
-        if seed is None:
-            order = np.lexsort((key, n, shingle))
-        else:
-            mixed = _mixed(key.view(np.uint64) ^ (shingle.view(np.uint64) & np.uint64(3)) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(seed))
-            order = np.lexsort((mixed, np.floor(np.log(n) / -np.log(percent / 100 - 1e-9)), shingle))
-        shingle, key, n, at, component = (c[order] for c in (shingle, key, n, at, component))
+        order = np.lexsort((columns[1], columns[2], columns[0]))
+        shingle, key, n, at = (c[order] for c in columns)
         left, gap, found = np.arange(len(shingle)), 1, []
         while len(left):
             left = left[left + gap < len(shingle)]
+            left = left[(shingle[left] == shingle[left + gap]) & (100 * n[left] >= percent * n[left + gap])]
             right = left + gap
-            near = (shingle[left] == shingle[right]) & ((seed is not None) | (100 * n[left] >= percent * n[right]))
-            left, right = left[near], right[near]
-            # The pair's first common shingle is here or before; after it, the shorter rest bounds what they share.
+            # If this is the pair's first common shingle, the shorter rest bounds what they share.
             rest = 1 + np.minimum(n[left] - at[left] - 1, n[right] - at[right] - 1)
-            good = (component[left] != component[right]) & ((100 + percent) * rest >= percent * (n[left] + n[right]))
-            if seed is not None:
-                good = (component[left] != component[right]) & (100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right]))
+            good = (key[left] != key[right]) & ((100 + percent) * rest >= percent * (n[left] + n[right]))
             found.append(np.stack([key[left[good]], key[right[good]]], 1))
-            if seed is not None:
-                break
             gap += 1
-            if gap % 64 == 0:
-                found = [np.unique(np.sort(np.concatenate(found), 1), axis=0)]
         pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return rows.repartition("shingle").mapInArrow(run, "a long, b long").distinct()
+    return lists.select("shingle", "set_key", "n", "at").repartition("shingle").mapInArrow(run, "a long, b long").distinct()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    raw = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    out = np.zeros((len(raw), 8), np.uint8)
+    out[:, 3:] = raw
+    return out.view(np.uint64).ravel()
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    places = [[np.searchsorted(common, own[np.isin(own, common, assume_unique=True)]) for own in side] for side in (left, right)]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(common), 2048):
+        sides = []
+        for side in places:
+            rows = np.zeros((len(side), 2048), np.float32)
+            for k, own in enumerate(side):
+                rows[k, own[np.searchsorted(own, low) : np.searchsorted(own, low + 2048)] - low] = 1
+            sides.append(rows)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _crowd_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets of each crowd.
+
+    crowds: shingle, set_key and parts, the number of parts of the crowd.
+    """
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts"))
+    rows = crowds.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    rows = rows.select("shingle", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "set_key").join(sets, "set_key")
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, parts = rows["set_key"].to_numpy(), rows["part"].to_numpy()
+        own = [_unpacked(s) for s in rows["shingles"]]
+        n = np.array([len(s) for s in own])
+        left, right = np.flatnonzero(parts == rows["i"].iloc[0]), np.flatnonzero(parts == rows["j"].iloc[0])
+        label = np.arange(len(keys))
+        for at in range(0, len(left), 512):
+            some = left[at : at + 512]
+            if len(right):
+                both = _overlaps([own[k] for k in some], [own[k] for k in right])
+                a, b = np.nonzero(100 * both >= percent * (n[some][:, None] + n[right][None, :] - both))
+                label = joined(some[a], right[b], label)
+        linked = label != np.arange(len(keys))
+        return pd.DataFrame({"a": keys[linked], "b": keys[label[linked]]})
+
+    return rows.groupBy("shingle", "i", "j").applyInPandas(run, "a long, b long")
 
 
 def _whole_sets(docs: DataFrame, text: str, k: int, wanted: DataFrame) -> DataFrame:
@@ -190,17 +222,11 @@ def _whole_sets(docs: DataFrame, text: str, k: int, wanted: DataFrame) -> DataFr
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
 
-    def unpacked(data: pa.Scalar) -> np.ndarray:
-        raw = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 5)
-        out = np.zeros((len(raw), 8), np.uint8)
-        out[:, 3:] = raw
-        return out.view(np.uint64).ravel()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = unpacked(x), unpacked(y)
+                x, y = _unpacked(x.as_buffer()), _unpacked(y.as_buffer())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 kept.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
@@ -227,14 +253,19 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, do
     # The members of one group are candidates of each other, as if they shared a shingle of their own.
     within = members.join(crowded, "group_key").select(F.col("group_key").alias("shingle"), "set_key", "n", F.lit(0).cast("long").alias("at"))
     lists = written(shared.join(members.drop("n"), "group_key").select("shingle", "set_key", "n", "at").union(within), "candidate-lists")
-    sets = written(_whole_sets(docs, text, shingle_words, lists.select("set_key").distinct()), "whole-sets")
-
-    links, labels = None, None
-    for seed in [*range(1, ROUNDS + 1), None]:
-        found = written(_alike(_pairs(lists, labels, percent, seed), sets, percent), "similar-sets")
-        links = found if links is None else labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
-        labels = components(links)
-    joined = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(labels, F.col("set_key") == F.col("node"), "left")
-    joined = joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component"))
-    smallest = joined.filter("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("doc_id").alias("least"))
-    return joined.join(smallest, F.col("component") == F.col("c"), "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    sizes = lists.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("size"))
+    sized = lists.join(sizes, F.col("shingle") == F.col("s"))
+    crowds = sized.filter(F.col("size") > CROWD).select("shingle", "set_key", F.ceil(F.col("size") / PART).alias("parts"))
+    pairs = written(_pairs(sized.filter(F.col("size") <= CROWD), percent), "candidate-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowds.select("set_key")).distinct()
+    sets = written(_whole_sets(docs, text, shingle_words, wanted), "whole-sets")
+    links = written(_alike(pairs, sets, percent).union(_crowd_links(crowds, sets, percent)), "similar-sets")
+    discard(shared, lists, pairs, sets)
+    labels = components(links)
+    found = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(labels, F.col("set_key") == F.col("node"), "left")
+    found = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component"))
+    smallest = found.filter("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("doc_id").alias("least"))
+    out = found.join(smallest, F.col("component") == F.col("c"), "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    out = written(out, "similar-texts")
+    discard(rows, links)
+    return out

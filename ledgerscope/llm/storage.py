@@ -26,8 +26,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files, so a lost executor costs only its running
     tasks, and nothing before the table is computed again. The files stay
-    until the shared folder is cleared.
+    until discard() or until the shared folder is cleared.
     """
     path = shared_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.written_to = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that written() returned and that nothing will read again."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.written_to)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.components import components
+from ledgerscope.llm.components import components, joined
 from ledgerscope.llm.smallworld import Graph, build, neighbours
-from ledgerscope.llm.storage import written
+from ledgerscope.llm.storage import discard, written
 
 #: Most vectors of a shard, on average, and fewest shards.
 SHARD_ROWS, LEAST_SHARDS = 16_384, 12
@@ -44,18 +44,6 @@ def _shards(groups: DataFrame, n_shards: int, threshold: float) -> DataFrame:
     return rows.groupBy("size", "shard").applyInPandas(run, "size int, shard long, nodes binary, copies binary, vectors binary, graph binary")
 
 
-def _linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For each of n places, the smallest place that the links a-b reach."""
-    label = np.arange(n)
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def _search(cells: DataFrame, threshold: float) -> DataFrame:
     """Rows (node, other, n): n vectors linked to node, and a node of the same component or null."""
 
@@ -74,7 +62,7 @@ def _search(cells: DataFrame, threshold: float) -> DataFrame:
                     pairs = np.unique(np.stack([np.minimum(q, t), np.maximum(q, t)], 1)[q != t], axis=0)
                     q, t = pairs[:, 0], pairs[:, 1]
                 counts = np.concatenate([np.bincount(q, copies_j[t], len(copies_i)), np.bincount(t, copies_i[q], len(copies_j))]).astype(np.int64)
-                label = _linked(q, t + len(copies_i), len(nodes)) if i != j else np.concatenate([_linked(q, t, len(copies_i)), np.arange(len(copies_j)) + len(copies_i)])
+                label = joined(q, t + len(copies_i), np.arange(len(nodes))) if i != j else np.concatenate([joined(q, t, np.arange(len(copies_i))), np.arange(len(copies_j)) + len(copies_i)])
                 some = np.flatnonzero((counts > 0) | (label != np.arange(len(nodes))))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(nodes[label[some]]), pa.array(counts[some])], ["node", "other", "n"])
 
@@ -111,13 +99,14 @@ def similar_vectors(
     cells = cells.join(first, ["size", "i"]).join(second, ["size", "j"]).repartition(n_shards * (n_shards + 1) // 2, "i", "j")
     cells = cells.select("size", "i", "j", "nodes_i", "copies_i", "vectors_i", "nodes_j", "copies_j", "vectors_j", "graph_j")
     found = written(_search(cells, threshold), "vector-links")
+    discard(shards)
 
     links = found.groupBy("node").agg(F.sum("n").alias("linked"))
     labels = components(found.select(F.col("node").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "v")
-    joined = groups.join(links, "node", "left").join(labels, F.col("node") == F.col("v"), "left")
-    joined = joined.select("vector", "copies", "least", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("component", "node").alias("component"))
-    smallest = joined.groupBy(F.col("component").alias("c")).agg(F.min("least").alias("component_id"))
-    by_vector = joined.join(smallest, F.col("component") == F.col("c")).select("vector", (F.col("copies") - 1 + F.col("linked")).alias("n_links"), "component_id")
+    found = groups.join(links, "node", "left").join(labels, F.col("node") == F.col("v"), "left")
+    found = found.select("vector", "copies", "least", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("component", "node").alias("component"))
+    smallest = found.groupBy(F.col("component").alias("c")).agg(F.min("least").alias("component_id"))
+    by_vector = found.join(smallest, F.col("component") == F.col("c")).select("vector", (F.col("copies") - 1 + F.col("linked")).alias("n_links"), "component_id")
     out = rows.join(by_vector, "vector", "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
