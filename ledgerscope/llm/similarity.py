@@ -32,7 +32,7 @@ from ledgerscope.llm.storage import discard, written
 from ledgerscope.llm.words import SPACED, _mixed, blocks, find_words, text_buffers
 
 #: Cells of the table of shingle frequencies that every task holds.
-CELL_BITS, SLICE_BITS = 23, 19
+CELL_BITS, SLICE_BITS = 22, 18
 #: A shingle with more sets makes a crowd; a crowd is compared in parts of about so many sets.
 CROWD, PART = 32, 2048
 
@@ -113,19 +113,23 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
 
 
 def _shared_shingles(groups: DataFrame, percent: int) -> DataFrame:
-    """The rows (shingle, group_key, n, at) that have a partner of fitting size."""
+    """The rows (shingle, group_key, n, at, size) that have a partner of fitting size; size counts the groups with the shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns(batches)
         if columns:
-            columns = [c[np.lexsort((columns[2], columns[0]))] for c in columns]
-            shingle, _, n, _ = columns
+            order = np.lexsort((columns[1], columns[2], columns[0]))
+            shingle, key, n, at = (c[order] for c in columns)
+            first = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])])  # copies of a group count once
+            shingle, key, n, at = shingle[first], key[first], n[first], at[first]
             fits = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= percent * n[1:])
             kept = np.concatenate([[False], fits]) | np.concatenate([fits, [False]])
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], ["shingle", "group_key", "n", "at"])
+            edges = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1], [True]]))
+            size = np.repeat(np.diff(edges), np.diff(edges))
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (shingle, key, n, at, size)], ["shingle", "group_key", "n", "at", "size"])
 
     rows = groups.select("group_key", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "group_key", "n", F.col("at").cast("long").alias("at"))
-    return rows.repartition("shingle").mapInArrow(run, "shingle long, group_key long, n long, at long")
+    return rows.repartition("shingle").mapInArrow(run, "shingle long, group_key long, n long, at long, size long")
 
 
 def _pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -245,22 +249,22 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, do
     and link with nothing. Equal sets always link. A null doc_id takes part in
     links but is never a component's smallest id unless it is alone.
     """
-    rows = written(shingle_sets(docs, doc_id, text, shingle_words, percent), "shingle-sets")
+    prefixes = written(shingle_sets(docs, doc_id, text, shingle_words, percent), "shingle-sets")
+    rows = written(prefixes.select("doc_id", "n", "set_key", "group_key"), "set-keys")
+    shared = written(_shared_shingles(prefixes.filter("n > 0"), percent), "shared-shingles")
+    discard(prefixes)
     members = rows.filter("n > 0").select("group_key", "set_key", "n").distinct()
-    shared = _shared_shingles(rows.filter("n > 0").select("group_key", "n", "prefix").dropDuplicates(["group_key"]), percent)
-    shared = written(shared, "shared-shingles")
-    crowded = members.groupBy("group_key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
+    crowded = members.groupBy("group_key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     # The members of one group are candidates of each other, as if they shared a shingle of their own.
-    within = members.join(crowded, "group_key").select(F.col("group_key").alias("shingle"), "set_key", "n", F.lit(0).cast("long").alias("at"))
-    lists = written(shared.join(members.drop("n"), "group_key").select("shingle", "set_key", "n", "at").union(within), "candidate-lists")
-    sizes = lists.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("size"))
-    sized = lists.join(sizes, F.col("shingle") == F.col("s"))
-    crowds = sized.filter(F.col("size") > CROWD).select("shingle", "set_key", F.ceil(F.col("size") / PART).alias("parts"))
-    pairs = written(_pairs(sized.filter(F.col("size") <= CROWD), percent), "candidate-pairs")
+    within = members.join(crowded, "group_key").select(F.col("group_key").alias("shingle"), "set_key", "n", F.lit(0).cast("long").alias("at"), "size")
+    lists = written(shared.join(members.drop("n"), "group_key").select("shingle", "set_key", "n", "at", "size").union(within), "candidate-lists")
+    crowds = lists.filter(F.col("size") > CROWD).select("shingle", "set_key", F.ceil(F.col("size") / PART).alias("parts"))
+    pairs = written(_pairs(lists.filter(F.col("size") <= CROWD), percent), "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowds.select("set_key")).distinct()
-    sets = written(_whole_sets(docs, text, shingle_words, wanted), "whole-sets")
+    # The sets are shuffled once, by their keys, and all joins below read that shuffle.
+    sets = _whole_sets(docs, text, shingle_words, wanted)
     links = written(_alike(pairs, sets, percent).union(_crowd_links(crowds, sets, percent)), "similar-sets")
-    discard(shared, lists, pairs, sets)
+    discard(shared, lists, pairs)
     labels = components(links)
     found = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(labels, F.col("set_key") == F.col("node"), "left")
     found = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component"))
