@@ -14,10 +14,10 @@ GRAINS = ("month", "quarter", "year")
 
 # Day-first date texts accepted in ledger extracts: d-M-yyyy, d/M/yyyy and
 # yyyy-MM-dd, each optionally followed by a space and a time of day.
-_TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
+_TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?"
 _DAY_FIRST_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})" + _TIME + "$"
 _DAY_FIRST_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
 
 
 def _col(c: Column | str) -> Column:

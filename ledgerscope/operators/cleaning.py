@@ -21,35 +21,6 @@ def clean_postings(postings: DataFrame) -> DataFrame:
     return postings.dropDuplicates().filter(F.col("month").isNotNull())
 
 
-def clean_postings_by_key(postings: DataFrame, key: str = "posting_id", broadcast_limit: int = 10_000_000) -> DataFrame:
-    """The clean ledger L, deduplicating only rows whose `key` repeats.
-
-    Rows equal in every column share their key, so a row whose key occurs
-    once is already distinct. The key column alone is counted first (a narrow
-    scan and a shuffle of keys with counts, with map-side partial counts). If
-    at most `broadcast_limit` keys repeat (8 bytes each for a bigint key, about
-    80 MB at the default), that key set is broadcast: rows of
-    repeated keys, usually a small share, take the whole-row deduplication
-    shuffle and all other rows pass through unshuffled. With more repeated
-    keys the plain whole-row deduplication is used. Rows with a null key
-    always take the deduplication path. The repeated-key table is persisted
-    and counted when the plan is built. Same result as `clean_postings`;
-    meant for the one-time cleaning job, where the whole table is read.
-    """
-    dated = postings.filter(F.col("month").isNotNull())
-    keyed = dated.filter(F.col(key).isNotNull())
-    repeated = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key).persist()
-    )
-    if repeated.count() > broadcast_limit:
-        repeated.unpersist()
-        return clean_postings(postings)
-    repeated = F.broadcast(repeated)
-    once = keyed.join(repeated, key, "left_anti")
-    again = keyed.join(repeated, key, "left_semi").unionByName(dated.filter(F.col(key).isNull()))
-    return once.unionByName(again.dropDuplicates())
-
-
 def duplicate_postings(postings: DataFrame) -> DataFrame:
     """Groups of rows equal in every column that occur more than once.
 

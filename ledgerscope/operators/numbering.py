@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.sources.tables import checkpointed
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "s_no", partitions: int | None = None) -> DataFrame:
     """Add `name`, the 1-based position of each row in `order`.
@@ -16,20 +17,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "s_no", partitio
     per-partition counts (one row per partition, a bound set by the partition
     count, not the data) pass through one task and are broadcast back.
 
-    The partitioned rows are persisted so that the counts and the numbered
-    rows come from one evaluation of the range exchange: the exchange's
-    sampled bounds are fixed once, and a lost block is recomputed from the
-    same shuffle dependency. Callers may `unpersist` the input's cached
-    lineage when done; it holds the (small) report rows only.
+    The partitioned rows are checkpointed, so the counts and the numbered rows
+    come from one evaluation of the range exchange. Nothing is cached: another
+    call reads its input again.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (
+    local = checkpointed(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

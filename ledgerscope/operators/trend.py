@@ -213,22 +213,15 @@ def fiscal_revenue_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct customers per business unit and month, exact
-    posting counts.
-
-    Each group keeps a mergeable HyperLogLog sketch (relative standard error
-    about 0.8% at lg_config_k=14). The sketch holds exact coupon lists while a
-    group has few distinct values, so small counts are exact, and partial
-    sketches merge map-side, so a large business unit is never gathered.
+def approx_active_customers(ledger: DataFrame) -> DataFrame:
+    """Distinct customers and postings per business unit and month.
+
+    Postings are first summed up by customer, with partial sums before the
+    shuffle, so the counts are exact and no large group is gathered.
     """
     rows = ledger.filter(F.col("bu").isNotNull())
-    return rows.groupBy("bu", F.trunc("month", "month").alias("month")).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k)), F.lit(0))
-        .cast("bigint")
-        .alias("customers"),
-        F.count(F.lit(1)).alias("postings"),
-    )
+    by_customer = rows.groupBy("bu", F.trunc("month", "month").alias("month"), "customer").agg(F.count(F.lit(1)).alias("_n"))
+    return by_customer.groupBy("bu", "month").agg(F.count("customer").alias("customers"), F.sum("_n").alias("postings"))
 
 
 def revenue_forecast(

@@ -12,6 +12,8 @@ from ledgerscope.sources.tables import read_table
 # by `ledger_jobs.write_clean_postings`; when set, reports read it instead of
 # deduplicating the posting table again.
 CLEAN_LEDGER_TABLE_CONF = "spark.ledgerscope.cleanLedgerTable"
+# The folder whose postings that table holds; other folders are read as they are.
+CLEAN_LEDGER_DIR_CONF = "spark.ledgerscope.cleanLedgerDir"
 
 
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,12 +27,13 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     By default it is derived from the posting table, a shuffle on every
     column. For repeated reporting at scale, write it once with
     `ledger_jobs.write_clean_postings` as a catalog table partitioned by
-    month and set `spark.ledgerscope.cleanLedgerTable` to its name: reports
+    month and set `spark.ledgerscope.cleanLedgerTable` to its name and
+    `spark.ledgerscope.cleanLedgerDir` to `base_dir`: reports on that folder
     then skip the deduplication, and their period filters prune partitions
     through the catalog without listing every month folder.
     """
     table = spark.conf.get(CLEAN_LEDGER_TABLE_CONF, None)
-    if table:
+    if table and spark.conf.get(CLEAN_LEDGER_DIR_CONF, "").rstrip("/") == base_dir.rstrip("/"):
         return spark.table(table).select(*POSTINGS_COLUMNS)
     return clean_postings(postings(spark, base_dir))
 

@@ -50,15 +50,14 @@ def write_clean_postings(
     """Write L from the posting table as a catalog table partitioned by month
     (stored at `path` when given) and return it.
 
-    Reports read it when `common.CLEAN_LEDGER_TABLE_CONF` names it: they skip
+    Reports on `base_dir` read it when `common.CLEAN_LEDGER_TABLE_CONF` names it: they skip
     the deduplication shuffle, and the catalog prunes month partitions for
-    their period filters. Rows are clustered by month before the write so
-    each month folder gets few files. Only rows whose posting_id repeats take
-    the whole-row deduplication shuffle (`clean_postings_by_key`). By default
+    their period filters. Rows are brought together by month before the write,
+    a month with many rows in several tasks. By default
     the write fails if the table exists; mode="overwrite" replaces it.
     """
-    clean = C.clean_postings_by_key(postings(spark, base_dir))
-    writer = clean.repartition("month").write.mode(mode).format("parquet").partitionBy("month")
+    clean = C.clean_postings(postings(spark, base_dir))
+    writer = clean.hint("rebalance", "month").write.mode(mode).format("parquet").partitionBy("month")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

@@ -137,7 +137,7 @@ def load_ledger(lines: DataFrame) -> DataFrame:
     return round_amounts(rows.dropDuplicates().filter(F.col("month").isNotNull()))
 
 
-def ledger_rejects(lines: DataFrame, broadcast_limit: int = 500_000) -> DataFrame:
+def ledger_rejects(lines: DataFrame) -> DataFrame:
     """Extract lines the ledger load does not keep, with the reason.
 
     'malformed': field count differs from the header's; 'bad_month': no
@@ -148,10 +148,7 @@ def ledger_rejects(lines: DataFrame, broadcast_limit: int = 500_000) -> DataFram
     Duplicates are found with an aggregate of the earliest origin and the
     size of each group (map-side partial aggregation, so a very large group
     is not gathered into one task). Only groups with more than one line are
-    joined back. That table is persisted and counted when the job is built:
-    up to `broadcast_limit` groups (each a parsed row, a few hundred bytes;
-    the default keeps the broadcast near 150 MB) it is broadcast, so the
-    lines are not shuffled for the join; beyond, a shuffle join is used.
+    joined back.
     """
     scanned = scan_extract_lines(lines).select(
         *ORIGIN_COLUMNS,
@@ -167,10 +164,7 @@ def ledger_rejects(lines: DataFrame, broadcast_limit: int = 500_000) -> DataFram
         .agg(F.min("_origin").alias("_first"), F.count(F.lit(1)).alias("_copies"))
         .filter(F.col("_copies") > 1)
         .drop("_copies")
-        .persist()
     )
-    if first.count() <= broadcast_limit:
-        first = F.broadcast(first)
     joined = scanned.join(first, "_row", "left")
     reason = (
         F.when(~F.col("_ok"), "malformed")

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Longer than any file can be older than the newest one; Spark's default of a week drops files silently.
+ANY_FILE_AGE = "36500000d"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored as `<base_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of `df`, computed once and kept in the session's shared checkpoint folder.
+
+    The folder is the one that `spark.checkpoint.dir` names. A session without
+    one gets a temporary folder, which only suits a session on one machine.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="ledgerscope-"))
+    return df.checkpoint()
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
 ) -> None:

@@ -34,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
 from ledgerscope.sources.ledger_csv import number_file_lines, round_amounts, scan_extract_lines, text_lines
-from ledgerscope.sources.tables import write_once
+from ledgerscope.sources.tables import ANY_FILE_AGE, write_once
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 
@@ -113,7 +113,6 @@ def start_ledger_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_file_age: str = "3650d",
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start ingesting extract files from `landing_dir` into `table_dir`.
@@ -121,8 +120,7 @@ def start_ledger_stream(
     With `available_now` the query processes every file present and stops;
     otherwise it polls every `processing_time` (default 1 minute). Restarting
     with the same `checkpoint_dir` resumes after the last committed file.
-    Sub-folders are searched; files older than `max_file_age` relative to
-    the newest file seen are ignored. `max_files_per_trigger` whole files
+    Sub-folders are searched, and files are taken whatever their age. `max_files_per_trigger` whole files
     make one micro-batch (1 by default); more files per batch raise
     throughput without changing the loaded rows, since equal rows count once
     whichever copy is kept.
@@ -132,7 +130,7 @@ def start_ledger_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", ANY_FILE_AGE)
         .load(landing_dir)
     )
     writer = files.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, table_dir)).option(

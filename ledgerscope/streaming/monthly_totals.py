@@ -3,14 +3,13 @@
 Postings arrive in booking (posted_at) order. A posting can belong to a month
 long past (booked up to 16 months late, or more): totals are keyed by the
 posting's month with no watermark on it, so no month is ever closed and no
-late posting is dropped. The state is one row per (business unit, month), a
+late posting is dropped. The state of the totals is one row per (business unit, month), a
 size set by the calendar, not by the number of postings.
 
 Repeated deliveries of the same posting are identical in every column,
-including posted_at, so they are removed by streaming deduplication with a
-watermark on posted_at: a key is remembered until the stream has moved
-`dedup_delay` past its booking time, which bounds that state to the postings
-of a short window.
+including posted_at, so they are removed by streaming deduplication. Its
+state keeps every distinct posting, because one can arrive again at any time;
+keep it in the RocksDB state store.
 
 Each micro-batch emits the totals of the keys it changed (update mode). The
 sink writes them once under `batch_id=<id>` (a replayed, already committed
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import SUM_MONEY
-from ledgerscope.sources.tables import write_once
+from ledgerscope.sources.tables import ANY_FILE_AGE, write_once
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -39,13 +38,10 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def monthly_totals(postings: DataFrame, dedup_delay: str = "2 days") -> DataFrame:
+def monthly_totals(postings: DataFrame) -> DataFrame:
     """Streaming (or batch) totals per bu and month start of distinct postings."""
-    # Watermarks need a TIMESTAMP column; booking times carry no zone, so the
-    # session time zone maps them one to one.
-    booked = postings.withColumn("_booked", F.col("posted_at").cast("timestamp"))
-    distinct = booked.withWatermark("_booked", dedup_delay).dropDuplicates(booked.columns)
-    rows = distinct.filter(F.col("month").isNotNull() & F.col("bu").isNotNull())
+    # No watermark: a posting counts however late it arrives, and the state keeps every distinct posting.
+    rows = postings.dropDuplicates().filter(F.col("month").isNotNull() & F.col("bu").isNotNull())
     return rows.groupBy("bu", F.trunc("month", "month").alias("month")).agg(
         F.sum("amount_usd").cast(SUM_MONEY).alias("amount"), F.count(F.lit(1)).alias("postings")
     )
@@ -75,24 +71,21 @@ def start_monthly_totals(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
-    dedup_delay: str = "2 days",
-    max_file_age: str = "3650d",
 ) -> StreamingQuery:
     """Start the totals stream over Parquet posting files in `landing_dir`.
 
-    Files are taken oldest modification time first; `dedup_delay` must cover
-    how far out of booking order postings can arrive.
+    Files are taken oldest modification time first, whatever their age.
     """
     postings = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(landing_dir)
     )
     writer = (
-        monthly_totals(postings, dedup_delay)
+        monthly_totals(postings)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _write_changes(df, bid, totals_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -145,31 +145,3 @@ def test_cb_quarterly_variation_spans_empty_quarters(spark):
     assert (out[(2025, 3)].period1_cost, out[(2025, 3)].period2_cost) == (None, D("30.00"))
     assert (out[(2025, 4)].period1_cost, out[(2025, 4)].period2_cost) == (D("30.00"), None)
     assert (out[(2026, 1)].period1_cost, out[(2026, 1)].period2_cost) == (None, D("0.00"))
-
-
-
-def test_dedup_by_key_equals_whole_row_dedup(spark, data_root):
-    import os
-
-    from ledgerscope.operators.cleaning import clean_postings_by_key
-
-    # Made-up rows: one id shared by two different rows, an exact repeat,
-    # and null ids (one repeated).
-    rows = [row(1, "2024-05-01", "A", "ONSITE", "1.00"), row(1, "2024-05-01", "A", "ONSITE", "2.00"),
-            row(2, "2024-05-01", "A", "ONSITE", "3.00"), row(2, "2024-05-01", "A", "ONSITE", "3.00"),
-            row(None, "2024-05-01", "A", "ONSITE", "4.00"), row(None, "2024-05-01", "A", "ONSITE", "4.00"),
-            row(None, "2024-05-01", "A", "ONSITE", "5.00"), row(3, None, "A", "ONSITE", "6.00")]
-    df = spark.createDataFrame(rows, SCHEMA)
-    key = lambda t: tuple((x is None, str(x)) for x in t)
-    got = sorted(map(tuple, clean_postings_by_key(df).collect()), key=key)
-    assert got == sorted(map(tuple, clean_postings(df).collect()), key=key) and len(got) == 5
-    fallback = sorted(map(tuple, clean_postings_by_key(df, broadcast_limit=0).collect()), key=key)
-    assert fallback == got
-    for name in ("sf0.001", "odd"):
-        for base in (os.path.join(data_root, name), os.path.join(os.path.dirname(data_root.rstrip("/")), name)):
-            path = os.path.join(base, "gl_postings.parquet")
-            if os.path.exists(path):
-                raw = spark.read.parquet(path)
-                a, b = clean_postings_by_key(raw), clean_postings(raw)
-                assert a.count() == b.count() and a.exceptAll(b).count() == 0
-                break

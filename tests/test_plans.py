@@ -5,14 +5,22 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.margin import customer_margin
 from ledgerscope.plans import ledger_jobs as LJ
 from ledgerscope.plans import margin_reports as MR
 from ledgerscope.plans import trend_reports as TR
 from ledgerscope.plans import variance_reports as VR
+from ledgerscope.plans.common import ledger
+
+
+def unnumbered_margins(spark, base_dir):
+    """The ranked report's rows before they are numbered, whose plan starts at the scan."""
+    return customer_margin(ledger(spark, base_dir), *MR.FY2025, op="greater_than", lower_pct=MR.TARGET_PCT, numbered=False)
 
 
 def plan_text(df) -> str:
@@ -20,7 +28,7 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [MR.customer_margin_report, VR.cost_drivers_report, VR.cb_revenue_ratio_report, TR.account_trend, TR.trend_slices]
+    "job", [MR.customer_margin_report, unnumbered_margins, VR.cost_drivers_report, VR.cb_revenue_ratio_report, TR.account_trend, TR.trend_slices]
 )
 def test_no_python_in_plan(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
@@ -32,7 +40,7 @@ def formatted_plan(df) -> str:
 
 
 def test_period_and_class_filters_reach_the_scan(spark, sf_small):
-    text = formatted_plan(MR.customer_margin_report(spark, sf_small))
+    text = formatted_plan(unnumbered_margins(spark, sf_small))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert pushed and all("GreaterThanOrEqual(month,2024-04-01)" in p and "In(account_group" in p for p in pushed)
 
@@ -71,8 +79,8 @@ def test_csv_export_round_trip(spark, sf_small, scratch):
     assert got == want
 
 
-def test_clean_ledger_written_by_month(spark, sf_small, scratch):
-    from ledgerscope.plans.common import CLEAN_LEDGER_TABLE_CONF
+def test_clean_ledger_written_by_month(spark, sf_small, sf_medium, scratch):
+    from ledgerscope.plans.common import CLEAN_LEDGER_DIR_CONF, CLEAN_LEDGER_TABLE_CONF
 
     path = os.path.join(scratch, "clean-ledger")
     table = LJ.write_clean_postings(spark, sf_small, "clean_ledger_small", path)
@@ -81,15 +89,36 @@ def test_clean_ledger_written_by_month(spark, sf_small, scratch):
     derived = sorted(map(tuple, MR.customer_margin_report(spark, sf_small).collect()))
     trend = sorted(map(tuple, TR.account_trend(spark, sf_small).collect()))
     spark.conf.set(CLEAN_LEDGER_TABLE_CONF, "clean_ledger_small")
+    spark.conf.set(CLEAN_LEDGER_DIR_CONF, sf_small)
     try:
         report = MR.customer_margin_report(spark, sf_small)
         assert sorted(map(tuple, report.collect())) == derived
         assert sorted(map(tuple, TR.account_trend(spark, sf_small).collect())) == trend
-        text = formatted_plan(MR.customer_margin_report(spark, sf_small))
+        text = formatted_plan(unnumbered_margins(spark, sf_small))
         part = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
         assert part and all(re.search(r"month#\d+ >= 2024-04-01", p) for p in part)
+        # The table answers only for the folder it was written from.
+        other = LJ.clean_postings(spark, sf_medium).count()
+        assert other > table.count()
     finally:
         spark.conf.unset(CLEAN_LEDGER_TABLE_CONF)
+        spark.conf.unset(CLEAN_LEDGER_DIR_CONF)
+
+
+def test_reports_see_files_added_between_calls(spark, sf_small, scratch):
+    folder = os.path.join(scratch, "growing")
+    source = spark.read.parquet(os.path.join(sf_small, "gl_postings.parquet"))
+    half = source.filter("posting_id % 2 = 0")
+    half.write.parquet(os.path.join(folder, "gl_postings.parquet"))
+    MR.customer_margin_report(spark, folder).collect()
+    # A file that another program adds: Spark isn't told.
+    rest = os.path.join(scratch, "rest")
+    source.filter("posting_id % 2 = 1").coalesce(1).write.parquet(rest)
+    for name in os.listdir(rest):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(rest, name), os.path.join(folder, "gl_postings.parquet", "added-" + name))
+    got = sorted(map(tuple, MR.customer_margin_report(spark, folder).collect()))
+    assert got == sorted(map(tuple, MR.customer_margin_report(spark, sf_small).collect()))
 
 
 def test_approx_active_customers_close_to_exact(spark, sf_medium):
