@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.storage import shared_path
+from ledgerscope.llm.storage import discard, shared_path, written
 from ledgerscope.llm.words import SPACED_EXACT, blocks, find_words, text_buffers
 
 #: Slots of the table of runs, and the most ids of a run that is kept there.
-SLOT_BITS, WIDTH = 20, 16
+SLOT_BITS, WIDTH = 21, 8
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _LENGTHS = (np.arange(256)[:, None] >> (2 * np.arange(4)) & 3) + 1
@@ -139,23 +139,54 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def ranked_ids(docs: DataFrame, tokenizer_json: str, end_id: int, text: str = "text") -> np.ndarray:
-    """All ids that occur in the corpus, the most frequent first (equally frequent ones by id)."""
+def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, doc_id: str, text: str) -> DataFrame:
+    """The ids of each text and end_id, packed as they are: doc_id, tie, n_tokens, control and data."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    end = np.array([end_id], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = _encoder(shared.value), np.zeros(1 << 16, np.int64)
+        encoder = _encoder(shared.value)
         for batch in batches:
-            data, offsets = text_buffers(batch.column(0))
+            data, offsets = text_buffers(batch.column(2))
+            texts = []
             for i, j in blocks(offsets):
-                counts = np.bincount(encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])[0])
-                total = np.pad(total, (0, max(0, len(counts) - len(total))))
-                total[: len(counts)] += counts
-            total[end_id] += len(batch)
+                found, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+                texts += [np.concatenate([found[first[k] : first[k + 1]], end]) for k in range(j - i)]
+            yield _packed_batch(batch.column(0), batch.column(1), texts)
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, _packed_schema(rows))
+
+
+def _packed_schema(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tie long, n_tokens long, control binary, data binary"
+
+
+def _packed_batch(doc_ids: pa.Array, ties: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+    packed = [pack(t) for t in texts]
+    columns = [pa.array([len(t) for t in texts], pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
+    return pa.RecordBatch.from_arrays([doc_ids, ties, *columns], ["doc_id", "tie", "n_tokens", "control", "data"])
+
+
+def _unpacked(control: pa.Array, data: pa.Array, n_tokens: pa.Array) -> Iterator[np.ndarray]:
+    for c, d, n in zip(control, data, n_tokens.to_pylist(), strict=True):
+        yield unpack(c.as_buffer(), d.as_buffer(), n)
+
+
+def ranked_ids(coded: DataFrame) -> np.ndarray:
+    """All ids that occur in the encoded texts, the most frequent first (equally frequent ones by id)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for ids in _unpacked(*batch.columns):
+                if len(ids) and (high := int(ids.max())) >= len(total):
+                    total = np.pad(total, (0, high + 1 - len(total)))
+                np.add.at(total, ids, 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counts = docs.select(text).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = coded.select("control", "data", "n_tokens").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return np.array([r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()], np.uint32)
 
 
@@ -166,35 +197,26 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, d
     doc_id, tie (a hash that orders rows with equal ids), part (number of the
     stretch of documents), n_tokens, control and data. A null text counts as
     an empty one and holds end_id alone; null ids come first.
+
+    Texts are encoded once. Only their packed ids are counted, sorted and
+    written again as ranks.
     """
     spark = docs.sparkSession
-    ids = ranked_ids(docs, tokenizer_json, end_id, text)
+    coded = written(encoded(docs, tokenizer_json, end_id, doc_id, text), "token-ids")
+    ids = ranked_ids(coded)
     spark.createDataFrame([(ids.tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")
     ranks = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
     ranks[ids] = np.arange(len(ids))
-    shared = spark.sparkContext.broadcast((tokenizer_json, ranks))
+    shared = spark.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks = _encoder(shared.value[0]), shared.value[1]
-        end = ranks[end_id : end_id + 1]
         for batch in batches:
-            data, offsets = text_buffers(batch.column(2))
-            counts, packed = [], []
-            for i, j in blocks(offsets):
-                found, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                found = ranks[found]
-                for k in range(j - i):
-                    own = np.concatenate([found[first[k] : first[k + 1]], end])
-                    counts.append(len(own))
-                    packed.append(pack(own))
-            columns = [pa.array(counts, pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["doc_id", "tie", "n_tokens", "control", "data"])
+            yield _packed_batch(batch.column(0), batch.column(1), [shared.value[ids] for ids in _unpacked(*batch.columns[2:])])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
-    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    kind = rows.schema[0].dataType.simpleString()
-    coded = rows.mapInArrow(run, f"doc_id {kind}, tie long, n_tokens long, control binary, data binary")
-    coded.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
+    rows = coded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ranked = rows.select("doc_id", "tie", "control", "data", "n_tokens").mapInArrow(run, _packed_schema(rows))
+    ranked.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
+    discard(coded)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -205,8 +227,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(3), batch.column(4), batch.column(2).to_pylist(), strict=True)
-            decoded = [shared.value[unpack(c.as_buffer(), d.as_buffer(), n)].astype("<u4").tobytes() for c, d, n in rows]
+            ranks = _unpacked(batch.column(3), batch.column(4), batch.column(2))
+            decoded = [shared.value[own].astype("<u4").tobytes() for own in ranks]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(5), batch.column(2), pa.array(decoded, pa.binary())], ["doc_id", "tie", "part", "n_tokens", "ids"])
 
     kind = coded.schema["doc_id"].dataType.simpleString()
