@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 25
@@ -35,3 +35,20 @@ def maybe_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be in the set; all that are in it are among them."""
     cell = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
     return (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+
+
+def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in keys, a written table of one column.
+
+    Rows whose key cannot be there stay where they are; only the others travel
+    to an exact join. A null key is in no table, so its rows stay.
+    """
+    keys = keys.toDF("_key")
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap(keys.select(F.xxhash64("_key").alias("hash")), "hash"))
+
+    @F.pandas_udf("boolean")
+    def maybe(hashes: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(shared.value, hashes.to_numpy().view(np.uint64)))
+
+    listed = maybe(F.xxhash64(key))
+    return rows.filter(~listed).union(rows.filter(listed).join(keys, key == F.col("_key"), "left_anti"))

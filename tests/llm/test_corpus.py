@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerscope.llm import decontamination, mixing, secrets, sharding, similarity, tokens
+from ledgerscope.llm.bitmap import without
 
 
 def _words(text):
@@ -84,6 +85,16 @@ def test_token_files_round_trip(spark, documents, odd_rows):
         start += len(ids)
 
 
+def test_rows_without_listed_keys_stay(spark, documents):
+    rows = [(k, f"text {k}", "a") for k in range(500)] + [(7, "again", "b"), (8, "again", "b"), (None, "no id", "b")]
+    listed = spark.createDataFrame([(k,) for k in range(0, 500, 7)], "key long")
+    docs = documents(rows)
+    kept = without(docs, docs["doc_id"], listed)
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(t for k, t, _ in rows if k is None or k % 7)
+    assert without(docs, docs["doc_id"], listed.limit(0)).count() == len(rows)
+
+
 def test_packed_ranks_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(9):
