@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import decontamination, mixing, similarity, tokens, toxicity
+from ledgerscope.llm.bitmap import without
 from ledgerscope.llm.queries import toxicity_sample
 from ledgerscope.llm.storage import written
 from ledgerscope.sources.tables import read_table
@@ -31,15 +32,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     """
     found = similarity.similar_texts(docs)
     copies = found.filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, docs["doc_id"], written(copies, "copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that repeat ten words in a row of a benchmark item, or all of a shorter one."""
     found = decontamination.contamination(docs, read_table(spark, base_dir, "benchmark"))
-    leaked = found.filter("n_hit > 0").select(F.col("text_key").alias("_text_key")).distinct()
-    key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    return docs.join(leaked, key == F.col("_text_key"), "left_anti")
+    leaked = found.filter("n_hit > 0").select("text_key").distinct()
+    return without(docs, F.unhex(F.md5(F.coalesce("text", F.lit("")))), written(leaked, "leaked-texts"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
