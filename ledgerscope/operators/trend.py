@@ -78,13 +78,13 @@ def period_amounts(
     return tagged.groupBy("grain", "member", "period").agg(F.sum("_amount").cast(SUM_MONEY).alias("amount"))
 
 
-def change_series(series: DataFrame, fill: bool = True, min_periods: int = 1, keys: list[str] | None = None) -> DataFrame:
+def change_series(series: DataFrame, fill: bool | Column = True, min_periods: int = 1, keys: list[str] | None = None) -> DataFrame:
     """Previous amount and percent change for each (grain, member) series.
 
     fill=True: periods missing between a member's first and last period are
     added with amount 0, and `prev_amount` is the previous calendar period's
     amount. fill=False: only observed periods, against the previous observed
-    one. change_pct is 0 when prev_amount is null or 0. Series with fewer than
+    one. A boolean column chooses for each series. change_pct is 0 when prev_amount is null or 0. Series with fewer than
     `min_periods` periods (after filling) are dropped.
 
     One window pass over the observed rows does it all: each row looks back at
@@ -106,8 +106,8 @@ def change_series(series: DataFrame, fill: bool = True, min_periods: int = 1, ke
         F.count(F.lit(1)).over(whole).alias("_nobs"),
     )
     zero = F.lit(0).cast(SUM_MONEY)
-    if fill:
-        has_gap = F.col("_pp").isNotNull() & (F.add_months("_pp", step) < F.col("period"))
+    if fill is not False:
+        has_gap = F.lit(fill) & F.col("_pp").isNotNull() & (F.add_months("_pp", step) < F.col("period"))
         gaps = F.when(
             has_gap,
             F.sequence(
@@ -197,6 +197,17 @@ def trend_slices(ledger: DataFrame) -> DataFrame:
     )
 
 
+def trend_slice_changes(ledger: DataFrame) -> DataFrame:
+    """All twelve slices with the previous amount and the percent change.
+
+    Only the overall series is filled with periods of amount 0; members are
+    compared with their previous observed period.
+    """
+    keys = ["grain", "dimension", "member"]
+    changes = change_series(trend_slices(ledger), fill=F.col("dimension") == "all", keys=keys)
+    return changes.select(*keys, "period", "amount", "prev_amount", "change_pct")
+
+
 def fiscal_revenue_trend(ledger: DataFrame) -> DataFrame:
     """Quarter-on-quarter true revenue on the April-to-March fiscal calendar.
 

@@ -41,6 +41,11 @@ def trend_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.trend_slices(ledger(spark, base_dir))
 
 
+def trend_slice_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All twelve trend slices with previous amounts and percent changes."""
+    return T.trend_slice_changes(ledger(spark, base_dir))
+
+
 def fiscal_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarter-on-quarter true revenue on the fiscal calendar, gap-filled."""
     return T.fiscal_revenue_trend(ledger(spark, base_dir))
@@ -152,3 +157,14 @@ BU_MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
 WITH {CLEAN_LEDGER_SQL}
 SELECT bu, CAST(date_trunc('month', month) AS DATE) AS month, COUNT(DISTINCT customer) AS customers, COUNT(*) AS postings
 FROM L WHERE bu IS NOT NULL GROUP BY ALL"""
+
+TREND_SLICE_CHANGES_SQL = f"""
+WITH slices AS ({TREND_SLICES_SQL}),
+bounds AS (SELECT grain, min(period) AS a, max(period) AS b FROM slices WHERE dimension = 'all' GROUP BY grain),
+spine AS (SELECT grain, CAST(unnest(generate_series(a, b, to_months(CASE grain WHEN 'month' THEN 1 WHEN 'quarter' THEN 3 ELSE 12 END))) AS DATE) AS period FROM bounds),
+filled AS (
+  SELECT grain, dimension, member, period, amount FROM slices
+  UNION ALL SELECT grain, 'all', 'Total Revenue', period, 0 FROM spine ANTI JOIN (SELECT * FROM slices WHERE dimension = 'all') USING (grain, period)),
+w AS (SELECT *, lag(amount) OVER (PARTITION BY grain, dimension, member ORDER BY period) AS prev_amount FROM filled)
+SELECT *, coalesce(CAST(amount - prev_amount AS DOUBLE) / CAST(nullif(prev_amount, 0) AS DOUBLE) * 100, 0) AS change_pct FROM w
+"""

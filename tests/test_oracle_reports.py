@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from ledgerscope.plans import driver_reports as DR
 from ledgerscope.plans import ledger_jobs as LJ
 from ledgerscope.plans import margin_reports as MR
 from ledgerscope.plans import period_reports as PR
@@ -72,6 +73,11 @@ CASES = [
     (VR.cb_quarterly_variation, VR.CB_QUARTERLY_VARIATION_SQL),
     (VR.cb_revenue_ratio_report, VR.CB_REVENUE_RATIO_SQL),
     (VR.cb_ratio_by_bu, VR.CB_RATIO_BY_BU_SQL),
+    (TR.trend_slice_changes, TR.TREND_SLICE_CHANGES_SQL),
+    (DR.customer_cost_mix, DR.CUSTOMER_COST_MIX_SQL),
+    (DR.margin_drop_drivers, DR.MARGIN_DROP_DRIVERS_SQL),
+    (DR.misspelt_accounts, DR.MISSPELT_ACCOUNTS_SQL),
+    (DR.cb_requested_comparisons, DR.CB_REQUESTED_COMPARISONS_SQL),
 ]
 
 
