@@ -12,7 +12,7 @@ from ledgerscope.operators.periods import fiscal_calendar as tag_fiscal_calendar
 from ledgerscope.plans.common import CLEAN_LEDGER_SQL, REVENUE_SQL, ledger, postings
 from ledgerscope.schema import REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources import ledger_csv
-from ledgerscope.sources.tables import read_table, write_table
+from ledgerscope.sources.tables import new_output, read_table, write_by_month
 
 
 def extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,12 +21,9 @@ def extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_load(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
-    """The clean ledger from the raw CSV extracts; optionally written as a
-    Parquet table partitioned by month."""
-    out = ledger_csv.load_ledger(extract_lines(spark, base_dir))
-    if output_path is not None:
-        write_table(out, output_path, ["month"])
-    return out
+    """The clean ledger from the raw CSV extracts, written as a Parquet table
+    partitioned by month (in a new folder by default) and read from there."""
+    return write_by_month(ledger_csv.load_ledger(extract_lines(spark, base_dir)), output_path or new_output(spark, "ledger"))
 
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,9 +36,10 @@ def ledger_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger_csv.ledger_rejects(extract_lines(spark, base_dir))
 
 
-def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean ledger L from the typed posting table."""
-    return ledger(spark, base_dir)
+def clean_postings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """The clean ledger L from the typed posting table, written as a Parquet
+    table partitioned by month (in a new folder by default) and read from there."""
+    return write_by_month(ledger(spark, base_dir), output_path or new_output(spark, "clean-postings"))
 
 
 def write_clean_postings(

@@ -10,7 +10,7 @@ from ledgerscope.functions.formatting import parse_display_number
 from ledgerscope.operators import margin as M
 from ledgerscope.operators.present import margin_display
 from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger
-from ledgerscope.sources.tables import read_table, write_csv_report
+from ledgerscope.sources.tables import new_output, read_csv_report, read_table, write_csv_report
 
 FY2025 = fiscal_year_bounds(2025)
 TARGET_PCT = 30.0
@@ -20,13 +20,17 @@ def _fy2025_margins(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.margin_totals(M.filter_period(ledger(spark, base_dir), *FY2025), ["customer"])
 
 
+def _above_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.customer_margin(ledger(spark, base_dir), *FY2025, op="greater_than", lower_pct=TARGET_PCT)
+
+
 def customer_margin_report(spark: SparkSession, base_dir: str, export_path: str | None = None) -> DataFrame:
-    """Customers with FY2025 CM above 30%, ranked and numbered; optionally
-    exported as a UTF-8 CSV file with a header row."""
-    report = M.customer_margin(ledger(spark, base_dir), *FY2025, op="greater_than", lower_pct=TARGET_PCT)
-    if export_path is not None:
-        write_csv_report(report.orderBy("s_no"), export_path)
-    return report
+    """Customers with FY2025 CM above 30%, ranked and numbered, exported as a
+    UTF-8 CSV file with a header row (in a new folder by default) and read from there."""
+    report = _above_target(spark, base_dir)
+    path = export_path or new_output(spark, "customer-margins")
+    write_csv_report(report.coalesce(1).sortWithinPartitions("s_no"), path)
+    return read_csv_report(report, path)
 
 
 def customer_margin_less_than(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def du_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_margin_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The FY2025 above-30% report in its display layout: S.No,
     FinalCustomerName, Revenue, Cost and CM (%) as text, plus CM_Value."""
-    return margin_display(customer_margin_report(spark, base_dir))
+    return margin_display(_above_target(spark, base_dir))
 
 
 def display_number_parse(spark: SparkSession, base_dir: str) -> DataFrame:

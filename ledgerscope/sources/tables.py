@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 # Longer than any file can be older than the newest one; Spark's default of a week drops files silently.
 ANY_FILE_AGE = "36500000d"
@@ -45,6 +46,28 @@ def write_table(
     writer.parquet(path)
 
 
+def new_output(spark: SparkSession, name: str) -> str:
+    """A new path in the folder that `spark.checkpoint.dir` names, or in a temporary one on a single machine."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="ledgerscope-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_by_month(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet with one folder for each calendar month of `month`, and return the written table.
+
+    Rows of a month are brought together first, those of a large month in
+    several tasks. The write fails if `path` exists.
+    """
+    rows = df.withColumn("calendar_month", F.trunc("month", "month"))
+    rows.hint("rebalance", "calendar_month").write.partitionBy("calendar_month").parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path).select(df.columns)
+
+
+def read_csv_report(report: DataFrame, path: str) -> DataFrame:
+    """The report that write_csv_report() wrote to `path`, with its column types."""
+    return report.sparkSession.read.schema(report.schema).csv(path, header=True, encoding="UTF-8", quote='"', escape='"')
+
+
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
     """Write a report as UTF-8 CSV with a header row and no index column.
 
