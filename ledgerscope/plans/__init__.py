@@ -12,6 +12,8 @@ the report as a lazy DataFrame. Signature: (spark, base_dir) -> DataFrame.
   C&B-to-revenue ratios and share trend, segment cost shares.
 * `trend_reports` — gap-filled and observed trends at three grains, slices,
   fiscal revenue trend, active customers, forecast.
+* `driver_reports` — customer cost mix, causes of margin drops, misspelt
+  accounts, C&B comparisons for every requested period.
 * `period_reports` — period label resolution, comparison periods, display
   labels, C&B totals per requested period.
 
