@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from ledgerscope.plans import driver_reports, ledger_jobs, margin_reports, period_reports, trend_reports, variance_reports
 from ledgerscope.sources.tables import write_csv_report, write_table
 
-_MODULES = [ledger_jobs, margin_reports, period_reports, trend_reports, variance_reports]
+_MODULES = [driver_reports, ledger_jobs, margin_reports, period_reports, trend_reports, variance_reports]
 
 
 def jobs() -> dict:
