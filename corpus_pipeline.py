@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm import decontamination, mixing, similarity, tokens, toxicity
 from ledgerscope.llm.bitmap import without
 from ledgerscope.llm.queries import toxicity_sample
-from ledgerscope.llm.storage import written
+from ledgerscope.llm.storage import discard, written
 from ledgerscope.sources.tables import read_table
 
 
@@ -26,13 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its runs of five words.
+    """Keep one document of each group that shares 80% of its runs of five words.
 
-    Texts without words are in no group and stay; rows that share an id stay or go together.
+    It is the one with the smallest id; of rows that share this id one stays, and a
+    row without an id stays only if its whole group has none. Texts without words
+    are in no group and stay.
     """
-    found = similarity.similar_texts(docs)
-    copies = found.filter("doc_id > component_id").select("doc_id").distinct()
-    return without(docs, docs["doc_id"], written(copies, "copies"))
+    # Ids may repeat or be missing, so every row gets a number, written once to hold for all reads.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = similarity.similar_texts(rows.select(rank.alias("rank"), "text"), doc_id="rank")
+    copies = written(found.filter("doc_id._row != component_id._row").select("doc_id._row"), "copies")
+    discard(found)
+    return without(rows, rows["_row"], copies).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

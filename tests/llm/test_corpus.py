@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerscope.llm import decontamination, mixing, secrets, sharding, similarity, tokens
 from ledgerscope.llm.bitmap import without
 
@@ -44,6 +45,18 @@ def test_similar_texts_equal_brute_force(documents):
     assert got == {r[0]: (len(s), c) for r, s, c in zip(rows, sets, want, strict=True)}
 
 
+def test_one_document_of_each_group_of_near_copies_stays(spark, documents, odd_rows):
+    near = " ".join(f"n{k}" for k in range(60))
+    rows = [*odd_rows, (5, "another text with the id of a copy", "a"), (None, near, "a"), (None, near, "b"), (None, near + " end", "c")]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(rows), "")
+    assert kept.columns == documents(rows).columns
+    got = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    alone = [(i, t) for i, t, _ in rows if i in (1, 2, 3, 6, 7, 8) or t and t.startswith("another")]
+    assert sorted((x for x in got if x[0] is not None and x[0] != 4), key=str) == sorted(alone, key=str)
+    assert [x for x in got if x[0] == 4] == [(4, odd_rows[3][1])]
+    assert [t for i, t in got if i is None] in ([near], [near + " end"])
+
+
 def test_benchmark_overlap_counts_each_word_once(spark, documents):
     item = [f"b{k}" for k in range(14)]
     items = spark.createDataFrame([(10, " ".join(item)), (9, " ".join(item[:12])), (3, "short one"), (4, ""), (5, None)], "item_id long, text string")
