@@ -112,23 +112,42 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate([b.column(c).to_numpy(zero_copy_only=False) for b in rows]) for c in range(rows[0].num_columns)] if rows else []
 
 
-def _shared_shingles(groups: DataFrame, percent: int) -> DataFrame:
-    """The rows (shingle, group_key, n, at, size) that have a partner of fitting size; size counts the groups with the shingle."""
+def _groups(sets: DataFrame) -> DataFrame:
+    """One row of each group: group_key, n, prefix and members, the number of its different sets.
+
+    Most groups have one row only. Those rows stay where they are; only the others
+    travel, and each task sends one row of equal ones at most.
+    """
+    repeated = sets.groupBy("group_key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(bitmap(repeated, "group_key"))
+
+    @F.pandas_udf("boolean")
+    def maybe(keys: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(shared.value, keys.to_numpy().view(np.uint64)))
+
+    several = maybe("group_key")
+    alone = sets.filter(~several).select("group_key", "n", "prefix", F.lit(1).cast("long").alias("members"))
+    members = sets.filter(several).groupBy("group_key", "set_key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    return alone.union(members.groupBy("group_key").agg(F.first("n"), F.first("prefix"), F.count(F.lit(1))))
+
+
+def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rows (shingle, group_key, n, at, size) that have a partner of fitting size; size counts the sets in the groups with the shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns(batches)
         if columns:
-            order = np.lexsort((columns[1], columns[2], columns[0]))
-            shingle, key, n, at = (c[order] for c in columns)
-            first = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])])  # copies of a group count once
-            shingle, key, n, at = shingle[first], key[first], n[first], at[first]
+            order = np.lexsort((columns[2], columns[0]))
+            shingle, key, n, at, members = (c[order] for c in columns)
             fits = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= percent * n[1:])
             kept = np.concatenate([[False], fits]) | np.concatenate([fits, [False]])
-            edges = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1], [True]]))
-            size = np.repeat(np.diff(edges), np.diff(edges))
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (shingle, key, n, at, size)], ["shingle", "group_key", "n", "at", "size"])
+            shingle, key, n, at, members = (c[kept] for c in (shingle, key, n, at, members))
+            _, place = np.unique(shingle, return_inverse=True)
+            size = np.bincount(place, members).astype(np.int64)[place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (shingle, key, n, at, size)], ["shingle", "group_key", "n", "at", "size"])
 
-    rows = groups.select("group_key", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "group_key", "n", F.col("at").cast("long").alias("at"))
+    rows = _groups(sets).select("group_key", "n", "members", F.posexplode("prefix").alias("at", "shingle"))
+    rows = rows.select("shingle", "group_key", "n", F.col("at").cast("long").alias("at"), "members")
     return rows.repartition("shingle").mapInArrow(run, "shingle long, group_key long, n long, at long, size long")
 
 

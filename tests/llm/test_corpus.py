@@ -45,6 +45,14 @@ def test_similar_texts_equal_brute_force(documents):
     assert got == {r[0]: (len(s), c) for r, s, c in zip(rows, sets, want, strict=True)}
 
 
+def test_shared_shingles_count_the_sets_of_each_group_once(spark):
+    # Two groups that share shingle 7: 40 different sets with 5 copies each, and one set.
+    rows = [(9, k, 100, [7, 8]) for k in range(40) for _ in range(5)] + [(9, 99, 200, [6, 7]), (9, 98, 300, [5])]
+    sets = spark.createDataFrame(rows, "n long, set_key long, group_key long, prefix array<long>").repartition(4)
+    assert sorted(map(tuple, similarity._groups(sets).collect())) == [(100, 9, [7, 8], 40), (200, 9, [6, 7], 1), (300, 9, [5], 1)]
+    assert sorted(map(tuple, similarity._shared_shingles(sets, 80).collect())) == [(7, 100, 9, 0, 41), (7, 200, 9, 1, 41)]
+
+
 def test_one_document_of_each_group_of_near_copies_stays(spark, documents, odd_rows):
     near = " ".join(f"n{k}" for k in range(60))
     rows = [*odd_rows, (5, "another text with the id of a copy", "a"), (None, near, "a"), (None, near, "b"), (None, near + " end", "c")]
