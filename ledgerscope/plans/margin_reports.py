@@ -24,12 +24,15 @@ def _above_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.customer_margin(ledger(spark, base_dir), *FY2025, op="greater_than", lower_pct=TARGET_PCT)
 
 
-def customer_margin_report(spark: SparkSession, base_dir: str, export_path: str | None = None) -> DataFrame:
-    """Customers with FY2025 CM above 30%, ranked and numbered, exported as a
-    UTF-8 CSV file with a header row (in a new folder by default) and read from there."""
+def customer_margin_report(spark: SparkSession, base_dir: str, export_path: str | None = None, single_file: bool = False) -> DataFrame:
+    """Customers with FY2025 CM above 30%, ranked and numbered, exported as
+    UTF-8 CSV files with a header row (in a new folder by default) and read from there.
+
+    The files are written in parallel; `single_file` puts all rows into one."""
     report = _above_target(spark, base_dir)
     path = export_path or new_output(spark, "customer-margins")
-    write_csv_report(report.coalesce(1).sortWithinPartitions("s_no"), path)
+    report = report.coalesce(1) if single_file else report
+    write_csv_report(report.sortWithinPartitions("s_no"), path, single_file=single_file)
     return read_csv_report(report, path)
 
 

@@ -79,6 +79,20 @@ def test_csv_export_round_trip(spark, sf_small, scratch):
     assert got == want
 
 
+def test_csv_export_is_one_file_only_on_request(spark, sf_small, scratch):
+    files, rows = {}, {}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows share a partition
+    try:
+        for single in (False, True):
+            path = os.path.join(scratch, f"margin-files-{single}")
+            rows[single] = sorted(map(tuple, MR.customer_margin_report(spark, sf_small, export_path=path, single_file=single).collect()))
+            files[single] = sum(name.endswith(".csv") for name in os.listdir(path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert files[True] == 1 < files[False]
+    assert rows[True] == rows[False]
+
+
 def test_clean_ledger_written_by_month(spark, sf_small, sf_medium, scratch):
     from ledgerscope.plans.common import CLEAN_LEDGER_DIR_CONF, CLEAN_LEDGER_TABLE_CONF
 
