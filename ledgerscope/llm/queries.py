@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontamination, language, mixing, quality, secrets, sharding, similarity, tokens, toxicity, vectors
+from ledgerscope.llm import decontamination, language, mixing, nearest, quality, secrets, sharding, similarity, tokens, toxicity, vectors
 from ledgerscope.llm.labelled import fold, labelled_sample
 from ledgerscope.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return vectors.similar_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    rows = read_table(spark, base_dir, "embeddings")
+    return nearest.nearest_vectors(rows, rows.filter("vec_id % 50 = 0"))
