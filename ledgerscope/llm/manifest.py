@@ -11,6 +11,8 @@ path up to the root, and nothing has to be sent down again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,16 +55,30 @@ def _ordered(leaves: DataFrame) -> DataFrame:
     return ranges.join(counts, ["tree", "range"]).select("tree", "size", (F.col("at") + F.col("shift")).alias("place"), "row")
 
 
-def _parents(nodes: Column, fanout: int) -> Column:
+def _leaf(entry: Column) -> Column:
+    return entry["row"]["leaf"]
+
+
+def _itself(node: Column) -> Column:
+    return node
+
+
+def _run(nodes: Column, first: Column, fanout: int, digest: Callable[[Column], Column], among: Callable[[Column], Column]) -> Column:
+    """The digests in a run of `fanout` nodes, joined. Elements are read one by one, as slice() copies its whole array first."""
+    places = F.array(*[F.lit(k) for k in range(fanout)])
+    return F.array_join(F.transform(places, lambda k: F.when(among(k), digest(F.get(nodes, first + k)))), "")
+
+
+def _parents(nodes: Column, fanout: int, digest: Callable[[Column], Column]) -> Column:
     runs = F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / fanout).cast("int"))
-    return F.transform(runs, lambda run: F.sha2(F.array_join(F.slice(nodes, run * fanout + 1, fanout), ""), 256))
+    return F.transform(runs, lambda run: F.sha2(_run(nodes, run * fanout, fanout, digest, lambda k: F.lit(True)), 256))
 
 
-def _beside(nodes: Column, at: Column, fanout: int) -> Column:
+def _beside(nodes: Column, at: Column, fanout: int, digest: Callable[[Column], Column]) -> Column:
     """The digests before and after the node `at` in its run."""
     within = at % fanout
-    before = F.slice(nodes, at - within + 1, within)
-    return F.struct(F.array_join(before, "").alias("before"), F.array_join(F.slice(nodes, at + 2, fanout - 1 - within), "").alias("after"))
+    before = _run(nodes, at - within, fanout, digest, lambda k: k < within)
+    return F.struct(before.alias("before"), _run(nodes, at - within, fanout, digest, lambda k: k > within).alias("after"))
 
 
 def _swapped(blocks: DataFrame, span: int, fanout: int) -> DataFrame:
@@ -83,14 +99,14 @@ def _swapped(blocks: DataFrame, span: int, fanout: int) -> DataFrame:
     met = sent.groupBy("tree", "blocks", F.col("to").alias("block")).agg(
         F.array_sort(F.collect_list("sent")).alias("met"), F.max(F.when(own, F.col("proof"))).alias("proof"), F.max(F.when(own, F.col("sent"))).alias("own")
     )
-    nodes, at = F.transform("met", lambda m: m["node"]), (F.col("own.subtree") % fanout).cast("int")
+    at = (F.col("own.subtree") % fanout).cast("int")
     grown = count > span  # smaller trees are complete already
     return met.select(
         "tree",
         "blocks",
         "block",
-        F.when(grown, F.sha2(F.array_join(nodes, ""), 256)).otherwise(F.col("own.node")).alias("node"),
-        F.when(grown, F.concat("proof", F.array(_beside(nodes, at, fanout)))).otherwise(F.col("proof")).alias("proof"),
+        F.when(grown, F.sha2(F.array_join("met.node", ""), 256)).otherwise(F.col("own.node")).alias("node"),
+        F.when(grown, F.concat("proof", F.array(_beside(F.col("met"), at, fanout, lambda m: m["node"])))).otherwise(F.col("proof")).alias("proof"),
     )
 
 
@@ -102,11 +118,13 @@ def _trees(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
     """
     width = fanout**BLOCK_LEVELS
     blocks = _ordered(leaves).groupBy("tree", "size", F.floor(F.col("place") / width).alias("block"))
-    blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("place", "row"))).alias("rows")).withColumn("level0", F.transform("rows", lambda r: r["row"]["leaf"]))
-    for k in range(BLOCK_LEVELS):
+    blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("place", "row"))).alias("rows"))
+    top = F.array(F.col("rows")[0]["row"]["leaf"])  # of a tree with one leaf
+    blocks = blocks.withColumn("level1", F.when(F.col("size") > 1, _parents(F.col("rows"), fanout, _leaf)).otherwise(top))
+    for k in range(1, BLOCK_LEVELS):
         level = F.col(f"level{k}")
-        blocks = blocks.withColumn(f"level{k + 1}", F.when(F.col("size") > fanout**k, _parents(level, fanout)).otherwise(level))
-    blocks = written(blocks.drop("level0"), "manifest-blocks")
+        blocks = blocks.withColumn(f"level{k + 1}", F.when(F.col("size") > fanout**k, _parents(level, fanout, _itself)).otherwise(level))
+    blocks = written(blocks, "manifest-blocks")
     no_proof = F.array().cast("array<struct<before:string,after:string>>")
     tops = blocks.select("tree", F.ceil(F.col("size") / width).alias("blocks"), "block", F.col(f"level{BLOCK_LEVELS}")[0].alias("node"), no_proof.alias("proof"))
     most, span = tops.agg(F.max("blocks")).first()[0] or 0, 1
@@ -117,8 +135,9 @@ def _trees(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
 
 def _leaf_proof(at: Column, fanout: int) -> Column:
     """The proof inside a block for the leaf at a place of it."""
-    levels = [F.transform("rows", lambda r: r["row"]["leaf"]), *[F.col(f"level{k}") for k in range(1, BLOCK_LEVELS)]]
-    beside = [F.when(F.col("size") > fanout**k, _beside(nodes, F.floor(at / fanout**k).cast("int"), fanout)) for k, nodes in enumerate(levels)]
+    beside = [_beside(F.col("rows"), at, fanout, _leaf)]
+    beside += [_beside(F.col(f"level{k}"), F.floor(at / fanout**k).cast("int"), fanout, _itself) for k in range(1, BLOCK_LEVELS)]
+    beside = [F.when(F.col("size") > fanout**k, level) for k, level in enumerate(beside)]
     return F.filter(F.array(*beside), lambda level: level.isNotNull())
 
 
