@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.bitmap import bitmap, maybe_in
 from ledgerscope.llm.components import components, joined
 from ledgerscope.llm.storage import discard, written
-from ledgerscope.llm.words import SPACED, _mixed, blocks, find_words, text_buffers
+from ledgerscope.llm.words import SPACED, blocks, find_words, mixed, text_buffers
 
 #: Cells of the table of shingle frequencies that every task holds.
 CELL_BITS, SLICE_BITS = 22, 18
@@ -53,7 +53,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 def _set_key(own: np.ndarray) -> int:
     """A hash of a whole set, signed for Spark."""
-    return int(_mixed(np.array([own.sum() + np.uint64(len(own))]))[0].view(np.int64)) if len(own) else 0
+    return int(mixed(np.array([own.sum() + np.uint64(len(own))]))[0].view(np.int64)) if len(own) else 0
 
 
 def frequencies(docs: DataFrame, text: str, k: int) -> np.ndarray:

@@ -12,9 +12,11 @@ the vocabularies this module is for.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,90 +24,94 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.storage import discard, shared_path, written
-from ledgerscope.llm.words import SPACED_EXACT, blocks, find_words, text_buffers
+from ledgerscope.llm.words import SPACED_EXACT, blocks, mixed, text_buffers, word_edges
 
-#: Slots of the table of runs, and the most ids of a run that is kept there.
-SLOT_BITS, WIDTH = 21, 8
+#: Slots of the table of runs, and the longest run (in bytes) and the most ids that it holds.
+SLOT_BITS, RUN_BYTES, WIDTH = 21, 16, 8
+#: Ids that are packed or unpacked at once, on average.
+BLOCK_IDS = 1 << 18
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
-_LENGTHS = (np.arange(256)[:, None] >> (2 * np.arange(4)) & 3) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4)) & 3) + 1).astype(np.uint8)
+#: By length of a run, which of the 16 bytes at its start belong to it.
+_OWN = np.where(np.arange(RUN_BYTES) < np.arange(RUN_BYTES + 1)[:, None], 255, 0).astype(np.uint8).view("<u8")
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 class RunEncoder:
-    """Encodes texts run by run, and remembers the ids of runs seen before."""
+    """Encodes texts run by run, and remembers the ids of short runs seen before.
+
+    A slot of the table holds all bytes of its run, so only equal runs share
+    ids. The first run to take a slot keeps it; frequent runs come early.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.counts = np.zeros(1 << SLOT_BITS, np.int64)
-        self.ids = np.zeros(WIDTH << SLOT_BITS, np.uint32)
-        self.marks = {ord(c): self._ids([c])[0] for c in ",."}
-
-    def _ids(self, runs: list[str]) -> list[list[int]]:
-        """The ids of each run. All runs are encoded as one text and told apart by place."""
+        self.lower = '"Lowercase"' in json.dumps(json.loads(tokenizer_json).get("normalizer"))
+        self.runs = np.zeros((1 << SLOT_BITS, 2), np.uint64)
+        self.sizes, self.counts = np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(1 << SLOT_BITS, np.uint8)
+        self.ids = np.zeros((1 << SLOT_BITS, WIDTH), np.uint32)
+        self.marks = {ord(c): self._ids([c])[0][0] for c in ",."}
+
+    def _ids(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs, and where those of each start. Runs are encoded as one text and told apart by place."""
         found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
         starts = np.cumsum([0] + [len(r) + 1 for r in runs])
-        at = np.array([a for a, _ in found.offsets], np.int64)
-        edges = np.searchsorted(at, starts)
-        ids = found.ids
-        return [ids[edges[k] : edges[k + 1]] for k in range(len(runs))]
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts data[offsets[i]:offsets[i + 1]], and where each text's ids start."""
-        words = find_words(data, offsets, SPACED_EXACT)
-        n = len(words.starts)
-        if not n:
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts, ends, hashes = words.starts, words.ends, words.hashes
-        # A comma or full stop after a letter or digit is a token of its own: hash the word without it.
+        at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+        return np.array(found.ids, np.uint32), np.searchsorted(at, starts)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts data[offsets[i]:offsets[i + 1]], each followed by end_id, and where each text's ids start."""
+        texts = np.arange(len(offsets))
+        if not len(data):
+            return np.full(len(offsets) - 1, end_id, np.uint32), texts
+        if self.lower:  # the tokenizer ignores case, so the table may too
+            data = _LOWER[data]
+        starts, ends = word_edges(data, offsets, SPACED_EXACT)
+        # A comma or full stop after a letter or digit is a token of its own; the run ends before it.
         last = data[ends - 1]
         marked = (ends - starts > 1) & _ALNUM[data[np.maximum(ends - 2, 0)]] & ((last == ord(",")) | (last == ord(".")))
-        cut = find_words(np.where(self._marks_at(len(data), ends[marked] - 1), np.uint8(32), data), offsets, SPACED_EXACT) if marked.any() else words
-        hashes, ends = cut.hashes, cut.ends
-        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        other: dict[int, list[int]] = {}
-        missing = np.flatnonzero(self.keys[slots] != hashes)
-        if len(missing):
-            _, first = np.unique(hashes[missing], return_index=True)
-            new = missing[first]
-            raw = data.tobytes()
-            for at in range(0, len(new), 5000):
-                part = new[at : at + 5000]
-                runs = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
-                for k, ids in zip(part.tolist(), self._ids(runs), strict=True):
-                    if len(ids) <= WIDTH:
-                        slot = slots[k]
-                        self.keys[slot], self.counts[slot] = hashes[k], len(ids)
-                        self.ids[slot * WIDTH : slot * WIDTH + len(ids)] = ids
-                    other[int(hashes[k])] = ids
-        # Runs that lost their slot again, or have too many ids for one, are filled in by hand.
-        apart = missing[self.keys[slots[missing]] != hashes[missing]] if len(missing) else missing
-        counts = self.counts[slots]
-        apart = np.union1d(apart, np.flatnonzero(self.keys[slots] != hashes))
-        by_hand = [self._one(int(hashes[k]), data, int(starts[k]), int(ends[k]), other) for k in apart.tolist()]
-        counts[apart] = [len(x) for x in by_hand]
+        ends = ends - marked
+        sizes = np.minimum(ends - starts, 255).astype(np.uint8)
+        padded = np.concatenate([data, np.zeros(RUN_BYTES, np.uint8)])
+        runs = np.lib.stride_tricks.sliding_window_view(padded, RUN_BYTES)[starts].view("<u8") & _OWN[np.minimum(sizes, RUN_BYTES)]
+        slots = (mixed(runs[:, 0] ^ mixed(runs[:, 1] + sizes)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        held = self.runs[slots]
+        missing = np.flatnonzero((self.sizes[slots] != sizes) | (held[:, 0] != runs[:, 0]) | (held[:, 1] != runs[:, 1]))
+        counts = self.counts[slots].astype(np.int64)
+        raw, index = data.tobytes(), {}
+        which = np.array([index.setdefault(raw[a:b], len(index)) for a, b in zip(starts[missing].tolist(), ends[missing].tolist(), strict=True)], np.int64)
+        new_ids, edges = self._ids([word.decode("utf-8", "replace") for word in index])
+        lengths = np.diff(edges)
+        counts[missing] = lengths[which]
         total = counts + marked
         at = np.concatenate([[0], np.cumsum(total)])
-        within = np.arange(at[-1]) - np.repeat(at[:-1], total)
-        out = self.ids[np.minimum(np.repeat(slots * WIDTH, total) + within, len(self.ids) - 1)]
-        for k, ids in zip(apart.tolist(), by_hand, strict=True):
-            out[at[k] : at[k] + len(ids)] = ids
-        for mark, ids in self.marks.items():
-            out[at[1:][marked & (last == mark)] - 1] = ids[0]
-        return out, at[words.first]
-
-    def _marks_at(self, n: int, places: np.ndarray) -> np.ndarray:
-        out = np.zeros(n, bool)
-        out[places] = True
-        return out
+        out = self.ids.ravel()[np.minimum(np.repeat(slots * WIDTH - at[:-1], total) + np.arange(at[-1]), self.ids.size - 1)]
+        before = np.cumsum(counts[missing]) - counts[missing]
+        places = np.arange(counts[missing].sum())
+        out[np.repeat(at[missing] - before, counts[missing]) + places] = new_ids[np.repeat(edges[which] - before, counts[missing]) + places]
+        for mark, mark_id in self.marks.items():
+            out[at[1:][marked & (last == mark)] - 1] = mark_id
+        if len(missing):
+            first = missing[np.unique(which, return_index=True)[1]]
+            self._remember(slots[first], runs[first], sizes[first], new_ids, edges)
+        first = at[np.searchsorted(starts, offsets)]
+        return np.insert(out, first[1:], np.uint32(end_id)), first + texts
 
-    def _one(self, key: int, data: np.ndarray, start: int, end: int, known: dict[int, list[int]]) -> list[int]:
-        if key not in known:
-            known[key] = self._ids([data[start:end].tobytes().decode("utf-8", "replace")])[0]
-        return known[key]
+    def _remember(self, slots: np.ndarray, runs: np.ndarray, sizes: np.ndarray, ids: np.ndarray, edges: np.ndarray) -> None:
+        """Put new runs into free slots, if they are short enough."""
+        lengths = np.diff(edges)
+        fit = np.flatnonzero((sizes <= RUN_BYTES) & (lengths <= WIDTH) & (self.sizes[slots] == 0))
+        fit = fit[np.unique(slots[fit], return_index=True)[1]]
+        slots = slots[fit]
+        self.runs[slots], self.sizes[slots], self.counts[slots] = runs[fit], sizes[fit], lengths[fit]
+        self.ids[slots] = ids[np.minimum(edges[fit, None] + np.arange(WIDTH), max(len(ids) - 1, 0))] if len(ids) else 0
 
 
 _encoders: dict[int, RunEncoder] = {}
@@ -120,73 +126,99 @@ def _encoder(tokenizer_json: str) -> RunEncoder:
     return _encoders[key]
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of some ranks below 2**32."""
+def _binary(data: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _bytes(values: pa.Array) -> np.ndarray:
+    """All bytes of an array of binary values, one after the other."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
+
+
+def _in_fours(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts if it takes a multiple of four places, and the place of each of its ids."""
+    counts = np.diff(first)
+    wide = np.concatenate([[0], np.cumsum(-(-counts // 4) * 4)])
+    return wide, np.arange(first[-1]) + np.repeat(wide[:-1] - first[:-1], counts)
+
+
+def pack(ranks: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of texts that hold the ranks first[i] up to first[i + 1]."""
     ranks = ranks.astype("<u4")
-    lengths = 1 + (ranks > 0xFF).astype(np.int64) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.int64)
-    codes[: len(ranks)] = lengths - 1
-    control = (codes.reshape(-1, 4) << (2 * np.arange(4))).sum(1).astype(np.uint8)
+    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    wide, places = _in_fours(first)
+    codes = np.zeros(wide[-1], np.uint8)
+    codes[places] = lengths - 1
+    codes = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
     used = np.arange(4) < lengths[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return _binary(codes[:, 0] | codes[:, 1] | codes[:, 2] | codes[:, 3], wide // 4), _binary(ranks.view(np.uint8).reshape(-1, 4)[used], ends[first])
 
 
-def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The n ranks that pack() wrote."""
-    lengths = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+def unpack(control: pa.Array, data: pa.Array, first: np.ndarray) -> np.ndarray:
+    """The ranks that pack() was given."""
+    _, places = _in_fours(first)
+    lengths = _LENGTHS[_bytes(control)].ravel()[places]
+    out = np.zeros((first[-1], 4), np.uint8)
+    out[np.arange(4) < lengths[:, None]] = _bytes(data)
     return out.view("<u4").ravel()
 
 
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows of a batch in parts, with the ranks of each part and where those of each row start."""
+    first = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
+    for i, j in blocks(first, BLOCK_IDS):
+        part, own = batch.slice(i, j - i), first[i : j + 1] - first[i]
+        yield part, unpack(part.column("control"), part.column("data"), own), own
+
+
 def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, doc_id: str, text: str) -> DataFrame:
-    """The ids of each text and end_id, packed as they are: doc_id, tie, n_tokens, control and data."""
+    """The ids of each text and end_id, packed as they are: doc_id, tie, n_tokens, control and data.
+
+    Each task adds a row of its own, in which only `counts` is set: how often it met each id.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], np.uint32)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder, total, kind = _encoder(shared.value), np.zeros(1 << 16, np.int64), None
         for batch in batches:
+            kind = batch.schema.field(0).type
             data, offsets = text_buffers(batch.column(2))
-            texts = []
             for i, j in blocks(offsets):
-                found, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                texts += [np.concatenate([found[first[k] : first[k + 1]], end]) for k in range(j - i)]
-            yield _packed_batch(batch.column(0), batch.column(1), texts)
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, _packed_schema(rows))
-
+                ids, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], end_id)
+                met = np.bincount(ids, minlength=len(total))
+                total = met + np.pad(total, (0, len(met) - len(total)))
+                columns = [batch.column(0)[i:j], batch.column(1)[i:j], pa.array(np.diff(first)), *pack(ids, first), pa.nulls(j - i, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, CODED)
+        if kind is not None:
+            empty = [pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*empty, pa.array([total.astype("<i8").tobytes()], pa.binary())], CODED)
 
-def _packed_schema(rows: DataFrame) -> str:
-    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tie long, n_tokens long, control binary, data binary"
+    return rows.mapInArrow(run, f"{_packed_schema(rows)}, counts binary")
 
 
-def _packed_batch(doc_ids: pa.Array, ties: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
-    packed = [pack(t) for t in texts]
-    columns = [pa.array([len(t) for t in texts], pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
-    return pa.RecordBatch.from_arrays([doc_ids, ties, *columns], ["doc_id", "tie", "n_tokens", "control", "data"])
+CODED = ["doc_id", "tie", "n_tokens", "control", "data", "counts"]
 
 
-def _unpacked(control: pa.Array, data: pa.Array, n_tokens: pa.Array) -> Iterator[np.ndarray]:
-    for c, d, n in zip(control, data, n_tokens.to_pylist(), strict=True):
-        yield unpack(c.as_buffer(), d.as_buffer(), n)
+def _packed_schema(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tie long, n_tokens long, control binary, data binary"
 
 
 def ranked_ids(coded: DataFrame) -> np.ndarray:
     """All ids that occur in the encoded texts, the most frequent first (equally frequent ones by id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in _unpacked(*batch.columns):
-                if len(ids) and (high := int(ids.max())) >= len(total):
-                    total = np.pad(total, (0, high + 1 - len(total)))
-                np.add.at(total, ids, 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    counts = coded.select("control", "data", "n_tokens").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            for counts in batch.column(0):
+                total = np.frombuffer(counts.as_buffer(), "<i8")
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    counts = coded.select("counts").filter("counts is not null").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return np.array([r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()], np.uint32)
 
 
@@ -211,29 +243,35 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _packed_batch(batch.column(0), batch.column(1), [shared.value[ids] for ids in _unpacked(*batch.columns[2:])])
+            for part, ids, first in _unpacked(batch):
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *pack(shared.value[ids], first)], CODED[:5])
 
-    rows = coded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ranked = rows.select("doc_id", "tie", "control", "data", "n_tokens").mapInArrow(run, _packed_schema(rows))
+    rows = coded.filter("counts is null").drop("counts").repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ranked = rows.select(*CODED[:5]).mapInArrow(run, _packed_schema(rows))
     ranked.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
     discard(coded)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Decode the files: doc_id, start (ids of all documents before), n_tokens and ids (little-endian, four bytes each)."""
+def read_tokens(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """Decode the files: doc_id, tie, part, n_tokens and ids (little-endian, four bytes each).
+
+    With checksums, ids_crc32 takes the place of ids, which then never leave the tasks that decode them.
+    """
     ids = np.frombuffer(bytes(spark.read.parquet(f"{path}/ranks").first()["ids"]), np.uint32)
     shared = spark.sparkContext.broadcast(ids)
     coded = spark.read.parquet(f"{path}/documents")
+    name, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranks = _unpacked(batch.column(3), batch.column(4), batch.column(2))
-            decoded = [shared.value[own].astype("<u4").tobytes() for own in ranks]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(5), batch.column(2), pa.array(decoded, pa.binary())], ["doc_id", "tie", "part", "n_tokens", "ids"])
+            for part, ranks, first in _unpacked(batch):
+                data = shared.value[ranks].astype("<u4").view(np.uint8)
+                edges = (4 * first).tolist()
+                last = pa.array([zlib.crc32(data[i:j]) for i, j in pairwise(edges)], pa.int64()) if checksums else _binary(data, 4 * first)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "tie", "part", "n_tokens")), last], ["doc_id", "tie", "part", "n_tokens", name])
 
-    kind = coded.schema["doc_id"].dataType.simpleString()
-    decoded = coded.select("doc_id", "tie", "n_tokens", "control", "data", "part").mapInArrow(run, f"doc_id {kind}, tie long, part int, n_tokens long, ids binary")
-    return decoded
+    key = coded.schema["doc_id"].dataType.simpleString()
+    return coded.select(*CODED[:5], "part").mapInArrow(run, f"doc_id {key}, tie long, part int, n_tokens long, {name} {kind}")
 
 
 def with_starts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -256,5 +294,4 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, path: str | Non
     spark = docs.sparkSession
     path = path or shared_path(spark, "tokens")
     write_tokens(docs, path, tokenizer_json, end_id)
-    rows = read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return with_starts(rows, spark.read.parquet(f"{path}/documents").select("part", "n_tokens"))
+    return with_starts(read_tokens(spark, path, checksums=True), spark.read.parquet(f"{path}/documents").select("part", "n_tokens"))

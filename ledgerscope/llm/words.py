@@ -22,7 +22,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit."""
     x = x ^ (x >> np.uint64(30))
     x *= np.uint64(0xBF58476D1CE4E5B9)
@@ -36,7 +36,7 @@ def _byte_values(is_word: np.ndarray, fold_case: bool) -> np.ndarray:
     """A random-looking 64-bit value for each byte, with fold_case one for both cases of A-Z, 0 outside words."""
     codes = np.arange(256)
     folded = np.where(fold_case & (codes >= 65) & (codes <= 90), codes + 32, codes)
-    return np.where(is_word, _mixed(folded.astype(np.uint64) + np.uint64(0x51A9)), np.uint64(0))
+    return np.where(is_word, mixed(folded.astype(np.uint64) + np.uint64(0x51A9)), np.uint64(0))
 
 
 def _word_bytes(separators: list[tuple[int, int]]) -> np.ndarray:
@@ -126,14 +126,8 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, stem_bytes: int = 0) -> Words:
-    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z unless the rule tells them apart.
-
-    With stem_bytes, each word is also hashed by its first so many bytes.
-    """
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, np.zeros(0, np.uint64))
+def word_edges(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts data[offsets[i]:offsets[i + 1]] start and end."""
     inside = rule.is_word[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -142,14 +136,25 @@ def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, stem_bytes
     begins[edges] = inside[edges]
     edges = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     stops[edges] = inside[edges]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, stem_bytes: int = 0) -> Words:
+    """All words of the texts data[offsets[i]:offsets[i + 1]], with A-Z read as a-z unless the rule tells them apart.
+
+    With stem_bytes, each word is also hashed by its first so many bytes.
+    """
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, np.zeros(0, np.uint64))
+    starts, ends = word_edges(data, offsets, rule)
     up, down = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(rule.values[data] * up[: len(data)], out=sums[1:])
-    hashes = _mixed((sums[ends] - sums[starts]) * down[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
     stems = hashes
     if stem_bytes:
-        stems = _mixed((sums[np.minimum(ends, starts + stem_bytes)] - sums[starts]) * down[starts] + np.uint64(stem_bytes))
+        stems = mixed((sums[np.minimum(ends, starts + stem_bytes)] - sums[starts]) * down[starts] + np.uint64(stem_bytes))
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, stems)
 
 
@@ -167,7 +172,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.nda
     for i in np.flatnonzero((counts > 0) & (counts < k)):
         own = words[first[i] : first[i + 1]]
         out[at[i]] = np.uint64(len(own)) + sum((own[j : j + 1] * _place(j) for j in range(len(own))), np.zeros(1, np.uint64))[0]
-    return _mixed(out), at
+    return mixed(out), at
 
 
 def _place(j: int) -> np.uint64:
@@ -183,4 +188,4 @@ def run_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray
     runs = np.full(len(at), k, np.uint64)
     for j in range(k):
         runs += words[at + j] * _place(j)
-    return _mixed(runs), at
+    return mixed(runs), at

@@ -117,9 +117,29 @@ def test_rows_without_listed_keys_stay(spark, documents):
 
 
 def test_packed_ranks_round_trip():
-    ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], np.uint32)
-    for n in range(9):
-        assert (tokens.unpack(*tokens.pack(ranks[:n]), n) == ranks[:n]).all()
+    ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7] * 3, np.uint32)
+    for first in ([0], [0, 0], [0, 1, 1, 6, 14, 14, 24], [0, 24]):
+        first = np.array(first)
+        assert (tokens.unpack(*tokens.pack(ranks[: first[-1]], first), first) == ranks[: first[-1]]).all()
+
+
+def test_encoder_tells_all_runs_apart(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "SLOT_BITS", 7)  # so that most runs find their slot taken
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.RunEncoder(f.read())
+    # These two have equal polynomial hashes modulo 2**64, whatever the base.
+    clash = ["".join("ab"[(k.bit_count() + flip) % 2] for k in range(2048)) for flip in (0, 1)]
+    random = np.random.default_rng(7)
+    pieces = [*clash, "a\0", "a", "sixteen-letters!", "sixteen-letters!?", "über,", "x.", "...", "Straßenbahnhaltestelle,", "\u4f60\u597d", *(f"w{k}" * (1 + k % 6) for k in range(300))]
+    for _ in range(5):
+        texts = [" ".join(random.choice(pieces, n)) for n in random.integers(0, 60, 40)] + ["", " \n"]
+        data = [t.encode() for t in texts]
+        offsets = np.cumsum([0] + [len(d) for d in data])
+        ids, first = encoder.encode(np.frombuffer(b"".join(data), np.uint8), offsets, 2)
+        for k, text in enumerate(texts):
+            assert ids[first[k] : first[k + 1]].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
 def test_secrets_tell_copied_from_owned(documents):
