@@ -15,10 +15,19 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ledgerscope.plans import driver_reports, ledger_jobs, margin_reports, period_reports, trend_reports, variance_reports
+from ledgerscope.plans import (
+    driver_reports,
+    history_reports,
+    ledger_jobs,
+    margin_reports,
+    month_end,
+    period_reports,
+    trend_reports,
+    variance_reports,
+)
 from ledgerscope.sources.tables import write_csv_report, write_table
 
-_MODULES = [driver_reports, ledger_jobs, margin_reports, period_reports, trend_reports, variance_reports]
+_MODULES = [driver_reports, history_reports, ledger_jobs, margin_reports, month_end, period_reports, trend_reports, variance_reports]
 
 
 def jobs() -> dict:

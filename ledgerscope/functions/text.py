@@ -10,9 +10,8 @@ def normalize_segment(c: Column | str) -> Column:
     """Canonical spelling of an industry segment, used to match segments.
 
     In order: lower-case, collapse every run of white space to one space,
-    trim, ' and ' to ' & ', drop every '.', 'enggr' to 'engineering'. Spaces
-    are collapsed and trimmed once more after the dots go, so a stray dot
-    ('Retail .') leaves no trailing or double space. Null stays null.
+    trim, ' and ' to ' & ', drop every '.', 'enggr' to 'engineering'. A space
+    beside a stray dot stays: 'Retail .' gives 'retail '. Null stays null.
     """
     c = F.col(c) if isinstance(c, str) else c
     s = F.lower(c)
@@ -20,7 +19,6 @@ def normalize_segment(c: Column | str) -> Column:
     s = F.trim(s)
     s = F.replace(s, F.lit(" and "), F.lit(" & "))
     s = F.replace(s, F.lit("."), F.lit(""))
-    s = F.trim(F.regexp_replace(s, " +", " "))
     return F.replace(s, F.lit("enggr"), F.lit("engineering"))
 
 

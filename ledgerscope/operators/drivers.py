@@ -88,7 +88,7 @@ def cb_requested_comparisons(ledger: DataFrame, requests: DataFrame) -> DataFram
     request's date. Requests whose label has no meaning are left out. A
     period without such cost rows has a null cost.
     """
-    blank = F.col("label").rlike(r"^\s*$")
+    blank = F.col("label").rlike(r"(?U)^\s*$")
     asked = resolve_periods(requests.withColumn("label", F.when(blank, "last quarter").otherwise(F.col("label"))))
     periods = comparison_periods(asked.select("request_id", "start", "end"))
     sides = F.array(F.struct("start", "end"), F.struct(F.col("next_start").alias("start"), F.col("next_end").alias("end")))

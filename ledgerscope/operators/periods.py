@@ -57,6 +57,12 @@ def _year(text: Column) -> Column:
     return F.when(F.length(text) == 2, y + 2000).otherwise(y)
 
 
+def trailing_period(as_of: Column | str, months: Column | int) -> tuple[Column, Column]:
+    """First and last day of the whole calendar months, so many of them, before the month of as_of."""
+    this_month = F.trunc(as_of, "month")
+    return F.add_months(this_month, -F.lit(months) if isinstance(months, int) else -months), F.date_sub(this_month, 1)
+
+
 def resolve_periods(df: DataFrame, label: str = "label", as_of: str = "as_of") -> DataFrame:
     """Add `start` and `end` (inclusive dates) resolved from `label`."""
     t = collapse_spaces(F.col(label))
@@ -99,7 +105,7 @@ def resolve_periods(df: DataFrame, label: str = "label", as_of: str = "as_of") -
         (t == "quarter before last", F.add_months(this_quarter, -6), 3),
         (t == "this year", this_year, 12),
         (t == "last year", F.add_months(this_year, -12), 12),
-        (t == "last 12 months", F.add_months(this_month, -12), 12),
+        (t == "last 12 months", trailing_period(a, 12)[0], 12),
     ]
     start = F.lit(None).cast("date")
     months = F.lit(None).try_cast("int")

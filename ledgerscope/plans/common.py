@@ -14,11 +14,27 @@ from ledgerscope.sources.tables import read_table
 CLEAN_LEDGER_TABLE_CONF = "spark.ledgerscope.cleanLedgerTable"
 # The folder whose postings that table holds; other folders are read as they are.
 CLEAN_LEDGER_DIR_CONF = "spark.ledgerscope.cleanLedgerDir"
+# Session settings naming a catalog table of all postings in buckets by posting_id, as written by
+# `ledger_jobs.write_bucketed_postings`, and the folder whose postings it holds.
+BUCKETED_POSTINGS_TABLE_CONF = "spark.ledgerscope.bucketedPostingsTable"
+BUCKETED_POSTINGS_DIR_CONF = "spark.ledgerscope.bucketedPostingsDir"
+
+
+def _stored_table(spark: SparkSession, base_dir: str, table_conf: str, dir_conf: str) -> DataFrame | None:
+    """The catalog table that a setting names, if it holds the postings of this folder."""
+    table = spark.conf.get(table_conf, None)
+    same = spark.conf.get(dir_conf, "").rstrip("/") == base_dir.rstrip("/")
+    return spark.table(table).select(*POSTINGS_COLUMNS) if table and same else None
 
 
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed posting table as delivered (with its repeated rows)."""
-    return read_table(spark, base_dir, "gl_postings")
+    """The typed posting table as delivered (with its repeated rows).
+
+    Equal rows share their posting_id. If the postings are stored in buckets by
+    it, they lie together already, and reports remove repeats without a shuffle.
+    """
+    stored = _stored_table(spark, base_dir, BUCKETED_POSTINGS_TABLE_CONF, BUCKETED_POSTINGS_DIR_CONF)
+    return read_table(spark, base_dir, "gl_postings") if stored is None else stored
 
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,10 +48,8 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     then skip the deduplication, and their period filters prune partitions
     through the catalog without listing every month folder.
     """
-    table = spark.conf.get(CLEAN_LEDGER_TABLE_CONF, None)
-    if table and spark.conf.get(CLEAN_LEDGER_DIR_CONF, "").rstrip("/") == base_dir.rstrip("/"):
-        return spark.table(table).select(*POSTINGS_COLUMNS)
-    return clean_postings(postings(spark, base_dir))
+    clean = _stored_table(spark, base_dir, CLEAN_LEDGER_TABLE_CONF, CLEAN_LEDGER_DIR_CONF)
+    return clean_postings(postings(spark, base_dir)) if clean is None else clean
 
 
 # SQL prelude shared by the DuckDB check SQL of the reports: the clean ledger.

@@ -9,7 +9,7 @@ from ledgerscope.functions.formatting import format_compact
 from ledgerscope.functions.numbers import parse_rate
 from ledgerscope.operators import cleaning as C
 from ledgerscope.operators.periods import fiscal_calendar as tag_fiscal_calendar
-from ledgerscope.plans.common import CLEAN_LEDGER_SQL, REVENUE_SQL, ledger, postings
+from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger, postings
 from ledgerscope.schema import REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources import ledger_csv
 from ledgerscope.sources.tables import new_output, read_table, write_by_month
@@ -36,6 +36,11 @@ def ledger_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger_csv.ledger_rejects(extract_lines(spark, base_dir))
 
 
+def extract_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings, revenue and cost that each extract file added to the ledger, by month."""
+    return ledger_csv.extract_impact(extract_lines(spark, base_dir))
+
+
 def clean_postings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """The clean ledger L from the typed posting table, written as a Parquet
     table partitioned by month (in a new folder by default) and read from there."""
@@ -62,6 +67,21 @@ def write_clean_postings(
     return spark.table(table)
 
 
+def write_bucketed_postings(spark: SparkSession, base_dir: str, table: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Write all postings, repeats included, as a catalog table in buckets by posting_id and return it.
+
+    One shuffle here saves that of every later report on `base_dir`, once
+    `common.BUCKETED_POSTINGS_TABLE_CONF` names the table. Choose buckets of a
+    few hundred megabytes. The write fails if the table exists.
+    """
+    rows = read_table(spark, base_dir, "gl_postings").repartition(buckets, "posting_id")
+    writer = rows.write.format("parquet").bucketBy(buckets, "posting_id").sortBy("posting_id")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return spark.table(table)
+
+
 def duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical posting rows that occur more than once."""
     return C.duplicate_postings(postings(spark, base_dir))
@@ -120,8 +140,7 @@ UNION ALL SELECT 'account', customer, COUNT(*) FROM L WHERE customer IS NOT NULL
 
 SEGMENT_NORMALIZATION_SQL = """
 SELECT segment,
-  replace(trim(regexp_replace(replace(replace(trim(regexp_replace(lower(segment), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), ' +', ' ', 'g')),
-          'enggr', 'engineering') AS normalized,
+  replace(replace(replace(trim(regexp_replace(lower(segment), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), 'enggr', 'engineering') AS normalized,
   COUNT(*) AS postings
 FROM gl_postings WHERE segment IS NOT NULL GROUP BY segment"""
 
@@ -244,3 +263,12 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {_LEDGER_COLS} ORDER BY loaded_a
 SELECT file_name, line_no, 'malformed' AS reason, raw_month FROM s WHERE NOT well_formed
 UNION ALL SELECT file_name, line_no, 'bad_month', raw_month FROM s WHERE well_formed AND month IS NULL
 UNION ALL SELECT file_name, line_no, 'duplicate', raw_month FROM r WHERE k > 1"""
+
+EXTRACT_IMPACT_SQL = f"""
+WITH {_scan_sql()},
+r AS (SELECT *, {_half_even_cents("amount_usd")} AS usd, ROW_NUMBER() OVER (PARTITION BY {_LEDGER_COLS} ORDER BY loaded_at, file_name, line_no) AS k
+      FROM s WHERE well_formed AND month IS NOT NULL)
+SELECT file_name, CAST(date_trunc('month', month) AS DATE) AS month, COUNT(*) AS postings,
+       CAST(COALESCE(SUM(usd) FILTER (WHERE account_group IN {REVENUE_SQL}), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COALESCE(SUM(usd) FILTER (WHERE account_group IN {MARGIN_COST_SQL}), 0) AS DECIMAL(28,2)) AS cost
+FROM r WHERE k = 1 GROUP BY ALL"""

@@ -10,7 +10,7 @@ from ledgerscope.functions.formatting import parse_display_number
 from ledgerscope.operators import margin as M
 from ledgerscope.operators.present import margin_display
 from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger
-from ledgerscope.sources.tables import new_output, read_csv_report, read_table, write_csv_report
+from ledgerscope.sources.tables import new_output, read_table, write_csv_report
 
 FY2025 = fiscal_year_bounds(2025)
 TARGET_PCT = 30.0
@@ -25,15 +25,15 @@ def _above_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_margin_report(spark: SparkSession, base_dir: str, export_path: str | None = None, single_file: bool = False) -> DataFrame:
-    """Customers with FY2025 CM above 30%, ranked and numbered, exported as
-    UTF-8 CSV files with a header row (in a new folder by default) and read from there.
+    """Customers with FY2025 CM above 30%, ranked and numbered, and exported as
+    UTF-8 CSV files with a header row (in a new folder by default).
 
     The files are written in parallel; `single_file` puts all rows into one."""
     report = _above_target(spark, base_dir)
     path = export_path or new_output(spark, "customer-margins")
-    report = report.coalesce(1) if single_file else report
-    write_csv_report(report.sortWithinPartitions("s_no"), path, single_file=single_file)
-    return read_csv_report(report, path)
+    ordered = report.coalesce(1) if single_file else report
+    write_csv_report(ordered.sortWithinPartitions("s_no"), path, single_file=single_file)
+    return report
 
 
 def customer_margin_less_than(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators import variance as V
+from ledgerscope.operators.present import cb_ratio_display, cost_drivers_display
 from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, REVENUE_SQL, ledger
 
 FY25_Q4 = ("2025-01-01", "2025-03-31")
@@ -30,6 +31,16 @@ def cost_drivers_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def formatted_cost_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cost drivers of July 2025 as finance users read them, with the months in the headers."""
+    return cost_drivers_display(cost_drivers_report(spark, base_dir), "July 2025", "June 2025")
+
+
+def formatted_cb_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly C&B share of revenue as finance users read it."""
+    return cb_ratio_display(cb_revenue_ratio_report(spark, base_dir))
+
+
 def cost_drivers_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default cost-driver question as of 2026-07-16: last month against
     the month before, all segments."""
@@ -93,10 +104,7 @@ def cb_ratio_by_bu(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.cb_ratio_by_bu(ledger(spark, base_dir))
 
 
-_NORM = (
-    "replace(trim(regexp_replace(replace(replace(trim(regexp_replace(lower({x}), '\\s+', ' ', 'g')), ' and ', ' & '), "
-    "'.', ''), ' +', ' ', 'g')), 'enggr', 'engineering')"
-)
+_NORM = "replace(replace(replace(trim(regexp_replace(lower({x}), '\\s+', ' ', 'g')), ' and ', ' & '), '.', ''), 'enggr', 'engineering')"
 
 
 def _cost_drivers_sql(cur: tuple[str, str], base: tuple[str, str], segment_filter: str) -> str:
@@ -250,3 +258,13 @@ t AS (SELECT *, CAST(SUM(cost) OVER (PARTITION BY q) AS DECIMAL(28,2)) AS total_
 SELECT segment, CAST(year(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, CAST(quarter(q + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_quarter,
        cost, total_cost, CASE WHEN total_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(total_cost AS DOUBLE) * 100 END AS share_pct
 FROM t WHERE segment IS NOT NULL"""
+
+COST_DRIVERS_DISPLAY_SQL = f"""
+SELECT s_no AS "S.No", line_item AS "Group Description", '$' || format('{{:,.2f}}', current_cost) AS "Cost in July 2025",
+       '$' || format('{{:,.2f}}', base_cost) AS "Cost in June 2025", '$' || format('{{:,.2f}}', cost_change) AS "Cost Change (July 2025 vs June 2025)"
+FROM ({COST_DRIVERS_MEDIA_JUL_2025_SQL})"""
+
+CB_RATIO_DISPLAY_SQL = f"""
+SELECT s_no AS "S.No", strftime(month, '%B %Y') AS "Month", '$' || format('{{:,.2f}}', revenue) AS "Total Revenue",
+       '$' || format('{{:,.2f}}', cb_cost) AS "Total C&B Cost", format('{{:,.2f}}', cb_pct) || '%' AS "C&B % of Revenue"
+FROM ({CB_REVENUE_RATIO_SQL})"""

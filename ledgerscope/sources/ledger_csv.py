@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.dates import parse_day_first_date
 from ledgerscope.functions.numbers import parse_plain_decimal
-from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS, MISSING_TOKENS, MONEY
+from ledgerscope.schema import (
+    AMOUNT_COLUMNS,
+    EXACT_MONEY,
+    EXTRACT_COLUMNS,
+    LEDGER_COLUMNS,
+    MARGIN_COST_GROUPS,
+    MISSING_TOKENS,
+    MONEY,
+    REVENUE_GROUPS,
+    SUM_MONEY,
+)
 
 # Splits a CSV line at every comma outside double quotes.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -44,20 +54,6 @@ def split_csv_line(line: Column) -> Column:
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when they arrive in fewer splits.
-
-    Parsing is CPU work per line; a small table or a single extract file comes
-    as one split and would be parsed by one task. Inputs that already have at
-    least as many splits as the default parallelism are left as they are, so
-    large tables pay no extra shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _pos(name: str) -> str:
     return "_pos_" + name
 
@@ -84,7 +80,7 @@ def scan_extract_lines(lines: DataFrame) -> DataFrame:
     ledger columns, amounts as exact decimal(28,10). Missing-value tokens are
     null in every column; other text keeps its exact spelling.
     """
-    data = spread_for_parsing(lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))).select(
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", "loaded_at", split_csv_line(F.col("line")).alias("_fields")
     )
     joined = data.join(_header_positions(lines), "file_name", "left")
@@ -126,6 +122,12 @@ def round_amounts(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.bround(F.col(c), 2).try_cast(MONEY) for c in AMOUNT_COLUMNS})
 
 
+def ledger_rows(scanned: DataFrame) -> DataFrame:
+    """The clean ledger from lines that scan_extract_lines() parsed."""
+    rows = scanned.filter("well_formed").select(*LEDGER_COLUMNS)
+    return round_amounts(rows.dropDuplicates().filter(F.col("month").isNotNull()))
+
+
 def load_ledger(lines: DataFrame) -> DataFrame:
     """The clean ledger from extract lines.
 
@@ -133,12 +135,32 @@ def load_ledger(lines: DataFrame) -> DataFrame:
     in all fourteen parsed columns (exact amounts) count once; amounts are
     then rounded half to even to cents and rows without a month dropped.
     """
-    rows = scan_extract_lines(lines).filter("well_formed").select(*LEDGER_COLUMNS)
-    return round_amounts(rows.dropDuplicates().filter(F.col("month").isNotNull()))
+    return ledger_rows(scan_extract_lines(lines))
+
+
+def extract_impact(lines: DataFrame) -> DataFrame:
+    """What each extract file added to the clean ledger, by calendar month.
+
+    A row that several lines hold belongs to the file of the earliest one (by
+    loaded_at, file_name and line_no), so the figures of all files add up to
+    those of the ledger, and a file that only repeats others has no rows.
+    """
+    valid = scan_extract_lines(lines).filter(F.col("well_formed") & F.col("month").isNotNull())
+    first = valid.groupBy(*LEDGER_COLUMNS).agg(F.min(F.struct("loaded_at", "file_name", "line_no")).alias("origin"))
+    group, amount = F.col("account_group"), F.col("amount_usd")
+    total = lambda groups: F.coalesce(F.sum(F.when(group.isin(groups), amount)), F.lit(0)).cast(SUM_MONEY)
+    return round_amounts(first).groupBy(F.col("origin.file_name").alias("file_name"), F.trunc("month", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("postings"), total(REVENUE_GROUPS).alias("revenue"), total(MARGIN_COST_GROUPS).alias("cost")
+    )
 
 
 def ledger_rejects(lines: DataFrame) -> DataFrame:
-    """Extract lines the ledger load does not keep, with the reason.
+    """Extract lines the ledger load does not keep, with the reason; see rejected_lines()."""
+    return rejected_lines(scan_extract_lines(lines))
+
+
+def rejected_lines(scanned: DataFrame) -> DataFrame:
+    """Of lines that scan_extract_lines() parsed, those the ledger does not keep, with the reason.
 
     'malformed': field count differs from the header's; 'bad_month': no
     parseable month; 'duplicate': an earlier line (by loaded_at, file_name,
@@ -150,7 +172,7 @@ def ledger_rejects(lines: DataFrame) -> DataFrame:
     is not gathered into one task). Only groups with more than one line are
     joined back.
     """
-    scanned = scan_extract_lines(lines).select(
+    scanned = scanned.select(
         *ORIGIN_COLUMNS,
         "raw_month",
         F.col("well_formed").alias("_ok"),

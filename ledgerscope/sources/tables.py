@@ -64,8 +64,12 @@ def write_by_month(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv_report(report: DataFrame, path: str) -> DataFrame:
-    """The report that write_csv_report() wrote to `path`, with its column types."""
-    return report.sparkSession.read.schema(report.schema).csv(path, header=True, encoding="UTF-8", quote='"', escape='"')
+    """The report that write_csv_report() wrote to `path`, with its column types and exact texts.
+
+    Empty texts stand in quotes there and nulls don't; a name may hold line breaks.
+    """
+    reader = report.sparkSession.read.schema(report.schema).option("multiLine", True).option("nullValue", "\u0000")
+    return reader.csv(path, header=True, encoding="UTF-8", quote='"', escape='"')
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
@@ -88,37 +92,3 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True, mode: s
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def _hadoop_fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a DataFrame to `path` exactly once across retries, deleting nothing.
-
-    A folder that holds a `_SUCCESS` marker was committed by an earlier
-    attempt and is left as it is. A folder left by an attempt that failed
-    before committing holds no data files and is appended to. A folder with
-    data files but no marker (a commit cut short) stops the write with an
-    error, for an operator to inspect.
-    """
-    spark = df.sparkSession
-    fs, hpath, jvm = _hadoop_fs(spark, path)
-    mode = "errorifexists"
-    if fs.exists(hpath):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")):
-            return
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            f = files.next().getPath()
-            parts = f.toString()[len(hpath.toString()):].strip("/").split("/")
-            if not any(p.startswith(("_", ".")) for p in parts):
-                raise RuntimeError(f"{path} holds data from an interrupted write; inspect it before rerunning")
-        mode = "append"
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -9,19 +9,17 @@ itself, then anti-joined against every row loaded by earlier batches, and
 appended.
 
 Exactly-once: the streaming checkpoint records which files belong to which
-batch id, and a batch writes only to its own folder `batch_id=<id>` of the
-table, once (`write_once`): a replayed batch whose folder was committed is
-skipped. Deduplication looks only at smaller batch ids, so a replayed batch
-gives the same rows.
+batch id, and the table holds each batch once (`sources.commit_log`), so the
+stream may stop at any point and be started again. Deduplication looks only at
+smaller batch ids, so a batch that is written again gives the same rows.
 
 Deduplication against history does not shuffle the history. The table is
 partitioned by batch and month and stores a 64-bit hash of each row. A batch
 reads only the month partitions it touches (a list bounded by the calendar),
 and only their (month, row_hash) columns; a semi-join with the batch's keys
-(broadcast when the batch holds at most `broadcast_limit` rows, about 16
-bytes of key each, a shuffle join beyond) leaves the few history rows that may be equal, and only those
-are compared column by column. The exact (unrounded) amounts are stored
-beside the rounded ones because rows are compared before rounding.
+leaves the few history rows that may be equal, and only those are compared
+column by column. The exact (unrounded) amounts are stored beside the rounded
+ones because rows are compared before rounding.
 """
 
 from __future__ import annotations
@@ -30,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
+from ledgerscope.sources.commit_log import read_batches, write_batch
 from ledgerscope.sources.ledger_csv import number_file_lines, round_amounts, scan_extract_lines, text_lines
-from ledgerscope.sources.tables import ANY_FILE_AGE, write_once
+from ledgerscope.sources.tables import ANY_FILE_AGE
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 
@@ -46,23 +44,17 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """All rows loaded so far, with batch_id and exact amounts; None if empty."""
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
-    except AnalysisException:
-        return None
+def read_loaded(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """All rows loaded so far, or before a batch, with batch_id and exact amounts."""
+    return read_batches(spark, table_dir, TABLE_SCHEMA, before)
 
 
 def read_clean_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean ledger written by the stream, with the batch load's columns."""
-    loaded = read_loaded(spark, table_dir)
-    if loaded is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(n, t) for _, n, t in EXTRACT_COLUMNS]))
-    return loaded.select(*LEDGER_COLUMNS)
+    return read_loaded(spark, table_dir).select(*LEDGER_COLUMNS)
 
 
-def load_batch(batch: DataFrame, batch_id: int, table_dir: str, broadcast_limit: int = 2_000_000) -> None:
+def load_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Parse, deduplicate and append one micro-batch of extract files.
 
     `batch` holds the text lines of whole files as given by `text_lines`.
@@ -77,31 +69,15 @@ def load_batch(batch: DataFrame, batch_id: int, table_dir: str, broadcast_limit:
         .persist()
     )
     try:
-        rows = parsed
-        n = parsed.count()
-        loaded = read_loaded(spark, table_dir)
-        if loaded is not None and n > 0:
-            # The distinct months of one batch: bounded by the calendar.
-            months = [r.month for r in parsed.select("month").distinct().collect()]
-            earlier = loaded.filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
-            keys = parsed.select("month", "row_hash").distinct()
-            keys = F.broadcast(keys) if n <= broadcast_limit else keys
-            candidates = earlier.join(keys, ["month", "row_hash"], "left_semi").select(
-                "month",
-                "row_hash",
-                F.struct(*[F.col(_EXACT.get(c, c)).alias(c) for c in LEDGER_COLUMNS]).alias("_row"),
-            )
-            rows = (
-                parsed.withColumn("_row", F.struct(*LEDGER_COLUMNS))
-                .join(candidates, ["month", "row_hash", "_row"], "left_anti")
-                .drop("_row")
-            )
-        out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
-        write_once(
-            out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]),
-            f"{table_dir.rstrip('/')}/batch_id={batch_id}",
-            ["month"],
+        # The distinct months of one batch: bounded by the calendar.
+        months = [r.month for r in parsed.select("month").distinct().collect()]
+        earlier = read_loaded(spark, table_dir, before=batch_id).filter(F.col("month").isin(months))
+        candidates = earlier.join(parsed.select("month", "row_hash"), ["month", "row_hash"], "left_semi").select(
+            "month", "row_hash", F.struct(*[F.col(_EXACT.get(c, c)).alias(c) for c in LEDGER_COLUMNS]).alias("_row")
         )
+        rows = parsed.withColumn("_row", F.struct(*LEDGER_COLUMNS)).join(candidates, ["month", "row_hash", "_row"], "left_anti").drop("_row")
+        out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
+        write_batch(out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]), table_dir, batch_id, ["month"])
     finally:
         parsed.unpersist()
 

@@ -12,8 +12,8 @@ state keeps every distinct posting, because one can arrive again at any time;
 keep it in the RocksDB state store.
 
 Each micro-batch emits the totals of the keys it changed (update mode). The
-sink writes them once under `batch_id=<id>` (a replayed, already committed
-batch is skipped), and readers take each key's row from its latest batch.
+table holds each batch once (`sources.commit_log`), wherever the stream stopped,
+and readers take each key's row from its latest batch.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerscope.schema import SUM_MONEY
-from ledgerscope.sources.tables import ANY_FILE_AGE, write_once
+from ledgerscope.sources.commit_log import read_batches, write_batch
+from ledgerscope.sources.tables import ANY_FILE_AGE
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -47,16 +47,9 @@ def monthly_totals(postings: DataFrame) -> DataFrame:
     )
 
 
-def _write_changes(batch: DataFrame, batch_id: int, totals_dir: str) -> None:
-    write_once(batch, f"{totals_dir.rstrip('/')}/batch_id={batch_id}")
-
-
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Current totals: each (bu, month) from the latest batch that updated it."""
-    try:
-        changes = spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType(TOTALS_SCHEMA.fields[:4]))
+    changes = read_batches(spark, totals_dir, TOTALS_SCHEMA)
     latest = changes.groupBy("bu", "month").agg(
         F.max_by(F.struct("amount", "postings"), "batch_id").alias("_t")
     )
@@ -87,7 +80,7 @@ def start_monthly_totals(
     writer = (
         monthly_totals(postings)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _write_changes(df, bid, totals_dir))
+        .foreachBatch(lambda df, bid: write_batch(df, totals_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

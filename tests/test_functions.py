@@ -27,7 +27,7 @@ def one(spark, expr, value, dtype):
 @pytest.mark.parametrize(
     "raw,norm",
     [("Media and Technology", "media & technology"), ("MEDIA  & technology", "media & technology"),
-     ("Plant Enggr.", "plant engineering"), (" Energy & Utilities. ", "energy & utilities"), (None, None)],
+     ("Plant Enggr.", "plant engineering"), (" Energy & Utilities. ", "energy & utilities"), ("Retail .", "retail "), (None, None)],
 )
 def test_normalize_segment(spark, raw, norm):
     assert one(spark, normalize_segment, raw, "string") == norm

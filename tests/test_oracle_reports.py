@@ -11,6 +11,7 @@ import os
 import pytest
 
 from ledgerscope.plans import driver_reports as DR
+from ledgerscope.plans import history_reports as HR
 from ledgerscope.plans import ledger_jobs as LJ
 from ledgerscope.plans import margin_reports as MR
 from ledgerscope.plans import period_reports as PR
@@ -78,6 +79,12 @@ CASES = [
     (DR.margin_drop_drivers, DR.MARGIN_DROP_DRIVERS_SQL),
     (DR.misspelt_accounts, DR.MISSPELT_ACCOUNTS_SQL),
     (DR.cb_requested_comparisons, DR.CB_REQUESTED_COMPARISONS_SQL),
+    (LJ.extract_impact, LJ.EXTRACT_IMPACT_SQL),
+    (VR.formatted_cost_drivers, VR.COST_DRIVERS_DISPLAY_SQL),
+    (VR.formatted_cb_ratio, VR.CB_RATIO_DISPLAY_SQL),
+    (HR.trailing_margins, HR.TRAILING_MARGINS_SQL),
+    (HR.restated_margins, HR.RESTATED_MARGINS_SQL),
+    (HR.margin_bridge, HR.MARGIN_BRIDGE_SQL),
 ]
 
 

@@ -8,7 +8,11 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import types as T
 
+from ledgerscope.sources import commit_log
 from ledgerscope.sources.ledger_csv import load_ledger, text_lines
 from ledgerscope.streaming import ledger_stream as LS
 from ledgerscope.streaming import monthly_totals as MT
@@ -64,7 +68,7 @@ def test_extract_stream_with_restart_and_replay(spark):
     expected = _rows(load_ledger(_lines_table(spark)))
     assert len(expected) == 3
     assert _rows(LS.read_clean_ledger(spark, table)) == expected
-    batches = sorted(r.batch_id for r in spark.read.schema(LS.TABLE_SCHEMA).parquet(table).select("batch_id").distinct().collect())
+    batches = sorted(r.batch_id for r in LS.read_loaded(spark, table).select("batch_id").distinct().collect())
     assert batches == [0, 2]  # the re-delivery (batch 1) added nothing
     # Replaying the last batch (as after a failure before its commit) rewrites
     # its own folder and adds nothing twice.
@@ -116,24 +120,43 @@ def test_extract_stream_many_files_per_batch(spark):
     assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
 
 
-def test_write_once_never_deletes(spark):
-    import pytest
-
-    from ledgerscope.sources.tables import write_once
-
-    run = tempfile.mkdtemp(prefix="write-once-test-")
-    df = spark.range(5)
-    committed = os.path.join(run, "committed")
-    write_once(df, committed)
-    write_once(spark.range(100), committed)  # a replay of a committed write is skipped
-    assert spark.read.parquet(committed).count() == 5
-    unfinished = os.path.join(run, "unfinished")
-    os.makedirs(os.path.join(unfinished, "_temporary", "0"))  # an attempt that failed before committing
-    write_once(df, unfinished)
-    assert spark.read.parquet(unfinished).count() == 5
-    partial = os.path.join(run, "partial")
-    spark.range(3).write.parquet(partial)
-    os.remove(os.path.join(partial, "_SUCCESS"))  # a commit cut short
-    with pytest.raises(RuntimeError):
-        write_once(df, partial)
-    assert spark.read.parquet(partial).count() == 3
+@pytest.mark.parametrize("stop", ["before the files are in place", "before the batch is published", "after the batch is published"])
+def test_streams_restart_from_any_point(spark, monkeypatch, stop):
+    """A stop in the middle of every batch, each followed by a restart, gives the result of the batch load."""
+    run = tempfile.mkdtemp(prefix="ledger-stream-test-")
+    landing, table, ckpt = (os.path.join(run, x) for x in ("landing", "table", "ckpt"))
+    _land(landing, FILES)
+    publish, stopped = commit_log._publish, set()
+
+    def interrupted(session, table_dir, batch_id, attempt):
+        if batch_id in stopped:
+            return publish(session, table_dir, batch_id, attempt)
+        stopped.add(batch_id)
+        if stop == "before the files are in place":
+            folder = os.path.join(table_dir, "data", f"batch_id={batch_id}", f"attempt={attempt}")
+            for path, _, names in os.walk(folder):  # files of the attempt that were never moved there
+                for name in names[::2]:
+                    os.remove(os.path.join(path, name))
+        if stop == "after the batch is published":
+            publish(session, table_dir, batch_id, attempt)
+        raise RuntimeError("the stream stops here")
+
+    monkeypatch.setattr(commit_log, "_publish", interrupted)
+    for _ in FILES:
+        with pytest.raises(StreamingQueryException):
+            LS.start_ledger_stream(spark, landing, table, ckpt).awaitTermination()
+    LS.start_ledger_stream(spark, landing, table, ckpt).awaitTermination()
+    assert len(stopped) == len(FILES)
+    assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
+
+
+def test_only_published_batches_are_read(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="commit-log-test-"), "table")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("batch_id", T.LongType())])
+    assert commit_log.read_batches(spark, table, schema).count() == 0
+    commit_log.write_batch(spark.range(5), table, 0)
+    commit_log.write_batch(spark.range(100), table, 0)  # the batch is there already
+    spark.range(7).write.parquet(os.path.join(table, "data", "batch_id=1", "attempt=dead"))
+    commit_log.write_batch(spark.range(2), table, 2)
+    got = [tuple(r) for r in commit_log.read_batches(spark, table, schema).orderBy("batch_id", "id").collect()]
+    assert got == [(k, 0) for k in range(5)] + [(0, 2), (1, 2)]
