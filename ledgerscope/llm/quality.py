@@ -1,8 +1,9 @@
 """Quality scores by a factorisation machine.
 
 A text is described by its hashed words, by statistics of its structure
-(letter case, punctuation, repetition, lines) and by its length, each
-statistic cut into steps. The machine gives every feature a weight and a
+(letter case, punctuation, repetition, lines), by its length, and by metadata
+in numbers; all but the words are cut into steps. A word that is repeated is
+one feature with a larger value. The machine gives every feature a weight and a
 short vector, and every pair of features the product of its vectors. The sum
 over all pairs follows from the sum of the vectors and the sum of their
 squares, so a text is scored in time linear in its words.
@@ -10,7 +11,7 @@ squares, so a text is scored in time linear in its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from ledgerscope.llm.words import SPACED, blocks, find_words, text_buffers
 WORD_BITS = 15
 RANK = 6
 STEPS = 24
+MOST_METADATA = 8
 #: Labelled documents that training uses at most.
 SAMPLE_ROWS = 10_000
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.08, 2e-4
@@ -36,11 +38,13 @@ _CLASSES = {
     "line": _BYTES == 10,
 }
 N_STATISTICS = len(_CLASSES) + 4
-N_FEATURES = (1 << WORD_BITS) + N_STATISTICS * STEPS
 
 
-def _described(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For ranges i to j of texts: word features, first word of each text, statistics' features."""
+def _described(texts: pa.Array, metadata: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For ranges i to j of texts: word features, their values, the first of each text, and the features of statistics and metadata.
+
+    metadata has a row of numbers for each text, with NaN for null. The values of a text's words have a length of 1.
+    """
     data, offsets = text_buffers(texts)
     for i, j in blocks(offsets):
         own, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
@@ -59,8 +63,13 @@ def _described(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         shares += [distinct / some, np.bincount(owner, same, minlength=j - i) / some]
         steps = [np.minimum(np.ceil(np.sqrt(s) * (STEPS - 1)), STEPS - 1) for s in shares]
         steps += [np.minimum(np.log2(size + 1), STEPS - 1), np.minimum(size / some, STEPS - 1)]
-        places = (1 << WORD_BITS) + np.arange(N_STATISTICS) * STEPS
-        yield i, j, (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), words.first, np.stack(steps, 1).astype(np.int64) + places
+        known = np.minimum(1 + np.log2(np.abs(metadata[i:j]) + 1), STEPS - 1)
+        steps = np.concatenate([np.stack(steps, 1), np.where(np.isnan(known), 0, known)], 1).astype(np.int64)
+        features = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        features, times = np.unique(owner << WORD_BITS | features, return_counts=True)
+        first = np.searchsorted(features, np.arange(j - i + 1) << WORD_BITS)
+        values = times / np.sqrt(np.bincount(features >> WORD_BITS, times**2.0, minlength=j - i))[features >> WORD_BITS]
+        yield i, j, features & (1 << WORD_BITS) - 1, values, first, steps + (1 << WORD_BITS) + np.arange(steps.shape[1]) * STEPS
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -72,26 +81,24 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _forward(words: np.ndarray, first: np.ndarray, steps: np.ndarray, weights: np.ndarray, vectors: np.ndarray, bias: float):
-    """Scores before the logistic function, the vector sum of each text, and the value of its words.
-
-    The words of a text have values of 1 / sqrt(words), its statistics 1.
-    """
-    value = 1 / np.sqrt(np.maximum(np.diff(first), 1))
-    total = _sums(vectors[words], first) * value[:, None] + vectors[steps].sum(1)
-    squares = _sums((vectors**2).sum(1)[words], first) * value**2 + (vectors**2).sum(1)[steps].sum(1)
-    linear = _sums(weights[words], first) * value + weights[steps].sum(1)
-    return bias + linear + 0.5 * ((total**2).sum(1) - squares), total, value
+def _forward(words: np.ndarray, values: np.ndarray, first: np.ndarray, steps: np.ndarray, weights: np.ndarray, vectors: np.ndarray, bias: float):
+    """Scores before the logistic function, and the vector sum of each text. Features other than words have the value 1."""
+    total = _sums(vectors[words] * values[:, None], first) + vectors[steps].sum(1)
+    squares = _sums((vectors**2).sum(1)[words] * values**2, first) + (vectors**2).sum(1)[steps].sum(1)
+    linear = _sums(weights[words] * values, first) + weights[steps].sum(1)
+    return bias + linear + 0.5 * ((total**2).sum(1) - squares), total
 
 
 def train(rows: pa.Table) -> dict[str, np.ndarray]:
-    """Adaptive gradient steps over small batches of the rows (text, label) in their order."""
+    """Adaptive gradient steps over small batches of the rows (text, label, metadata) in their order."""
     labels, texts = rows["label"].to_numpy().astype(float), []
-    for i, j, words, first, steps in _described(rows["text"]):
-        texts += [(words[first[k] : first[k + 1]], steps[k]) for k in range(j - i)]
+    for i, j, words, values, first, steps in _described(rows["text"], _numbers(rows["metadata"])):
+        texts += [(words[first[k] : first[k + 1]], steps[k], values[first[k] : first[k + 1]]) for k in range(j - i)]
+    n_steps = len(texts[0][1])
+    n_features = (1 << WORD_BITS) + n_steps * STEPS
     random = np.random.default_rng(3)
-    weights, vectors = np.zeros(N_FEATURES), random.normal(0, 0.01, (N_FEATURES, RANK))
-    seen_w, seen_v = np.full(N_FEATURES, 1e-3), np.full((N_FEATURES, RANK), 1e-3)
+    weights, vectors = np.zeros(n_features), random.normal(0, 0.01, (n_features, RANK))
+    seen_w, seen_v = np.full(n_features, 1e-3), np.full((n_features, RANK), 1e-3)
     share = np.clip(labels.mean(), 0.01, 0.99)
     bias = np.log(share / (1 - share))
     for _ in range(EPOCHS):
@@ -101,11 +108,12 @@ def train(rows: pa.Table) -> dict[str, np.ndarray]:
             words = np.concatenate([texts[k][0] for k in own])
             first = np.concatenate([[0], np.cumsum([len(texts[k][0]) for k in own])])
             steps = np.stack([texts[k][1] for k in own])
-            score, total, value = _forward(words, first, steps, weights, vectors, bias)
+            values = np.concatenate([texts[k][2] for k in own])
+            score, total = _forward(words, values, first, steps, weights, vectors, bias)
             error = (1 / (1 + np.exp(-np.clip(score, -35, 35))) - labels[own]) / len(own)
             features = np.concatenate([words, steps.ravel()])
-            owner = np.concatenate([np.repeat(np.arange(len(own)), np.diff(first)), np.repeat(np.arange(len(own)), N_STATISTICS)])
-            x = np.concatenate([value[owner[: len(words)]], np.ones(steps.size)])
+            owner = np.concatenate([np.repeat(np.arange(len(own)), np.diff(first)), np.repeat(np.arange(len(own)), n_steps)])
+            x = np.concatenate([values, np.ones(steps.size)])
             used, where = np.unique(features, return_inverse=True)
             pull = error[owner] * x
             slope_w = np.bincount(where, pull) + DECAY * weights[used]
@@ -121,26 +129,32 @@ def train(rows: pa.Table) -> dict[str, np.ndarray]:
     return {"weights": weights, "vectors": vectors, "bias": np.array([bias])}
 
 
-def scores(texts: pa.Array, model: dict[str, np.ndarray]) -> np.ndarray:
+def _numbers(metadata: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list of numbers for each row as a table, with NaN for null."""
+    return np.array([[np.nan if x is None else x for x in row] for row in metadata.to_pylist()], float).reshape(len(metadata), -1)
+
+
+def scores(texts: pa.Array, metadata: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
     """The probability of label 1 for each text."""
     out = np.zeros(len(texts))
-    for i, j, words, first, steps in _described(texts):
-        out[i:j] = _forward(words, first, steps, model["weights"], model["vectors"], model["bias"][0])[0]
+    for i, j, words, values, first, steps in _described(texts, metadata):
+        out[i:j] = _forward(words, values, first, steps, model["weights"], model["vectors"], model["bias"][0])[0]
     return 1 / (1 + np.exp(-np.clip(out, -35, 35)))
 
 
 def fit_quality(sample: DataFrame) -> dict[str, np.ndarray]:
     """A model from a sample made by labelled_sample(). Without rows, every text scores 0.5."""
-    none = {"weights": np.zeros(N_FEATURES), "vectors": np.zeros((N_FEATURES, RANK)), "bias": np.zeros(1)}
-    return fit(sample, train) or none
+    n_features = (1 << WORD_BITS) + (N_STATISTICS + MOST_METADATA) * STEPS
+    return fit(sample, train) or {"weights": np.zeros(n_features), "vectors": np.zeros((n_features, RANK)), "bias": np.zeros(1)}
 
 
-def score_quality(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text", into: str = "quality") -> DataFrame:
+def score_quality(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text", into: str = "quality", metadata: Sequence[str] = ()) -> DataFrame:
     """Add the quality (0 to 1) of every whole text as the last column `into`.
 
-    A null text scores like an empty one, by the bias and the statistics of an
-    empty text. Equal texts score alike. An existing column named `into` is
-    replaced.
+    metadata: the numeric columns, at most MOST_METADATA, that the sample was
+    made with, in the same order; a null is a value of its own. A null text
+    scores like an empty one. Rows with equal texts and metadata score alike.
+    An existing column named `into` is replaced.
     """
     rest = [c for c in docs.columns if c != into]
     rows = docs.select(*[f"`{c}`" for c in rest])
@@ -150,7 +164,8 @@ def score_quality(docs: DataFrame, model: dict[str, np.ndarray], text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = scores(batch.column(names.index(text)), shared.value)
+            numbers = [batch.column(names.index(c)).cast(pa.float64()).to_numpy(zero_copy_only=False) for c in metadata]
+            values = scores(batch.column(names.index(text)), np.stack(numbers, 1) if numbers else np.zeros((len(batch), 0)), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*names, into])
 
     return rows.mapInArrow(run, schema)

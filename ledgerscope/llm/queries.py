@@ -53,8 +53,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learnt from three folds of the labels out of four."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     learnt = labels.filter(fold("doc_id", 4) != 2).select("doc_id", "quality")
-    model = quality.fit_quality(labelled_sample(docs, learnt, quality.SAMPLE_ROWS))
-    scored = quality.score_quality(docs.select("doc_id", "text"), model, into="score")
+    model = quality.fit_quality(labelled_sample(docs, learnt, quality.SAMPLE_ROWS, metadata=["n_chars"]))
+    scored = quality.score_quality(docs.select("doc_id", "text", "n_chars"), model, into="score", metadata=["n_chars"])
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

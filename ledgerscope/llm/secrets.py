@@ -3,16 +3,19 @@
 A scan finds candidates in every text: assigned passwords and keys, access
 key ids, long hexadecimal strings, and long runs that mix digits with upper
 and lower case. The hash of each candidate's value is then counted over the
-whole corpus by distinct owners and repositories. A value that occurs under
-one owner only looks live; one that several owners have is an example that was
-copied. Mixed runs are reported only where they look live.
+whole corpus by distinct owners and repositories. A value that one owner has
+in a few repositories looks live; one that several owners have, or that fills
+many repositories of one, is an example that was copied. Mixed runs are
+reported only where they look live.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from ledgerscope.llm.words import text_buffers
 
 #: Kinds of candidates in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "mixed")
+#: Most repositories of one owner in which a value still looks live.
+FEW_REPOSITORIES = 10
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
@@ -42,7 +47,10 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     if mixed := [(m.start(), 3, m.end(), m[0]) for m in _MIXED.finditer(text)]:
-        found += [x for x in mixed if not any(a < x[2] and x[0] < b for a, _, b, _ in found)]
+        # A run stays if no other span that starts before its end reaches beyond its start.
+        starts = sorted(a for a, *_ in found)
+        reach = [0, *accumulate((b for _, _, b, _ in sorted(found)), max)]
+        found += [x for x in mixed if reach[bisect_left(starts, x[2])] <= x[0]]
     return sorted(found)
 
 
@@ -116,7 +124,8 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner:
     by_owner = held.groupBy("value_key", "o").agg(F.count(F.lit(1)).alias("n"))
     counts = by_owner.groupBy("value_key").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
     spans = some.dropDuplicates(["text_key"]).select("text_key", F.explode("found").alias("f")).select("text_key", "f.*").join(counts, "value_key")
-    listed = spans.filter((F.col("kind") < 3) | (F.col("owners") == 1))
+    live = (F.col("owners") == 1) & (F.col("repositories") <= FEW_REPOSITORIES)
+    listed = spans.filter((F.col("kind") < 3) | live)
     texts = listed.groupBy(F.col("text_key").alias("k")).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("spans"))
     none = F.array().cast("array<struct<start:long,kind:int,end:long,owners:long,repositories:long>>")
     return found.join(texts, F.col("text_key") == F.col("k"), "left").select("doc_id", F.coalesce("spans", none).alias("spans"))

@@ -1,7 +1,8 @@
 """Near-duplicate vectors by small-world graphs, one for each shard.
 
 Equal vectors are collapsed first. Every shard of the rest gets a graph, and
-every vector is searched for in every shard. Candidates are checked by their
+every vector is searched for in every shard, so each pair of shards is searched
+both ways. Candidates are checked by their
 cosine in double precision, and the links of all shards are united.
 """
 
@@ -50,9 +51,14 @@ def _search(cells: DataFrame, threshold: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                size, i, j, nodes_i, copies_i, vectors_i, nodes_j, copies_j, vectors_j, graph = (batch.column(c)[row].as_py() for c in range(10))
+                size, i, j, nodes_i, copies_i, vectors_i, graph_i, nodes_j, copies_j, vectors_j, graph_j = (batch.column(c)[row].as_py() for c in range(11))
                 queries, targets = _unit(vectors_i, size), _unit(vectors_j, size)
-                q, t = neighbours(Graph.load(graph, targets.astype(np.float32)), queries, threshold - 1e-4)
+                q, t = neighbours(Graph.load(graph_j, targets.astype(np.float32)), queries, threshold - 1e-4)
+                if i != j:
+                    # What one search misses, the one the other way may find.
+                    back, found = neighbours(Graph.load(graph_i, queries.astype(np.float32)), targets, threshold - 1e-4)
+                    pairs = np.unique(np.concatenate([q * len(targets) + t, found * len(targets) + back]))
+                    q, t = np.divmod(pairs, len(targets))
                 near = np.concatenate([np.einsum("ij,ij->i", queries[q[k : k + 65536]], targets[t[k : k + 65536]]) for k in range(0, max(len(q), 1), 65536)]) >= threshold
                 q, t = q[near], t[near]
                 nodes = np.concatenate([np.frombuffer(nodes_i, "<i8"), np.frombuffer(nodes_j, "<i8")])
@@ -93,11 +99,11 @@ def similar_vectors(
     shards = written(_shards(groups, n_shards, threshold), "vector-graphs")
     names = shards.select("size", "shard")
     cells = names.withColumnRenamed("shard", "i").join(names.withColumnRenamed("shard", "j"), "size").filter("i <= j")
-    first = shards.select("size", F.col("shard").alias("i"), F.col("nodes").alias("nodes_i"), F.col("copies").alias("copies_i"), F.col("vectors").alias("vectors_i"))
+    first = shards.select("size", F.col("shard").alias("i"), F.col("nodes").alias("nodes_i"), F.col("copies").alias("copies_i"), F.col("vectors").alias("vectors_i"), F.col("graph").alias("graph_i"))
     second = shards.withColumnsRenamed({"shard": "j", "nodes": "nodes_j", "copies": "copies_j", "vectors": "vectors_j", "graph": "graph_j"})
     # The joins leave a shard's cells together; deal them out to tasks of their own.
     cells = cells.join(first, ["size", "i"]).join(second, ["size", "j"]).repartition(n_shards * (n_shards + 1) // 2, "i", "j")
-    cells = cells.select("size", "i", "j", "nodes_i", "copies_i", "vectors_i", "nodes_j", "copies_j", "vectors_j", "graph_j")
+    cells = cells.select("size", "i", "j", "nodes_i", "copies_i", "vectors_i", "graph_i", "nodes_j", "copies_j", "vectors_j", "graph_j")
     found = written(_search(cells, threshold), "vector-links")
     discard(shards)
 
