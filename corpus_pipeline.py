@@ -19,10 +19,18 @@ from ledgerscope.llm.storage import discard, written
 from ledgerscope.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to be new."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents with a toxicity of 0.5 or more."""
+    score = unused(docs, "toxicity")
     model = toxicity.fit_toxicity(toxicity_sample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")))
-    return toxicity.score_toxicity(docs, model, into="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    return toxicity.score_toxicity(docs, model, into=score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,12 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     are in no group and stay.
     """
     # Ids may repeat or be missing, so every row gets a number, written once to hold for all reads.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    number = unused(docs, "row")
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("row"))
     found = similarity.similar_texts(rows.select(rank.alias("rank"), "text"), doc_id="rank")
-    copies = written(found.filter("doc_id._row != component_id._row").select("doc_id._row"), "copies")
+    copies = written(found.filter("doc_id.row != component_id.row").select("doc_id.row"), "copies")
     discard(found)
-    return without(rows, rows["_row"], copies).drop("_row")
+    return without(rows, rows[number], copies).drop(number)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
