@@ -4,10 +4,12 @@ import hashlib
 import json
 import os
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerscope.llm import decontamination, mixing, secrets, sharding, similarity, tokens
@@ -150,6 +152,44 @@ def test_secrets_tell_copied_from_owned(documents):
     assert got == {1: [(2, 0, 32, 2)], 2: [(0, 0, 26, 2)], 3: [(4, 2, 24, 1), (29, 1, 47, 1)], 4: [], 5: []}
 
 
+def test_secret_scan_is_linear_and_counts_repositories(documents):
+    # Made-up values. The first fills one owner's documents, so it is a copied example; the second is in one only.
+    filler, live = "Abcdefghij0123456789", "Zyxwvutsrq9876543210"
+    rows = [(k, f"{filler} here", "a") for k in range(30)] + [(50, f"{live} here", "a")]
+    got = {r["doc_id"]: len(r["spans"]) for r in secrets.secrets(documents(rows)).collect()}
+    assert got == dict.fromkeys(range(30), 0) | {50: 1}
+    long = " ".join(f"token={'x' * 12}{k} Abcdefghij{k:010d}" for k in range(70_000))
+    started = time.monotonic()
+    assert len(secrets.find_candidates(long)) == 140_000
+    assert time.monotonic() - started < 20
+
+
+def test_toxic_documents_go_and_columns_stay(spark, documents, tmp_path):
+    # Made-up documents in which one word stands for abuse.
+    rows = [(k, f"word{k % 7} fine words {'vile vile' if k % 3 == 0 else 'and more'} {k % 11}", "a") for k in range(600)]
+    docs = documents(rows).withColumnsRenamed({"size": "toxicity"}).withColumn("_toxicity", F.lit(1)).withColumn("row", F.lit(2))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(400)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [k for k in range(600) if k % 3]
+    assert corpus_pipeline.drop_near_copies(spark, docs.limit(5), "").columns == docs.columns
+
+
+def test_leaked_documents_go_and_the_mix_is_written(spark, documents, tmp_path):
+    item = " ".join(f"b{k}" for k in range(12))
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(k, f"start {item} end" if k % 10 == 0 else " ".join(f"t{k}x{i}" for i in range(20)), "abc"[k % 3]) for k in range(900)]
+    kept = corpus_pipeline.drop_contaminated(spark, documents(rows), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [k for k in range(900) if k % 10]
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    shares = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # Sources weigh 1, 2 and 3.
+    assert mixed.columns == kept.columns and [round(6 * shares[s] / mixed.count(), 1) for s in "abc"] == [1.0, 2.0, 3.0]
+    files = corpus_pipeline.write_token_files(spark, mixed, "")
+    assert files.count() == mixed.count()
+
+
 def test_odd_rows_and_empty_tables(spark, documents, odd_rows):
     items = spark.createDataFrame([(1, "one")], "item_id long, text string")
     operations = [

@@ -1,6 +1,7 @@
 """Learnt scores on held-out rows, vectors against brute force, and page languages."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,44 @@ def test_page_languages_weigh_evidence(spark):
     got = {r["page_id"]: r for r in language.identify(pages, model).collect()}
     assert len(got) == len(rows) and [got[k]["language"] for k in (0, 30, 31, 33)] == ["de", "de", "de", "en"]
     assert language.identify(pages.filter(F.lit(False)), model).collect() == []
+
+
+def test_quality_equals_a_double_loop_over_features(documents):
+    random = np.random.default_rng(8)
+    texts = ["one two two three", "", "Two\n\nlines, one two!", "w " * 50]
+    metadata = np.array([[3.0, np.nan], [0.0, 1.0], [np.nan, 2.0], [1e9, -5.0]])
+    n = (1 << quality.WORD_BITS) + (quality.N_STATISTICS + 2) * quality.STEPS
+    model = {"weights": random.normal(size=n), "vectors": random.normal(size=(n, quality.RANK)) / 4, "bias": np.array([0.3])}
+    got = quality.scores(pa.array(texts), metadata, model)
+    for i, j, words, values, first, steps in quality._described(pa.array(texts), metadata):
+        for k in range(i, j):
+            x = dict(zip(words[first[k] : first[k + 1]].tolist(), values[first[k] : first[k + 1]], strict=True)) | dict.fromkeys(steps[k].tolist(), 1.0)
+            assert len(x) == len(set(texts[k].lower().split())) + quality.N_STATISTICS + 2
+            pairs = sum(x[a] * x[b] * (model["vectors"][a] @ model["vectors"][b]) for a in x for b in x if a < b)
+            score = 0.3 + sum(v * model["weights"][f] for f, v in x.items()) + pairs
+            assert got[k] == pytest.approx(1 / (1 + np.exp(-score)))
+
+
+def test_metadata_alone_can_tell_quality(spark):
+    docs = spark.createDataFrame([(k, "same text", 10 if k % 2 else 100_000) for k in range(400)], "doc_id long, text string, views long")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, label int")
+    model = quality.fit_quality(labelled_sample(docs, labels, 300, metadata=["views"]))
+    scored = quality.score_quality(docs, model, metadata=["views"]).filter("doc_id >= 300").collect()
+    assert all((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scored)
+
+
+def test_shards_find_links_that_only_their_graphs_can_find(spark):
+    random = np.random.default_rng(9)
+    base = random.normal(size=(6000, 24))
+    near = base[:1500] + random.normal(scale=0.15, size=(1500, 24))  # planted neighbours, most of them in another shard
+    data = np.concatenate([base, near])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    monkey = vectors.LEAST_SHARDS
+    vectors.LEAST_SHARDS = 2
+    try:
+        got = {r["vec_id"]: r["n_links"] for r in vectors.similar_vectors(table).collect()}
+    finally:
+        vectors.LEAST_SHARDS = monkey
+    assert want.sum() > 2000 and sum(abs(got[k] - want[k]) for k in range(len(data))) <= 0.001 * want.sum()
