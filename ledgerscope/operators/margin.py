@@ -98,14 +98,19 @@ def customer_margin(
     return number_rows(df, order).select("s_no", "customer", "revenue", "cost", "cm_pct")
 
 
-def margin_kpis(margins: DataFrame) -> DataFrame:
-    """Customer count, total revenue and cost, unweighted mean cm_pct."""
-    return margins.agg(
+def kpi_columns() -> list[Column]:
+    """Customer count, total revenue and cost, unweighted mean cm_pct of a group of margins."""
+    return [
         F.count(F.lit(1)).alias("customers"),
         F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
         F.sum("cost").cast("decimal(38,2)").alias("total_cost"),
         F.avg("cm_pct").alias("mean_cm_pct"),
-    )
+    ]
+
+
+def margin_kpis(margins: DataFrame) -> DataFrame:
+    """Customer count, total revenue and cost, unweighted mean cm_pct."""
+    return margins.agg(*kpi_columns())
 
 
 HISTOGRAM_LOW, HISTOGRAM_HIGH, HISTOGRAM_BINS = -100.0, 200.0, 20

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.formatting import format_compact
 from ledgerscope.functions.numbers import parse_rate
 from ledgerscope.operators import cleaning as C
+from ledgerscope.operators.conforming import NAME_COLUMNS, conform, replaced_spellings
 from ledgerscope.operators.periods import fiscal_calendar as tag_fiscal_calendar
-from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger, postings
-from ledgerscope.schema import REVENUE_GROUPS, SUM_MONEY
+from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger, postings
+from ledgerscope.schema import POSTINGS_COLUMNS, REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources import ledger_csv
 from ledgerscope.sources.tables import new_output, read_table, write_by_month
 
@@ -47,6 +48,20 @@ def clean_postings(spark: SparkSession, base_dir: str, output_path: str | None =
     return write_by_month(ledger(spark, base_dir), output_path or new_output(spark, "clean-postings"))
 
 
+def conformed_ledger(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """The clean ledger with one spelling for each customer, unit and account.
+
+    Writes three tables below output_path (a new folder by default):
+    `clean_ledger`, which is read twice and therefore derived only once,
+    `replaced_spellings`, the list of what was changed into what, and
+    `conformed_ledger`, which is returned.
+    """
+    path = (output_path or new_output(spark, "conformed-ledger")).rstrip("/")
+    clean = write_by_month(ledger(spark, base_dir), f"{path}/clean_ledger")
+    replaced_spellings(clean).write.parquet(f"{path}/replaced_spellings")
+    return write_by_month(conform(clean, spark.read.parquet(f"{path}/replaced_spellings")), f"{path}/conformed_ledger")
+
+
 def write_clean_postings(
     spark: SparkSession, base_dir: str, table: str, path: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
@@ -124,6 +139,27 @@ def compact_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CLEAN_POSTINGS_SQL = "SELECT DISTINCT * FROM gl_postings WHERE month IS NOT NULL"
 
+_SPACES_SQL = r"[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _key_sql(column: str) -> str:
+    return f"trim(regexp_replace(lower({column}), '{_SPACES_SQL}', ' ', 'g'))"
+
+
+def _spellings_sql(column: str) -> str:
+    """The chosen spelling of each key of a column."""
+    known = {"account_group": f"{REVENUE_SQL[1:-1]}, {MARGIN_COST_SQL[1:-1]}", "line_item": CB_SQL[1:-1], "entry_type": "'Cost'"}.get(column, "")
+    return f"""
+s_{column} AS (
+  SELECT k, coalesce((SELECT min(t) FROM (SELECT unnest(CAST([{known}] AS VARCHAR[])) AS t) WHERE lower(t) = k), arg_min(v, (-n, v))) AS chosen
+  FROM (SELECT {column} AS v, {_key_sql(column)} AS k, count(*) AS n FROM L WHERE {column} IS NOT NULL GROUP BY ALL) GROUP BY k)"""
+
+
+CONFORMED_LEDGER_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},{",".join(_spellings_sql(c) for c in NAME_COLUMNS)}
+SELECT {", ".join(f"s_{c}.chosen AS {c}" if c in NAME_COLUMNS else f"L.{c}" for c in POSTINGS_COLUMNS)}
+FROM L {" ".join(f"LEFT JOIN s_{c} ON s_{c}.k = {_key_sql(f'L.{c}')}" for c in NAME_COLUMNS)}"""
+
 DUPLICATE_POSTINGS_SQL = """
 SELECT posting_id, month, amount_usd, COUNT(*) AS copies FROM gl_postings
 GROUP BY posting_id, month, customer, du, bu, segment, entry_type, account_group, line_item,

@@ -10,6 +10,7 @@ from ledgerscope.functions.formatting import parse_display_number
 from ledgerscope.operators import margin as M
 from ledgerscope.operators.present import margin_display
 from ledgerscope.plans.common import CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger
+from ledgerscope.plans.ledger_jobs import NORMALIZE_RATES_SQL
 from ledgerscope.sources.tables import new_output, read_table, write_csv_report
 
 FY2025 = fiscal_year_bounds(2025)
@@ -264,3 +265,20 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY cm_pct DESC, customer) AS INTEGER) AS "S
        format('{:,.2f}', cm_pct) || '%' AS "CM (%)",
        cm_pct AS "CM_Value"
 FROM m WHERE cm_pct > 30"""
+
+# What the stream of margin alerts comes to once all postings and targets are there.
+MARGIN_ALERTS_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+d AS (
+  SELECT customer, CAST(year(month + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, CAST(posted_at AS DATE) AS alert_day,
+         coalesce(sum(amount_usd) FILTER (account_group IN {REVENUE_SQL}), 0) AS r, coalesce(sum(amount_usd) FILTER (account_group IN {MARGIN_COST_SQL}), 0) AS c
+  FROM L WHERE customer IS NOT NULL GROUP BY ALL),
+k AS (SELECT customer, fiscal_year, alert_day, sum(r) OVER w AS revenue, sum(c) OVER w AS cost
+      FROM d WINDOW w AS (PARTITION BY customer, fiscal_year ORDER BY alert_day)),
+s AS (SELECT t.customer, t.set_at, t.target_id, n.rate FROM cm_targets t JOIN ({NORMALIZE_RATES_SQL}) n USING (target_id)),
+j AS (SELECT k.customer, fiscal_year, alert_day, revenue, cost, CAST(revenue - cost AS DOUBLE) / CAST(nullif(abs(revenue), 0) AS DOUBLE) AS ratio, s.rate
+      FROM k LEFT JOIN s ON s.customer = k.customer AND CAST(s.set_at AS DATE) <= alert_day
+      QUALIFY row_number() OVER (PARTITION BY k.customer, fiscal_year, alert_day ORDER BY set_at DESC NULLS LAST, target_id DESC) = 1),
+b AS (SELECT *, coalesce(ratio < rate, false) AS below FROM j)
+SELECT * EXCLUDE (below) FROM b
+QUALIFY below AND NOT lag(below, 1, false) OVER (PARTITION BY customer, fiscal_year ORDER BY alert_day)"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.operators import briefings as B
 from ledgerscope.operators import periods as P
-from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, ledger
+from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger
 from ledgerscope.sources.tables import read_table
 
 
@@ -37,6 +38,11 @@ def period_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.period_totals(ledger(spark, base_dir), resolved)
 
 
+def period_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margins, C&B cost, total and top cost driver of every requested period that resolves."""
+    return B.period_briefings(ledger(spark, base_dir), comparison_periods(spark, base_dir))
+
+
 _MONTHS = (
     "('january',1),('february',2),('march',3),('april',4),('may',5),('june',6),('july',7),('august',8),"
     "('september',9),('october',10),('november',11),('december',12),('jan',1),('feb',2),('mar',3),('apr',4),"
@@ -124,3 +130,32 @@ SELECT month, strftime(month, '%B %Y') AS month_name,
          || ' (' || strftime(date_trunc('quarter', month), '%b %Y') || '-'
          || strftime(date_trunc('quarter', month) + INTERVAL 2 MONTH, '%b %Y') || ')' AS fiscal_span
 FROM m"""
+
+PERIOD_BRIEFINGS_SQL = f"""
+WITH {CLEAN_LEDGER_SQL},
+p AS (SELECT DISTINCT start AS s, "end" AS e, prior_start AS s0, prior_end AS e0 FROM ({COMPARISON_PERIODS_SQL})),
+c AS (
+  SELECT s, e, customer, coalesce(sum(amount_usd) FILTER (account_group IN {REVENUE_SQL}), 0) AS r,
+         coalesce(sum(amount_usd) FILTER (account_group IN {MARGIN_COST_SQL}), 0) AS c
+  FROM p JOIN L ON month BETWEEN s AND e WHERE customer IS NOT NULL GROUP BY ALL),
+k AS (
+  SELECT s, e, count(*) AS customers, sum(r) AS total_revenue, sum(c) AS total_cost, avg(CAST(r - c AS DOUBLE) / CAST(abs(r) AS DOUBLE) * 100) AS mean_cm_pct
+  FROM c WHERE r <> 0 GROUP BY ALL),
+t AS (
+  SELECT s, e, sum(amount_usd) FILTER (month >= s) AS amount, sum(amount_usd) FILTER (month < s) AS amount0,
+         sum(amount_usd) FILTER (month >= s AND account_group IN {REVENUE_SQL}) AS revenue,
+         CASE WHEN count(*) FILTER (month >= s AND line_item IN {CB_SQL}) > 0 THEN coalesce(sum(amount_usd) FILTER (month >= s AND line_item IN {CB_SQL}), 0) END AS cb,
+         CASE WHEN count(*) FILTER (month < s AND line_item IN {CB_SQL}) > 0 THEN coalesce(sum(amount_usd) FILTER (month < s AND line_item IN {CB_SQL}), 0) END AS cb0
+  FROM p JOIN L ON month BETWEEN s0 AND e GROUP BY ALL),
+d AS (
+  SELECT s, e, line_item, coalesce(sum(amount_usd) FILTER (month >= s), 0) - coalesce(sum(amount_usd) FILTER (month < s), 0) AS change
+  FROM p JOIN L ON month BETWEEN s0 AND e WHERE entry_type = 'Cost' AND line_item IS NOT NULL GROUP BY ALL),
+top AS (SELECT s, e, line_item, change FROM d WHERE change > 0 QUALIFY row_number() OVER (PARTITION BY s, e ORDER BY change DESC, line_item) = 1)
+SELECT request_id, q.start, q."end", coalesce(customers, 0) AS customers, coalesce(total_revenue, 0) AS total_revenue,
+       coalesce(total_cost, 0) AS total_cost, mean_cm_pct, coalesce(cb, 0) AS cb_cost,
+       coalesce(CAST(cb AS DOUBLE) / CAST(nullif(revenue, 0) AS DOUBLE) * 100, 0) AS cb_pct,
+       CAST(cb - cb0 AS DOUBLE) / CAST(nullif(cb0, 0) AS DOUBLE) * 100 AS cb_variation_pct, coalesce(amount, 0) AS amount,
+       coalesce(CAST(coalesce(amount, 0) - amount0 AS DOUBLE) / CAST(nullif(amount0, 0) AS DOUBLE) * 100, 0) AS amount_change_pct,
+       line_item AS top_driver, change AS top_driver_change
+FROM ({COMPARISON_PERIODS_SQL}) q
+LEFT JOIN k ON k.s = q.start AND k.e = q."end" LEFT JOIN t ON t.s = q.start AND t.e = q."end" LEFT JOIN top ON top.s = q.start AND top.e = q."end\""""

@@ -39,9 +39,14 @@ def _publish(spark: SparkSession, table_dir: str, batch_id: int, attempt: str) -
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Add a batch to the table, unless an earlier attempt published it."""
+    """Add a batch to the table, unless an earlier attempt published it.
+
+    Its rows are computed even then: a stream that keeps state saves it only if
+    the batch is read to the end.
+    """
     spark = df.sparkSession
     if batch_id in published(spark, table_dir):
+        df.write.format("noop").mode("overwrite").save()
         return
     attempt = uuid.uuid4().hex
     df.write.partitionBy(*partition_by or []).parquet(f"{table_dir.rstrip('/')}/data/batch_id={batch_id}/attempt={attempt}")

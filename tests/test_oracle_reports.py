@@ -80,6 +80,8 @@ CASES = [
     (DR.misspelt_accounts, DR.MISSPELT_ACCOUNTS_SQL),
     (DR.cb_requested_comparisons, DR.CB_REQUESTED_COMPARISONS_SQL),
     (LJ.extract_impact, LJ.EXTRACT_IMPACT_SQL),
+    (LJ.conformed_ledger, LJ.CONFORMED_LEDGER_SQL),
+    (PR.period_briefings, PR.PERIOD_BRIEFINGS_SQL),
     (VR.formatted_cost_drivers, VR.COST_DRIVERS_DISPLAY_SQL),
     (VR.formatted_cb_ratio, VR.CB_RATIO_DISPLAY_SQL),
     (HR.trailing_margins, HR.TRAILING_MARGINS_SQL),
