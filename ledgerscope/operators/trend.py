@@ -238,12 +238,13 @@ def approx_active_customers(ledger: DataFrame) -> DataFrame:
 def revenue_forecast(
     ledger: DataFrame, dimension: str = "bu", grain: str = "month", horizon: int = 3, revenue_only: bool = True
 ) -> DataFrame:
-    """Forecast the next `horizon` periods per member by a least-squares line.
+    """Forecast the `horizon` periods after the ledger's last one per member by a least-squares line.
 
     The gap-filled series of each member is fitted as amount = intercept +
     slope * t, with t the period index from the member's first period. The fit
     is a closed form over five sums (n, sum t, sum y, sum t*y, sum t*t),
     aggregated natively per member; a one-period member gets a flat forecast.
+    The line of a member whose amounts ended earlier is continued to the same periods.
     Columns: member, period, step (1..horizon), forecast, slope, intercept,
     periods (length of the fitted series).
     """
@@ -264,6 +265,7 @@ def revenue_forecast(
         F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.max("period").alias("last_period"),
     )
+    ledger_end = sums.agg(F.max("last_period")).scalar()
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.coalesce(F.try_divide(F.col("n") * F.col("sty") - F.col("st") * F.col("sy"), denom), F.lit(0.0))
     # Intercept at the member's first period (t0).
@@ -271,11 +273,11 @@ def revenue_forecast(
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n") + F.col("slope") * F.col("t0")
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
-    out = fit.select("*", F.explode(steps).alias("step"))
-    t_next = (F.col("n") - 1 + F.col("step")).cast("double")
+    out = fit.select("*", F.explode(steps).alias("step")).withColumn("period", F.add_months(ledger_end, F.col("step") * step_m))
+    t_next = (F.months_between("period", origin) / F.lit(step_m)).cast("double") - F.col("t0")
     return out.select(
         "member",
-        F.add_months("last_period", F.col("step") * step_m).alias("period"),
+        "period",
         F.col("step").cast("int").alias("step"),
         (F.col("intercept") + F.col("slope") * t_next).alias("forecast"),
         "slope",

@@ -139,12 +139,12 @@ b AS (SELECT member, min(period) AS lo, max(period) AS hi FROM s GROUP BY ALL),
 sp AS (SELECT member, lo, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS period FROM b),
 f AS (SELECT sp.member, sp.period, date_diff('month', sp.lo, sp.period) AS t, CAST(COALESCE(s.amount, 0) AS DOUBLE) AS y
       FROM sp LEFT JOIN s USING (member, period)),
-fit AS (SELECT member, COUNT(*) AS n, max(period) AS last_period,
+fit AS (SELECT member, COUNT(*) AS n, min(period) AS lo, (SELECT max(period) FROM s) AS last_period,
                COALESCE(regr_slope(y, t), 0) AS slope, avg(y) - COALESCE(regr_slope(y, t), 0) * avg(t) AS intercept
         FROM f GROUP BY member),
 h AS (SELECT unnest([1, 2, 3]) AS step)
 SELECT member, CAST(last_period + step * INTERVAL 1 MONTH AS DATE) AS period, CAST(step AS INTEGER) AS step,
-       intercept + slope * (n - 1 + step) AS forecast, slope, intercept, CAST(n AS INTEGER) AS periods
+       intercept + slope * (date_diff('month', lo, last_period) + step) AS forecast, slope, intercept, CAST(n AS INTEGER) AS periods
 FROM fit CROSS JOIN h"""
 
 BU_MONTHLY_TOTALS_SQL = """

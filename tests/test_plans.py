@@ -186,6 +186,11 @@ def test_forecast_follows_a_straight_line(spark):
     assert [r.period for r in out] == [dt.date(2024, 7, 1), dt.date(2024, 8, 1)]
     assert [round(r.forecast, 6) for r in out] == [170.0, 180.0]
 
+    # A unit whose revenue ended in March is forecast for the same months as the others.
+    ended = [(day, "BU2", group, amount) for day, _, group, amount in rows[:3]]
+    both = revenue_forecast(spark.createDataFrame(rows + ended, df.schema), "bu", "month", 2).filter("member = 'BU2'").collect()
+    assert sorted((r.period, round(r.forecast, 6)) for r in both) == [(dt.date(2024, 7, 1), 170.0), (dt.date(2024, 8, 1), 180.0)]
+
 
 def test_command_line_runs_a_job(spark, sf_small, scratch):
     from ledgerscope import cli
