@@ -54,6 +54,18 @@ def test_page_languages_weigh_evidence(spark):
     assert language.identify(pages.filter(F.lit(False)), model).collect() == []
 
 
+def test_markup_and_host_decide_pages_without_text(spark):
+    """By their texts alone, all three pages would be German, the first language in the alphabet."""
+    texts = [(2 * k + (g == "de"), w, g) for k in range(50) for w, g in (("the cat and the dog", "en"), ("der hund und die katze", "de"))]
+    model = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    page = "<html lang='{}'><p>{}</p></html>"
+    rows = [(k, "http://english.example.org/x", page.format("en", "the dog and the cat")) for k in range(20)]
+    rows += [(100 + k, "http://german.example.com/x", page.format("de", "der hund und die katze")) for k in range(20)]
+    rows += [(200, "http://english.example.org/y", "<p></p>"), (201, "http://new.example.net/", page.format("en", "")), (202, "http://german.example.com/y", "<p></p>")]
+    got = {r["page_id"]: r["language"] for r in language.identify(spark.createDataFrame(rows, "page_id long, url string, html string"), model).collect()}
+    assert [got[k] for k in (200, 201, 202)] == ["en", "en", "de"]
+
+
 def test_quality_equals_a_double_loop_over_features(documents):
     random = np.random.default_rng(8)
     texts = ["one two two three", "", "Two\n\nlines, one two!", "w " * 50]
