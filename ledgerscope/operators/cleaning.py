@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.text import normalize_segment
 from ledgerscope.schema import DIMENSION_COLUMNS
 
 
+def distinct_rows(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One of each group of rows that are equal in every column, nulls being equal to nulls.
+
+    Equal rows are sorted next to each other, which needs little memory and can
+    spill. An aggregate would keep nearly all rows of a file split in memory
+    before the shuffle, as hardly any are repeated. Rows that lie together by
+    the columns `within` already are not shuffled.
+    """
+    equal = [*within, *(c for c in rows.columns if c not in within)]
+    first = F.lag(F.lit(True)).over(Window.partitionBy(*equal).orderBy(equal[-1])).isNull()
+    return rows.withColumn("_first", first).filter("_first").drop("_first")
+
+
 def clean_postings(postings: DataFrame) -> DataFrame:
     """The clean ledger L: identical rows count once, rows without a month go.
 
-    Deduplication compares every column (nulls equal to nulls), so it shuffles
-    on all of them; map-side partial aggregation removes copies within a
-    partition first. Filters placed on the result by the reports (period,
-    account class) reference grouping columns, so the optimizer evaluates them
-    below the deduplication and pushes them into the scan.
+    Deduplication compares every column, so it shuffles on all of them. Filters
+    placed on the result by the reports (period, account class) reference
+    compared columns, so the optimizer evaluates them below the deduplication
+    and pushes them into the scan.
     """
-    return postings.dropDuplicates().filter(F.col("month").isNotNull())
+    return distinct_rows(postings).filter(F.col("month").isNotNull())
 
 
 def duplicate_postings(postings: DataFrame) -> DataFrame:
@@ -27,11 +39,12 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
     One row per group: posting_id, month, amount_usd and `copies` (>= 2).
     Null-month rows count here too.
     """
-    cols = postings.columns
+    # One order for both windows, so that the rows are sorted once.
+    equal = Window.partitionBy(*postings.columns).orderBy(postings.columns[-1])
+    copies = F.count(F.lit(1)).over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        postings.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
+        postings.withColumns({"copies": copies, "first": F.lag(F.lit(True)).over(equal).isNull()})
+        .filter("first and copies > 1")
         .select("posting_id", "month", "amount_usd", "copies")
     )
 
