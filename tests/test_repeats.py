@@ -17,3 +17,8 @@ def test_clean_ledger_needs_no_aggregate(spark, sf_small):
     assert "Aggregate" not in _plan(ledger)
     rows = spark.read.parquet(f"{sf_small}/gl_postings.parquet").collect()
     assert Counter(map(tuple, ledger.collect())) == Counter({tuple(r) for r in rows if r.month})
+
+
+def test_extent_only_aggregates_distinct_rows(spark, sf_small):
+    plan = _plan(ledger_jobs.date_extent(spark, sf_small))
+    assert "Aggregate(keys=[]" in plan and "keys=[posting_id" not in plan
