@@ -22,3 +22,10 @@ def test_clean_ledger_needs_no_aggregate(spark, sf_small):
 def test_extent_only_aggregates_distinct_rows(spark, sf_small):
     plan = _plan(ledger_jobs.date_extent(spark, sf_small))
     assert "Aggregate(keys=[]" in plan and "keys=[posting_id" not in plan
+
+
+def test_duplicates_are_counted_by_sorting(spark):
+    rows = [(1, None, 5, "a")] * 3 + [(1, None, 5, "b"), (None, "2024-01-01", None, None), (None, "2024-01-01", None, None)]
+    found = cleaning.duplicate_postings(spark.createDataFrame(rows, "posting_id long, month string, amount_usd int, note string"))
+    assert "Aggregate" not in _plan(found)
+    assert Counter(map(tuple, found.collect())) == Counter([(1, None, 5, 3), (None, "2024-01-01", None, 2)])
