@@ -37,6 +37,11 @@ def postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "gl_postings") if stored is None else stored
 
 
+def clean_ledger_table(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """The clean ledger as stored in a catalog table, if the session names one for this folder."""
+    return _stored_table(spark, base_dir, CLEAN_LEDGER_TABLE_CONF, CLEAN_LEDGER_DIR_CONF)
+
+
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean ledger L: distinct posting rows with a month.
 
@@ -48,7 +53,7 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     then skip the deduplication, and their period filters prune partitions
     through the catalog without listing every month folder.
     """
-    clean = _stored_table(spark, base_dir, CLEAN_LEDGER_TABLE_CONF, CLEAN_LEDGER_DIR_CONF)
+    clean = clean_ledger_table(spark, base_dir)
     return clean_postings(postings(spark, base_dir)) if clean is None else clean
 
 

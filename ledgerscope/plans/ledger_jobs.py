@@ -10,10 +10,13 @@ from ledgerscope.functions.numbers import parse_rate
 from ledgerscope.operators import cleaning as C
 from ledgerscope.operators.conforming import NAME_COLUMNS, conform, replaced_spellings
 from ledgerscope.operators.periods import fiscal_calendar as tag_fiscal_calendar
-from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, ledger, postings
+from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, clean_ledger_table, ledger, postings
 from ledgerscope.schema import POSTINGS_COLUMNS, REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources import ledger_csv
-from ledgerscope.sources.tables import new_output, read_table, write_by_month
+from ledgerscope.sources.tables import new_output, read_table, write_by_month, write_month_folders
+
+# About so many rows of a month go to one task.
+PART_ROWS = 250_000
 
 
 def extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,10 +45,27 @@ def extract_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger_csv.extract_impact(extract_lines(spark, base_dir))
 
 
+def _write_clean_by_month(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write L with one folder for each calendar month, and return the written table.
+
+    Equal postings have the same month, so one shuffle by month serves both the
+    deduplication and the folders. Months are dealt out in parts, so that a large
+    one is the work of several tasks.
+    """
+    if clean_ledger_table(spark, base_dir) is not None:
+        return write_by_month(ledger(spark, base_dir), path)
+    dated = postings(spark, base_dir).filter("month is not null")
+    month = F.trunc("month", "month")
+    largest = dated.groupBy(month).count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64(*dated.columns), F.lit(largest // PART_ROWS + 1))
+    rows = dated.withColumns({"calendar_month": month, "part": part}).repartition("calendar_month", "part")
+    return write_month_folders(C.distinct_rows(rows, within=("calendar_month", "part")).drop("part"), path)
+
+
 def clean_postings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """The clean ledger L from the typed posting table, written as a Parquet
     table partitioned by month (in a new folder by default) and read from there."""
-    return write_by_month(ledger(spark, base_dir), output_path or new_output(spark, "clean-postings"))
+    return _write_clean_by_month(spark, base_dir, output_path or new_output(spark, "clean-postings"))
 
 
 def conformed_ledger(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
@@ -57,9 +77,11 @@ def conformed_ledger(spark: SparkSession, base_dir: str, output_path: str | None
     `conformed_ledger`, which is returned.
     """
     path = (output_path or new_output(spark, "conformed-ledger")).rstrip("/")
-    clean = write_by_month(ledger(spark, base_dir), f"{path}/clean_ledger")
+    clean = _write_clean_by_month(spark, base_dir, f"{path}/clean_ledger")
     replaced_spellings(clean).write.parquet(f"{path}/replaced_spellings")
-    return write_by_month(conform(clean, spark.read.parquet(f"{path}/replaced_spellings")), f"{path}/conformed_ledger")
+    conformed = conform(clean, spark.read.parquet(f"{path}/replaced_spellings"))
+    # The clean ledger's files hold a month each, so its rows need not be brought together again.
+    return write_month_folders(conformed.withColumn("calendar_month", F.trunc("month", "month")), f"{path}/conformed_ledger")
 
 
 def write_clean_postings(

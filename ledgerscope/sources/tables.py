@@ -59,8 +59,13 @@ def write_by_month(df: DataFrame, path: str) -> DataFrame:
     several tasks. The write fails if `path` exists.
     """
     rows = df.withColumn("calendar_month", F.trunc("month", "month"))
-    rows.hint("rebalance", "calendar_month").write.partitionBy("calendar_month").parquet(path)
-    return df.sparkSession.read.schema(rows.schema).parquet(path).select(df.columns)
+    return write_month_folders(rows.hint("rebalance", "calendar_month"), path)
+
+
+def write_month_folders(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as they are dealt out, in a folder for each `calendar_month`, and return the written table without that column."""
+    rows.write.partitionBy("calendar_month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("calendar_month")
 
 
 def read_csv_report(report: DataFrame, path: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_duplicates_are_counted_by_sorting(spark):
     found = cleaning.duplicate_postings(spark.createDataFrame(rows, "posting_id long, month string, amount_usd int, note string"))
     assert "Aggregate" not in _plan(found)
     assert Counter(map(tuple, found.collect())) == Counter([(1, None, 5, 3), (None, "2024-01-01", None, 2)])
+
+
+def test_large_months_are_written_in_parts(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(ledger_jobs, "PART_ROWS", 5)
+    written = ledger_jobs.clean_postings(spark, sf_small)
+    want = common.ledger(spark, sf_small)
+    assert written.columns == want.columns
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, want.collect()))
