@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.numbers import change_pct, share_pct, variation_pct
 from ledgerscope.operators.margin import kpi_columns, margin_totals
 from ledgerscope.operators.variance import is_cb, is_revenue
-from ledgerscope.schema import COST_ENTRY_TYPE, SUM_MONEY
+from ledgerscope.schema import COST_ENTRY_TYPE, MARGIN_COST_GROUPS, REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources.tables import checkpointed
 
 
@@ -20,8 +20,8 @@ def period_briefings(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """Margins, compensation and benefits (C&B), total and top cost driver of every requested period.
 
     `periods` is the result of `comparison_periods`. The ledger is read once and
-    summed by month and names; that table is kept, as four sets of figures are
-    drawn from it. Periods are whole months, so each is spread over its months
+    summed twice in that pass: by month and customer for the margins, and by
+    month and cost line for the company's figures. Both sums are kept. Periods are whole months, so each is spread over its months
     and joined on them. Requests for the same period share its figures: the work
     depends on how many periods the calendar has, not on how often they are asked for.
 
@@ -29,8 +29,20 @@ def period_briefings(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     there is nothing to average, compare or name.
     """
     periods = checkpointed(periods)  # labels are resolved once, not wherever a bound is used
-    by_month = ledger.groupBy(F.trunc("month", "month").alias("m"), "customer", "entry_type", "account_group", "line_item")
-    monthly = checkpointed(by_month.agg(F.sum("amount_usd").cast(SUM_MONEY).alias("amount"), F.count(F.lit(1)).alias("postings")))
+    names = ["entry_type", "account_group", "line_item"]
+    rows = ledger.select(F.trunc("month", "month").alias("m"), "customer", *names, "amount_usd")
+    group = F.col("account_group")
+    # Margins tell only revenue from cost, so one name stands for all groups of a class.
+    kind = F.when(group.isin(REVENUE_GROUPS), REVENUE_GROUPS[0]).when(group.isin(MARGIN_COST_GROUPS), MARGIN_COST_GROUPS[0])
+    keys = ["m", "customer", "kind", *names]
+    sums = checkpointed(
+        rows.withColumn("kind", kind)
+        .groupingSets([["m", "customer", "kind"], ["m", *names]], *keys)
+        .agg(F.sum("amount_usd").cast(SUM_MONEY).alias("amount"), F.grouping("customer").alias("company"))
+        .filter("company = 1 or (customer is not null and kind is not null)")
+    )
+    monthly = sums.filter("company = 1").select("m", *names, "amount")
+    by_customer = sums.filter("company = 0").select("m", "customer", F.col("kind").alias("account_group"), "amount")
 
     period = ["start", "end"]
     months = lambda first, last: F.sequence(first, F.trunc(last, "month"), F.expr("interval 1 month"))
@@ -42,7 +54,9 @@ def period_briefings(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     spread = distinct.select(*period, F.inline(sides)).select(*period, "current", F.explode("months").alias("m"))
     current, before = F.col("current"), ~F.col("current")
 
-    margins = margin_totals(spread.filter(current).join(monthly, "m"), [*period, "customer"], "amount")
+    # Every month counts in many periods: its sums are dealt out by customer before they are repeated for each period.
+    asked = F.broadcast(spread.filter(current))  # bounded by the calendar
+    margins = margin_totals(by_customer.repartition("customer").join(asked, "m"), [*period, "customer"], "amount")
     customers = margins.groupBy(*period).agg(*kpi_columns())
 
     company = monthly.groupBy("m").agg(
