@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 ANY_FILE_AGE = "36500000d"
 
 
+def batch_limit(files: int, size: int | None) -> dict[str, int]:
+    """Stream options for batches of so many files or, if a size is given, of whole files up to so many bytes."""
+    return {"maxBytesPerTrigger": size} if size else {"maxFilesPerTrigger": files}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored as `<base_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerscope.schema import AMOUNT_COLUMNS, EXACT_MONEY, EXTRACT_COLUMNS, LEDGER_COLUMNS
 from ledgerscope.sources.commit_log import read_batches, write_batch
 from ledgerscope.sources.ledger_csv import number_file_lines, round_amounts, scan_extract_lines, text_lines
-from ledgerscope.sources.tables import ANY_FILE_AGE
+from ledgerscope.sources.tables import ANY_FILE_AGE, batch_limit
 
 _EXACT = {c: c + "_exact" for c in AMOUNT_COLUMNS}
 
@@ -77,7 +77,9 @@ def load_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
         )
         rows = parsed.withColumn("_row", F.struct(*LEDGER_COLUMNS)).join(candidates, ["month", "row_hash", "_row"], "left_anti").drop("_row")
         out = round_amounts(rows.withColumns({_EXACT[c]: F.col(c) for c in AMOUNT_COLUMNS}))
-        write_batch(out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"]), table_dir, batch_id, ["month"])
+        out = out.select(*[f.name for f in TABLE_SCHEMA.fields if f.name != "batch_id"])
+        # Together by month, so that each folder gets one file, not one from every task.
+        write_batch(out.hint("rebalance", "month"), table_dir, batch_id, ["month"])
     finally:
         parsed.unpersist()
 
@@ -90,6 +92,7 @@ def start_ledger_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting extract files from `landing_dir` into `table_dir`.
 
@@ -99,11 +102,13 @@ def start_ledger_stream(
     Sub-folders are searched, and files are taken whatever their age. `max_files_per_trigger` whole files
     make one micro-batch (1 by default); more files per batch raise
     throughput without changing the loaded rows, since equal rows count once
-    whichever copy is kept.
+    whichever copy is kept. Many small files are best limited by
+    `max_bytes_per_trigger` instead: then the number of batches grows with the
+    data, not with the number of files.
     """
     files = text_lines(
         spark.readStream.format("text")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**batch_limit(max_files_per_trigger, max_bytes_per_trigger))
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", ANY_FILE_AGE)

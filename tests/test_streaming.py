@@ -120,6 +120,15 @@ def test_extract_stream_many_files_per_batch(spark):
     assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
 
 
+def test_small_extracts_share_a_batch(spark):
+    run = tempfile.mkdtemp(prefix="ledger-stream-test-")
+    landing, table, ckpt = (os.path.join(run, x) for x in ("landing", "table", "ckpt"))
+    _land(landing, FILES)
+    LS.start_ledger_stream(spark, landing, table, ckpt, max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert list(commit_log.published(spark, table)) == [0]
+    assert _rows(LS.read_clean_ledger(spark, table)) == _rows(load_ledger(_lines_table(spark)))
+
+
 @pytest.mark.parametrize("stop", ["before the files are in place", "before the batch is published", "after the batch is published"])
 def test_streams_restart_from_any_point(spark, monkeypatch, stop):
     """A stop in the middle of every batch, each followed by a restart, gives the result of the batch load."""
