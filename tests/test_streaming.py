@@ -169,3 +169,15 @@ def test_only_published_batches_are_read(spark):
     commit_log.write_batch(spark.range(2), table, 2)
     got = [tuple(r) for r in commit_log.read_batches(spark, table, schema).orderBy("batch_id", "id").collect()]
     assert got == [(k, 0) for k in range(5)] + [(0, 2), (1, 2)]
+
+
+def test_totals_keep_counted_postings_in_a_table(spark):
+    """A posting that comes again in a later batch counts once, without state in the checkpoint."""
+    run = tempfile.mkdtemp(prefix="totals-stream-test-")
+    landing, totals, ckpt = (os.path.join(run, x) for x in ("landing", "totals", "ckpt"))
+    again = _posting(1, "2024-01-01", "BU1", "10.00", "2024-01-05 10:00:00")
+    for i, rows in enumerate([[again], [again, _posting(2, "2024-01-01", "BU1", "5.00", "2024-02-05 10:00:00")]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"chunk={i}"))
+        MT.start_monthly_totals(spark, landing, spark.createDataFrame([], SCHEMA).schema, totals, ckpt).awaitTermination()
+    assert _rows(MT.read_totals(spark, totals)) == [("BU1", dt.date(2024, 1, 1), Decimal("15.00"), 2)]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
