@@ -31,7 +31,7 @@ from ledgerscope.functions.dates import fiscal_year
 from ledgerscope.functions.numbers import margin_ratio, parse_rate
 from ledgerscope.schema import MARGIN_COST_GROUPS, REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources.commit_log import read_batches, write_batch
-from ledgerscope.sources.tables import ANY_FILE_AGE
+from ledgerscope.sources.tables import ANY_FILE_AGE, batch_limit
 
 
 def _schema(**columns: str) -> T.StructType:
@@ -112,16 +112,17 @@ def start_margin_alerts(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
     late_by: str = "7 days",
 ) -> StreamingQuery:
     """Start the alerts over Parquet posting files in `landing_dir`, taken oldest modification time first.
 
-    `late_by` is how far the files may stray from booking order. A posting that
+    `max_bytes_per_trigger` takes the place of the number of files. `late_by` is how far the files may stray from booking order. A posting that
     comes later than that after its booking time is not counted.
     """
     postings = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**batch_limit(max_files_per_trigger, max_bytes_per_trigger))
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", ANY_FILE_AGE)
