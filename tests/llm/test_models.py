@@ -105,3 +105,16 @@ def test_shards_find_links_that_only_their_graphs_can_find(spark):
     finally:
         vectors.LEAST_SHARDS = monkey
     assert want.sum() > 2000 and sum(abs(got[k] - want[k]) for k in range(len(data))) <= 0.001 * want.sum()
+
+
+def test_each_pair_of_shards_is_a_task_of_its_own(spark, monkeypatch):
+    search, most = vectors._search, []
+
+    def watched(cells, threshold):
+        most.append(cells.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return search(cells, threshold)
+
+    monkeypatch.setattr(vectors, "_search", watched)
+    rows = [(k, np.random.default_rng(k).normal(size=8).tolist()) for k in range(300)]
+    assert vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).count() == 300
+    assert most == [1]
