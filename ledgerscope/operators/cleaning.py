@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.text import normalize_segment
 from ledgerscope.schema import DIMENSION_COLUMNS
 
+# At most about so many rows are sorted by one task.
+TASK_ROWS = 1_000_000
+
+
+def in_bounded_parts(rows: DataFrame) -> DataFrame:
+    """The rows for comparing them whole: equal ones together, in parts that do not grow with the table.
+
+    A task keeps its part in memory to sort it. If the session's number of
+    shuffle partitions would make the parts too large, the rows are dealt out
+    in more. Counting them first reads only the footers of Parquet files.
+    """
+    parts = rows.count() // TASK_ROWS + 1
+    if parts <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(parts, *rows.columns)
+
 
 def distinct_rows(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One of each group of rows that are equal in every column, nulls being equal to nulls.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators.cleaning import clean_postings
+from ledgerscope.operators.cleaning import clean_postings, in_bounded_parts
 from ledgerscope.schema import POSTINGS_COLUMNS
 from ledgerscope.sources.tables import read_table
 
@@ -37,6 +37,15 @@ def postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "gl_postings") if stored is None else stored
 
 
+def comparable_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The postings as delivered, for reports that compare whole rows.
+
+    Large tables are dealt out in parts of bounded size. Stored buckets stay as they are.
+    """
+    stored = _stored_table(spark, base_dir, BUCKETED_POSTINGS_TABLE_CONF, BUCKETED_POSTINGS_DIR_CONF)
+    return in_bounded_parts(read_table(spark, base_dir, "gl_postings")) if stored is None else stored
+
+
 def clean_ledger_table(spark: SparkSession, base_dir: str) -> DataFrame | None:
     """The clean ledger as stored in a catalog table, if the session names one for this folder."""
     return _stored_table(spark, base_dir, CLEAN_LEDGER_TABLE_CONF, CLEAN_LEDGER_DIR_CONF)
@@ -54,7 +63,7 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     through the catalog without listing every month folder.
     """
     clean = clean_ledger_table(spark, base_dir)
-    return clean_postings(postings(spark, base_dir)) if clean is None else clean
+    return clean_postings(comparable_postings(spark, base_dir)) if clean is None else clean
 
 
 # SQL prelude shared by the DuckDB check SQL of the reports: the clean ledger.

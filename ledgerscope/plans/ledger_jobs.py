@@ -10,7 +10,7 @@ from ledgerscope.functions.numbers import parse_rate
 from ledgerscope.operators import cleaning as C
 from ledgerscope.operators.conforming import NAME_COLUMNS, conform, replaced_spellings
 from ledgerscope.operators.periods import fiscal_calendar as tag_fiscal_calendar
-from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, clean_ledger_table, ledger, postings
+from ledgerscope.plans.common import CB_SQL, CLEAN_LEDGER_SQL, MARGIN_COST_SQL, REVENUE_SQL, clean_ledger_table, comparable_postings, ledger, postings
 from ledgerscope.schema import POSTINGS_COLUMNS, REVENUE_GROUPS, SUM_MONEY
 from ledgerscope.sources import ledger_csv
 from ledgerscope.sources.tables import new_output, read_table, write_by_month, write_month_folders
@@ -96,7 +96,7 @@ def write_clean_postings(
     a month with many rows in several tasks. By default
     the write fails if the table exists; mode="overwrite" replaces it.
     """
-    clean = C.clean_postings(postings(spark, base_dir))
+    clean = C.clean_postings(comparable_postings(spark, base_dir))
     writer = clean.hint("rebalance", "month").write.mode(mode).format("parquet").partitionBy("month")
     if path is not None:
         writer = writer.option("path", path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgerscope.operators import cleaning
 from ledgerscope.plans import common, ledger_jobs
 
@@ -24,6 +26,20 @@ def test_extent_only_aggregates_distinct_rows(spark, sf_small):
     assert "Aggregate(keys=[]" in plan and "keys=[posting_id" not in plan
 
 
+def _largest_part(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_large_ledgers_are_sorted_in_more_parts(spark, sf_small, monkeypatch):
+    want = common.ledger(spark, sf_small)
+    extent = ledger_jobs.date_extent(spark, sf_small).collect()
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    ledger = common.ledger(spark, sf_small)
+    assert _largest_part(ledger) < 100 < _largest_part(want)
+    assert Counter(map(tuple, ledger.collect())) == Counter(map(tuple, want.collect()))
+    assert ledger_jobs.date_extent(spark, sf_small).collect() == extent
+
+
 def test_duplicates_are_counted_by_sorting(spark):
     rows = [(1, None, 5, "a")] * 3 + [(1, None, 5, "b"), (None, "2024-01-01", None, None), (None, "2024-01-01", None, None)]
     found = cleaning.duplicate_postings(spark.createDataFrame(rows, "posting_id long, month string, amount_usd int, note string"))
