@@ -121,7 +121,7 @@ def write_bucketed_postings(spark: SparkSession, base_dir: str, table: str, buck
 
 def duplicate_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical posting rows that occur more than once."""
-    return C.duplicate_postings(postings(spark, base_dir))
+    return C.duplicate_postings(comparable_postings(spark, base_dir))
 
 
 def date_extent(spark: SparkSession, base_dir: str) -> DataFrame:

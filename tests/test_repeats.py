@@ -47,6 +47,15 @@ def test_duplicates_are_counted_by_sorting(spark):
     assert Counter(map(tuple, found.collect())) == Counter([(1, None, 5, 3), (None, "2024-01-01", None, 2)])
 
 
+def test_duplicates_of_large_tables_are_counted_in_more_parts(spark, sf_small, monkeypatch):
+    want = ledger_jobs.duplicate_postings(spark, sf_small)
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    found = ledger_jobs.duplicate_postings(spark, sf_small)
+    parts = spark.read.parquet(f"{sf_small}/gl_postings.parquet").count() // 50 + 1
+    assert found.rdd.getNumPartitions() == parts > want.rdd.getNumPartitions()
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_large_months_are_written_in_parts(spark, sf_small, monkeypatch):
     monkeypatch.setattr(ledger_jobs, "PART_ROWS", 5)
     written = ledger_jobs.clean_postings(spark, sf_small)
