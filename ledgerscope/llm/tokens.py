@@ -26,26 +26,24 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.storage import discard, shared_path, written
 from ledgerscope.llm.words import SPACED_EXACT, blocks, mixed, text_buffers, word_edges
 
-#: Slots of the table of runs, and the longest run (in bytes) and the most ids that it holds.
-SLOT_BITS, RUN_BYTES, WIDTH = 21, 16, 8
+#: Slots of the table of runs, and how many of them a run may take.
+SLOT_BITS, WAYS = 21, 4
+#: The longest run (in bytes) and the most ids that the table holds.
+RUN_BYTES, WIDTH = 15, 8
 #: Ids that are packed or unpacked at once, on average.
 BLOCK_IDS = 1 << 18
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4)) & 3) + 1).astype(np.uint8)
 #: By length of a run, which of the 16 bytes at its start belong to it.
-_OWN = np.where(np.arange(RUN_BYTES) < np.arange(RUN_BYTES + 1)[:, None], 255, 0).astype(np.uint8).view("<u8")
-
-
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+_OWN = np.where(np.arange(16) < np.arange(RUN_BYTES + 1)[:, None], 255, 0).astype(np.uint8).view("<u8")
 
 
 class RunEncoder:
     """Encodes texts run by run, and remembers the ids of short runs seen before.
 
-    A slot of the table holds all bytes of its run, so only equal runs share
-    ids. The first run to take a slot keeps it; frequent runs come early.
+    A slot of the table holds all bytes of its run and their number, so only
+    equal runs share ids. A run keeps its slot; frequent runs come early.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -53,65 +51,111 @@ class RunEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.lower = '"Lowercase"' in json.dumps(json.loads(tokenizer_json).get("normalizer"))
+        settings = json.loads(tokenizer_json)
+        self.lower = '"Lowercase"' in json.dumps(settings.get("normalizer"))
         self.runs = np.zeros((1 << SLOT_BITS, 2), np.uint64)
-        self.sizes, self.counts = np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(1 << SLOT_BITS, np.uint8)
+        self.counts = np.zeros(1 << SLOT_BITS, np.uint8)
         self.ids = np.zeros((1 << SLOT_BITS, WIDTH), np.uint32)
-        self.marks = {ord(c): self._ids([c])[0][0] for c in ",."}
+        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        #: Whether each id ends a word, if the vocabulary tells.
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.marks = {ord(c): self._placed([c])[0][0] for c in ",."}
 
-    def _ids(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _placed(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all runs, and where those of each start. Runs are encoded as one text and told apart by place."""
         found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
         starts = np.cumsum([0] + [len(r) + 1 for r in runs])
         at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
         return np.array(found.ids, np.uint32), np.searchsorted(at, starts)
 
+    def _closed(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for runs of letters. Each is one word as a rule, so the ids that end words tell them apart.
+
+        This spares the tokenizer the places of all ids. With more words than runs, places decide.
+        """
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.uint32)
+        edges = np.flatnonzero(self.closing[ids]) + 1
+        return (ids, np.concatenate([[0], edges])) if len(edges) == len(words) else self._placed(words)
+
+    def _ids(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all runs, where those of each start, and how many they are."""
+        letters = np.array([r.isalpha() for r in runs], bool)
+        ids, edges = self._closed([r for r in runs if r.isalpha()])
+        other_ids, other_edges = self._placed([r for r in runs if not r.isalpha()])
+        first, counts = np.zeros(len(runs), np.int64), np.zeros(len(runs), np.int64)
+        first[letters], counts[letters] = edges[:-1], np.diff(edges)
+        first[~letters], counts[~letters] = len(ids) + other_edges[:-1], np.diff(other_edges)
+        return np.concatenate([ids, other_ids]), first, counts
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts data[offsets[i]:offsets[i + 1]], each followed by end_id, and where each text's ids start."""
         texts = np.arange(len(offsets))
         if not len(data):
             return np.full(len(offsets) - 1, end_id, np.uint32), texts
         if self.lower:  # the tokenizer ignores case, so the table may too
-            data = _LOWER[data]
+            data = data | (((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5)
         starts, ends = word_edges(data, offsets, SPACED_EXACT)
         # A comma or full stop after a letter or digit is a token of its own; the run ends before it.
         last = data[ends - 1]
         marked = (ends - starts > 1) & _ALNUM[data[np.maximum(ends - 2, 0)]] & ((last == ord(",")) | (last == ord(".")))
         ends = ends - marked
-        sizes = np.minimum(ends - starts, 255).astype(np.uint8)
-        padded = np.concatenate([data, np.zeros(RUN_BYTES, np.uint8)])
-        runs = np.lib.stride_tricks.sliding_window_view(padded, RUN_BYTES)[starts].view("<u8") & _OWN[np.minimum(sizes, RUN_BYTES)]
-        slots = (mixed(runs[:, 0] ^ mixed(runs[:, 1] + sizes)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        held = self.runs[slots]
-        missing = np.flatnonzero((self.sizes[slots] != sizes) | (held[:, 0] != runs[:, 0]) | (held[:, 1] != runs[:, 1]))
+        runs = _keys(data, starts, ends - starts)
+        slots = (mixed(runs[:, 0] ^ mixed(runs[:, 1])) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        missing = self._find(slots, runs)
         counts = self.counts[slots].astype(np.int64)
         raw, index = data.tobytes(), {}
         which = np.array([index.setdefault(raw[a:b], len(index)) for a, b in zip(starts[missing].tolist(), ends[missing].tolist(), strict=True)], np.int64)
-        new_ids, edges = self._ids([word.decode("utf-8", "replace") for word in index])
-        lengths = np.diff(edges)
-        counts[missing] = lengths[which]
+        new_ids, new_first, new_counts = self._ids([run.decode("utf-8", "replace") for run in index])
+        own = counts[missing] = new_counts[which]
         total = counts + marked
         at = np.concatenate([[0], np.cumsum(total)])
-        out = self.ids.ravel()[np.minimum(np.repeat(slots * WIDTH - at[:-1], total) + np.arange(at[-1]), self.ids.size - 1)]
-        before = np.cumsum(counts[missing]) - counts[missing]
-        places = np.arange(counts[missing].sum())
-        out[np.repeat(at[missing] - before, counts[missing]) + places] = new_ids[np.repeat(edges[which] - before, counts[missing]) + places]
+        out = self.ids.ravel().take(np.repeat(slots * WIDTH - at[:-1], total) + np.arange(at[-1]), mode="clip")
+        before = np.cumsum(own) - own
+        places = np.arange(own.sum())
+        out[np.repeat(at[missing] - before, own) + places] = new_ids[np.repeat(new_first[which] - before, own) + places]
         for mark, mark_id in self.marks.items():
             out[at[1:][marked & (last == mark)] - 1] = mark_id
         if len(missing):
             first = missing[np.unique(which, return_index=True)[1]]
-            self._remember(slots[first], runs[first], sizes[first], new_ids, edges)
+            self._remember(slots[first], runs[first], new_ids, new_first, new_counts)
         first = at[np.searchsorted(starts, offsets)]
         return np.insert(out, first[1:], np.uint32(end_id)), first + texts
 
-    def _remember(self, slots: np.ndarray, runs: np.ndarray, sizes: np.ndarray, ids: np.ndarray, edges: np.ndarray) -> None:
+    def _find(self, slots: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Set slots to where the table holds the runs, and return which runs it lacks."""
+        held = self.runs.take(slots, 0)
+        missing = np.flatnonzero((held[:, 0] != runs[:, 0]) | (held[:, 1] != runs[:, 1]))
+        for way in range(1, WAYS):
+            other = slots[missing] ^ way
+            found = (self.runs.take(other, 0) == runs[missing]).all(axis=1)
+            slots[missing[found]] = other[found]
+            missing = missing[~found]
+        return missing
+
+    def _remember(self, slots: np.ndarray, runs: np.ndarray, ids: np.ndarray, first: np.ndarray, counts: np.ndarray) -> None:
         """Put new runs into free slots, if they are short enough."""
-        lengths = np.diff(edges)
-        fit = np.flatnonzero((sizes <= RUN_BYTES) & (lengths <= WIDTH) & (self.sizes[slots] == 0))
-        fit = fit[np.unique(slots[fit], return_index=True)[1]]
-        slots = slots[fit]
-        self.runs[slots], self.sizes[slots], self.counts[slots] = runs[fit], sizes[fit], lengths[fit]
-        self.ids[slots] = ids[np.minimum(edges[fit, None] + np.arange(WIDTH), max(len(ids) - 1, 0))] if len(ids) else 0
+        if not len(ids):
+            return
+        left = np.flatnonzero((runs[:, 1] >> np.uint64(56) <= RUN_BYTES) & (counts <= WIDTH))
+        for way in range(WAYS):
+            at = slots[left] ^ way
+            free = np.flatnonzero(self.runs[at, 1] == 0)
+            free = free[np.unique(at[free], return_index=True)[1]]
+            at, put = at[free], left[free]
+            self.runs[at], self.counts[at] = runs[put], counts[put]
+            self.ids[at] = ids.take(first[put, None] + np.arange(WIDTH), mode="clip")
+            left = np.delete(left, free)
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first 15 bytes of each run and, in the last of 16, how many it has (255 for more)."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    keys = np.ndarray(len(data), "V16", padded, strides=(1,))[starts].view("<u8").reshape(-1, 2)
+    keys &= _OWN.take(np.minimum(sizes, RUN_BYTES), 0)
+    keys[:, 1] |= np.minimum(sizes, 255).astype(np.uint64) << np.uint64(56)
+    return keys
 
 
 _encoders: dict[int, RunEncoder] = {}
@@ -130,6 +174,11 @@ def _binary(data: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
 
 
+def _fixed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
+    """All bytes of the ids first[i] up to first[i + 1] of each text."""
+    return _binary(ids.view(np.uint8), ids.itemsize * first)
+
+
 def _bytes(values: pa.Array) -> np.ndarray:
     """All bytes of an array of binary values, one after the other."""
     values = values.cast(pa.large_binary())
@@ -139,44 +188,55 @@ def _bytes(values: pa.Array) -> np.ndarray:
 
 
 def _in_fours(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each text starts if it takes a multiple of four places, and the place of each of its ids."""
+    """Where each text starts if it takes a multiple of four places, and which places hold its ids."""
     counts = np.diff(first)
     wide = np.concatenate([[0], np.cumsum(-(-counts // 4) * 4)])
-    return wide, np.arange(first[-1]) + np.repeat(wide[:-1] - first[:-1], counts)
+    used = np.ones(wide[-1], bool)
+    for k in range(3):
+        spare = wide[:-1] + counts + k
+        used[spare[spare < wide[1:]]] = False
+    return wide, used
+
+
+def _narrow(largest: int) -> str:
+    """The type of two or four bytes that holds all numbers up to the largest."""
+    return "<u2" if largest <= 0xFFFF else "<u4"
 
 
 def pack(ranks: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Control bytes and data bytes of texts that hold the ranks first[i] up to first[i + 1]."""
-    ranks = ranks.astype("<u4")
-    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    wide, places = _in_fours(first)
+    ranks = ranks.astype(_narrow(ranks.max(initial=0)))
+    own = np.ones((len(ranks), ranks.itemsize), bool)  # which bytes of each rank are kept
+    for k in range(1, ranks.itemsize):
+        own[:, k] = ranks >= 1 << 8 * k
+    lengths = own[:, 1:].sum(axis=1, dtype=np.uint8) if ranks.itemsize > 2 else own[:, 1].view(np.uint8)
+    wide, used = _in_fours(first)
     codes = np.zeros(wide[-1], np.uint8)
-    codes[places] = lengths - 1
-    codes = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    used = np.arange(4) < lengths[:, None]
-    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    return _binary(codes[:, 0] | codes[:, 1] | codes[:, 2] | codes[:, 3], wide // 4), _binary(ranks.view(np.uint8).reshape(-1, 4)[used], ends[first])
+    codes[used] = lengths
+    codes = codes.reshape(-1, 4)
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[first] + first
+    return _binary(control, wide // 4), _binary(ranks.view(np.uint8)[own.ravel()], ends)
 
 
 def unpack(control: pa.Array, data: pa.Array, first: np.ndarray) -> np.ndarray:
     """The ranks that pack() was given."""
-    _, places = _in_fours(first)
-    lengths = _LENGTHS[_bytes(control)].ravel()[places]
-    out = np.zeros((first[-1], 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = _bytes(data)
-    return out.view("<u4").ravel()
+    lengths = _LENGTHS.take(_bytes(control), 0).ravel()[_in_fours(first)[1]]
+    out = np.zeros(first[-1], "<u2" if lengths.max(initial=0) <= 2 else "<u4")
+    own = np.arange(out.itemsize, dtype=np.uint8) < lengths[:, None]
+    out.view(np.uint8)[own.ravel()] = _bytes(data)
+    return out
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The rows of a batch in parts, with the ranks of each part and where those of each row start."""
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of a batch in parts, with where the ids of each row start within its part."""
     first = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
     for i, j in blocks(first, BLOCK_IDS):
-        part, own = batch.slice(i, j - i), first[i : j + 1] - first[i]
-        yield part, unpack(part.column("control"), part.column("data"), own), own
+        yield batch.slice(i, j - i), first[i : j + 1] - first[i]
 
 
 def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, doc_id: str, text: str) -> DataFrame:
-    """The ids of each text and end_id, packed as they are: doc_id, tie, n_tokens, control and data.
+    """The ids of each text and end_id: doc_id, tie, n_tokens and ids, of two bytes each if all ids of the vocabulary fit.
 
     Each task adds a row of its own, in which only `counts` is set: how often it met each id.
     """
@@ -185,6 +245,7 @@ def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, doc_id: str, text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total, kind = _encoder(shared.value), np.zeros(1 << 16, np.int64), None
+        width = _narrow(max(len(encoder.closing), end_id))
         for batch in batches:
             kind = batch.schema.field(0).type
             data, offsets = text_buffers(batch.column(2))
@@ -192,20 +253,21 @@ def encoded(docs: DataFrame, tokenizer_json: str, end_id: int, doc_id: str, text
                 ids, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], end_id)
                 met = np.bincount(ids, minlength=len(total))
                 total = met + np.pad(total, (0, len(met) - len(total)))
-                columns = [batch.column(0)[i:j], batch.column(1)[i:j], pa.array(np.diff(first)), *pack(ids, first), pa.nulls(j - i, pa.binary())]
+                columns = [batch.column(0)[i:j], batch.column(1)[i:j], pa.array(np.diff(first)), _fixed(ids.astype(width), first), pa.nulls(j - i, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, CODED)
         if kind is not None:
-            empty = [pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+            empty = [pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([*empty, pa.array([total.astype("<i8").tobytes()], pa.binary())], CODED)
 
-    return rows.mapInArrow(run, f"{_packed_schema(rows)}, counts binary")
+    return rows.mapInArrow(run, f"{_key_schema(rows)}, ids binary, counts binary")
 
 
-CODED = ["doc_id", "tie", "n_tokens", "control", "data", "counts"]
+CODED = ["doc_id", "tie", "n_tokens", "ids", "counts"]
+PACKED = ["doc_id", "tie", "n_tokens", "control", "data"]
 
 
-def _packed_schema(rows: DataFrame) -> str:
-    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tie long, n_tokens long, control binary, data binary"
+def _key_schema(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tie long, n_tokens long"
 
 
 def ranked_ids(coded: DataFrame) -> np.ndarray:
@@ -230,8 +292,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, d
     stretch of documents), n_tokens, control and data. A null text counts as
     an empty one and holds end_id alone; null ids come first.
 
-    Texts are encoded once. Only their packed ids are counted, sorted and
-    written again as ranks.
+    Texts are encoded once. Only their ids are counted, sorted and written
+    again as packed ranks.
     """
     spark = docs.sparkSession
     coded = written(encoded(docs, tokenizer_json, end_id, doc_id, text), "token-ids")
@@ -243,11 +305,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, ids, first in _unpacked(batch):
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], *pack(shared.value[ids], first)], CODED[:5])
+            for part, first in _parts(batch):
+                data = _bytes(part.column("ids"))
+                ids = data.view(f"<u{len(data) // first[-1]}")
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *pack(shared.value.take(ids), first)], PACKED)
 
     rows = coded.filter("counts is null").drop("counts").repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ranked = rows.select(*CODED[:5]).mapInArrow(run, _packed_schema(rows))
+    ranked = rows.select(*CODED[:4]).mapInArrow(run, f"{_key_schema(rows)}, control binary, data binary")
     ranked.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
     discard(coded)
 
@@ -264,14 +328,15 @@ def read_tokens(spark: SparkSession, path: str, checksums: bool = False) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, ranks, first in _unpacked(batch):
-                data = shared.value[ranks].astype("<u4").view(np.uint8)
+            for part, first in _parts(batch):
+                ids = shared.value.take(unpack(part.column("control"), part.column("data"), first)).astype("<u4", copy=False)
+                data = ids.view(np.uint8)
                 edges = (4 * first).tolist()
-                last = pa.array([zlib.crc32(data[i:j]) for i, j in pairwise(edges)], pa.int64()) if checksums else _binary(data, 4 * first)
+                last = pa.array([zlib.crc32(data[i:j]) for i, j in pairwise(edges)], pa.int64()) if checksums else _fixed(ids, first)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "tie", "part", "n_tokens")), last], ["doc_id", "tie", "part", "n_tokens", name])
 
     key = coded.schema["doc_id"].dataType.simpleString()
-    return coded.select(*CODED[:5], "part").mapInArrow(run, f"doc_id {key}, tie long, part int, n_tokens long, {name} {kind}")
+    return coded.select(*PACKED, "part").mapInArrow(run, f"doc_id {key}, tie long, part int, n_tokens long, {name} {kind}")
 
 
 def with_starts(rows: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -144,6 +144,28 @@ def test_encoder_tells_all_runs_apart(monkeypatch):
             assert ids[first[k] : first[k + 1]].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_encoder_seldom_encodes_a_run_twice(monkeypatch):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 12)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.RunEncoder(f.read())
+    encoded, encode_runs = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda runs: encoded.append(len(runs)) or encode_runs(runs))
+    data = np.frombuffer(" ".join(f"run{k}" for k in range(1500)).encode(), np.uint8)
+    first, again = (encoder.encode(data, np.array([0, len(data)]), 2)[0] for _ in range(2))
+    assert (first == again).all()
+    assert encoded[0] == 1500 and encoded[1] < 50
+
+
+def test_encoder_knows_letters_that_split_a_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.RunEncoder(f.read())
+    # In lower case or composed form, these letters hold marks, which are tokens apart from letters.
+    text = "one \u0130stanbul two \u0958\u0932\u092e three \u00a0 \u3000 caf\u00e9 \u1e9e\u00df"
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, _ = encoder.encode(data, np.array([0, len(data)]), 2)
+    assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_secrets_tell_copied_from_owned(documents):
     # All credentials here are made up for the test.
     copied, owned = "examplePassword123", "f" * 10 + "0123456789"
